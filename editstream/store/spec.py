@@ -1,0 +1,69 @@
+"""Table definitions, and conforming rows to them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """What a stored table holds.
+
+    `columns` is DDL text in which NOT NULL marks the required columns. Rows are partitioned by the
+    UTC date of the timestamp `dated_by`, under the name `date_column`. A table with `keys` takes
+    upserts; one without takes appends. `defaults` gives the value, or a function making the
+    column, for columns that a writer omits.
+    """
+
+    name: str
+    columns: str
+    dated_by: str | None
+    date_column: str = "date"
+    keys: tuple[str, ...] = ()
+    defaults: Mapping[str, object | Callable[[], Column]] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if self.keys and self.dated_by not in (None, *self.keys):
+            raise ValueError(f"{self.name}: the keys must include {self.dated_by}")
+
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    def with_columns(self, columns: str) -> TableSpec:
+        return replace(self, columns=f"{self.columns}, {columns}")
+
+    def shape(self, rows: DataFrame) -> DataFrame:
+        """`rows` with exactly the table's columns and types; omitted ones get their default."""
+        present = set(rows.columns)
+        omitted = {name: self._default(name) for name in self.schema.names if name not in present}
+        casts = (
+            f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
+            for column in self.schema
+        )
+        return rows.withColumns(omitted).selectExpr(*casts)
+
+    def _default(self, name: str) -> Column:
+        default = self.defaults.get(name)
+        return default() if callable(default) else F.lit(default)
+
+    def first_null(self, among: Collection[str] | None = None) -> Column:
+        """The name of a row's first required column that is null; null if there is none."""
+        required = [
+            column.name
+            for column in self.schema
+            if not column.nullable and (among is None or column.name in among)
+        ]
+        return F.coalesce(*(F.when(F.col(name).isNull(), name) for name in required))
+
+    def conform(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Shape `rows` and split them into those the table takes and, with a `reason`, the rest."""
+        checked = self.shape(rows).withColumn("reason", self.first_null())
+        is_valid = F.col("reason").isNull()
+        return checked.where(is_valid).drop("reason"), checked.where(~is_valid)
