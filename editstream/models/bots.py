@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from editstream.functions.fields import edit_size, editor_of, or_empty, or_zero
 from editstream.functions.times import date_of, hour_of
 from editstream.models.training import fit_probability, last_day_start
-from editstream.session import checkpoint
+from editstream.session import materialize
 from editstream.store.schemas import ARTICLE
 
 
@@ -60,7 +60,7 @@ def learn_bot_edits(edits: DataFrame, test_start: datetime | None = None) -> Dat
     """Learn the bot flag from the edits before `test_start` and score all the others."""
     is_earlier = F.col("event_time") < (test_start or last_day_start(edits))
     described = edits.withColumn("hour", hour_of("event_time")).join(
-        checkpoint(editor_habits(edits)), ["user_name", "hour"], "left"
+        materialize(editor_habits(edits)), ["user_name", "hour"], "left"
     )
     traits = _traits()
     features = {

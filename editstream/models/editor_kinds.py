@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from editstream.functions.fields import editor_of
 from editstream.models.training import as_vector
-from editstream.session import checkpoint
+from editstream.session import materialize
 from editstream.store.schemas import ARTICLE
 
 FEATURES = ("log_edits", "spread", "bot_share", "new_share", "removal_share")
@@ -38,7 +38,7 @@ def editor_profiles(edits: DataFrame, min_edits: int = 5) -> DataFrame:
 
 def cluster_editors(edits: DataFrame, kinds: int = 5, min_edits: int = 5) -> DataFrame:
     """Editor profiles with the `cluster_id` that k-means gives them."""
-    profiles = checkpoint(editor_profiles(edits, min_edits))
+    profiles = materialize(editor_profiles(edits, min_edits))
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.select("*", as_vector({name: F.col(name) for name in FEATURES}))

@@ -11,7 +11,7 @@ from editstream.functions.fields import or_zero
 from editstream.functions.times import DAY, EPOCH, FIVE_MINUTES, slot_number, slot_time
 from editstream.models.training import fit_blend
 from editstream.operators.recency import latest
-from editstream.session import checkpoint
+from editstream.session import materialize
 
 # The lengths, in windows, of the short trailing means that the forecast blends.
 SHORT_SPANS = (1, 3, 12)
@@ -70,7 +70,7 @@ def forecast_edit_velocity(
     as_of = as_of or latest(edits) or EPOCH
     end_slot, test_slot = (as_of - EPOCH) // width, (as_of - EPOCH).days * DAY // width
     counts = _dense_counts(edits, width, test_slot, end_slot)
-    windows = checkpoint(_with_trailing_means(counts, DAY // width))
+    windows = materialize(_with_trailing_means(counts, DAY // width))
     features = {name: F.col(name) for name in windows.columns if name not in counts.columns}
     is_earlier = F.col("slot") < test_slot
     blend = fit_blend(windows.where(is_earlier), features, "actual", 1 / (1 + F.col("level")))

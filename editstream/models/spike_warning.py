@@ -11,7 +11,7 @@ from editstream.functions.fields import or_zero
 from editstream.functions.times import MINUTE, micros, micros_between, minute_of, slot_number
 from editstream.models.training import fit_probability, last_day_start
 from editstream.operators.spikes import MINUTE_MIN_EDITS
-from editstream.session import checkpoint
+from editstream.session import materialize
 from editstream.store.schemas import ARTICLE
 
 WARNING_MINUTES = 5
@@ -47,7 +47,7 @@ def learn_spike_warning(edits: DataFrame, test_start: datetime | None = None) ->
     Only cases whose outcome was settled before `test_start` are learnt from.
     """
     test_start = test_start or last_day_start(edits)
-    cases = checkpoint(spike_cases(edits))
+    cases = materialize(spike_cases(edits))
     features = {
         "edits": F.log("edits"),
         "editors": F.log1p("editors"),

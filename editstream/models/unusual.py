@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from editstream.functions.fields import edit_size, or_zero
 from editstream.functions.times import FIVE_MINUTES, slot_start
 from editstream.models.training import last_day_start
-from editstream.session import broadcast_if_small, checkpoint
+from editstream.session import broadcast_if_small, materialize
 from editstream.store.schemas import ARTICLE
 
 # A wiki's model starts from this many cases' worth of the mix of all wikis.
@@ -80,7 +80,7 @@ def learn_unusual_activity(
     About `alarm_rate` of normal cases are flagged; `main_cause` names the most surprising measure.
     """
     is_earlier = F.col("window_start") < (test_start or last_day_start(edits))
-    cases = checkpoint(
+    cases = materialize(
         edits.groupBy(*ARTICLE, slot_start("event_time", width).alias("window_start")).agg(
             F.count("*").alias("edits"),
             F.count_distinct("user_name").alias("editors"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editstream.session import cached, checkpoint
+from editstream.session import cached, materialize
 
 LANE_EDGES = 250_000
 STEPS_PER_CHECKPOINT = 8
@@ -18,16 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and drops the edges that became loops. Hashing afresh each time shrinks any graph by a constant
     factor, long chains too (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
     """
-    edges = checkpoint(_simplified(edges))
+    edges = materialize(_simplified(edges))
     nobody = edges.toDF("node", "component").limit(0)
     renamings = []
     while not edges.isEmpty():
-        names = checkpoint(_lowest_neighbours(edges, seed=len(renamings)))
+        names = materialize(_lowest_neighbours(edges, seed=len(renamings)))
         renamings.append(names)
         for end in ("source", "target"):
             edges = edges.join(names.toDF(end, "_new"), end).withColumn(end, F.col("_new"))
             edges = edges.drop("_new")
-        edges = checkpoint(_simplified(edges))
+        edges = materialize(_simplified(edges))
     components = nobody
     for names in reversed(renamings):
         later = components.toDF("component", "_final")
@@ -67,7 +67,7 @@ def page_rank(
     weight = F.col("weight")
     ends = edges.select(weight, F.posexplode(F.array("source", "target")).alias("end", "node"))
     outgoing = F.col("end") == 0
-    nodes = checkpoint(
+    nodes = materialize(
         ends.groupBy("node")
         .agg(
             F.sum(F.when(outgoing, 0).otherwise(weight)).alias("weight_in"),
@@ -77,7 +77,7 @@ def page_rank(
         .withColumn("id", F.monotonically_increasing_id())
     )
     has_hubs = not nodes.where(F.col("lanes") > 1).isEmpty()
-    shares = checkpoint(_shares(edges, nodes))
+    shares = materialize(_shares(edges, nodes))
     received = _iterate(shares, ["id", "lane"] if has_hubs else ["id"], damping, tolerance)
     scored = nodes.join(received.select("id", "score"), "id", "left").fillna({"score": 1.0})
     mean = scored.agg(F.avg("score")).scalar()
@@ -119,12 +119,12 @@ def _iterate(shares: DataFrame, keys: list[str], damping: float, tolerance: floa
     shrink = damping**STEPS_PER_CHECKPOINT
     remainder = shrink / (1 - shrink)
     with cached(shares.repartition(*keys).sortWithinPartitions(*keys)) as shares:
-        scores = checkpoint(gather(shares.withColumn("score", F.lit(1.0))))
+        scores = materialize(gather(shares.withColumn("score", F.lit(1.0))))
         while True:
             before = scores.select("id", F.col("score").alias("before"))
             for _ in range(STEPS_PER_CHECKPOINT):
                 scores = step(scores)
-            scores = checkpoint(scores)
+            scores = materialize(scores)
             change = F.max(1 - F.col("before") / F.col("score"))
             if (scores.join(before, "id").agg(change).first()[0] or 0) * remainder < tolerance / 2:
                 return scores

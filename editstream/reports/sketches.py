@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from editstream.functions.fields import editor_of
 from editstream.functions.times import DAY, MINUTE, hour_of, slot_number, slot_start, slot_time
 from editstream.operators.merges import upsert_add
-from editstream.session import checkpoint
+from editstream.session import materialize
 from editstream.store.spec import TableSpec
 from editstream.store.store import Load
 
@@ -129,7 +129,7 @@ def approx_wiki_editor_overlap(edits: DataFrame) -> DataFrame:
     The answer is a matrix over wikis. It is filled from one sketch per wiki, so neither edits nor
     editors are ever paired.
     """
-    sketches = checkpoint(
+    sketches = materialize(
         edits.where(editor_of().isNotNull())
         .groupBy("wiki")
         .agg(distinct_sketch("user_name", precision=OVERLAP_PRECISION).alias("sketch"))

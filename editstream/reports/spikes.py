@@ -25,7 +25,7 @@ from editstream.operators.intervals import with_run_start
 from editstream.operators.rollups import article_counts, spike_minutes
 from editstream.operators.sequences import Sequences
 from editstream.operators.spikes import BATCH_MIN_EDITS, MINUTE_MIN_EDITS
-from editstream.session import checkpoint
+from editstream.session import materialize
 from editstream.store.schemas import ARTICLE
 
 _BATCH_GROUP = ["batch_id", *ARTICLE]
@@ -109,7 +109,7 @@ def spike_context(
     edits: DataFrame, around: timedelta = timedelta(minutes=15), min_edits: int = BATCH_MIN_EDITS
 ) -> DataFrame:
     """For each batch alert, who made its edits and how busy the article was `around` it."""
-    alerts = checkpoint(
+    alerts = materialize(
         edits.groupBy(*_BATCH_GROUP)
         .agg(
             F.max("ingested_at").alias("detected_at"),
@@ -234,7 +234,7 @@ def spike_story_clusters(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) ->
     The articles of one person and hour are each linked to the lowest of them. That connects them as
     well as linking every pair would.
     """
-    minutes = checkpoint(spike_minutes(edits, min_edits))
+    minutes = materialize(spike_minutes(edits, min_edits))
     node = F.struct(*ARTICLE)
     sitting = ["user_name", "hour"]
     visits = (
@@ -245,7 +245,7 @@ def spike_story_clusters(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) ->
         .distinct()
     )
     links = visits.join(visits.groupBy(*sitting).agg(F.min("source").alias("target")), sitting)
-    members = checkpoint(
+    members = materialize(
         minutes.groupBy(node.alias("node"))
         .agg(F.count("*").alias("spike_minutes"))
         .join(connected_components(links), "node", "left")

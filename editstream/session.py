@@ -55,15 +55,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Location(spark, path).make_temporary_folder().path
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def write_precise_timestamps(spark: SparkSession) -> None:
+    """Write Parquet timestamps with statistics; Spark's default, INT96, lets scans skip nothing."""
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike `DataFrame.checkpoint`, this also replaces Spark's size estimate by the true size.
+    Estimates that are carried through a loop of joins grow until planning itself stalls.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark, "step")
+    write_precise_timestamps(spark)
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """`rows` as a join side that is broadcast if a count shows it to be small, else shuffled."""
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 

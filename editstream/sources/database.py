@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editstream.session import runs_in_one_process
+from editstream.session import runs_in_one_process, work_folder
 
 SETTING_PREFIX = "spark.editstream.database."
 
+# The embedded database neither leaves a log in the working directory nor waits for the disk.
+_EMBEDDED_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.system.durability": "test",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -38,13 +44,12 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database. It opens no port, so only this process can see it."""
+        """A new throwaway Derby database. It opens no port, so only this process can see it."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors reach")
-        spark._jvm.System.setProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
-        return cls(f"jdbc:derby:memory:edits{uuid.uuid4().hex};create=true")
+        for name, value in _EMBEDDED_PROPERTIES.items():
+            spark._jvm.System.setProperty(name, value)
+        return cls(f"jdbc:derby:{urlsplit(work_folder(spark, 'database')).path}/edits;create=true")
 
     def _options(self, table: str) -> dict[str, object]:
         options = {"url": self.url, "dbtable": table, "user": self.user, "password": self.password}
