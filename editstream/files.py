@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -49,13 +51,19 @@ class Location:
         self._system.deleteOnExit(self.make_folder()._path)
         return self
 
+    def touch(self) -> None:
+        """Create a new empty file; fails if it exists."""
+        self._system.create(self._path, False).close()
+
     def write_text(self, text: str) -> None:
-        """Create a new small file; fails if it exists."""
-        stream = self._system.create(self._path, False)
+        """Create a new small file, whole or not at all; fails if it exists."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.rename(self)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

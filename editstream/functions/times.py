@@ -15,9 +15,10 @@ FIVE_MINUTES = timedelta(minutes=5)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# The ISO 8601 extended format: a date with a time of day, and a zone designator.
-_DATE_AND_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# The parts of an ISO 8601 time in the extended format; the seconds and the zone are optional.
+_TO_THE_MINUTE = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)"
+_SECONDS = r"(:\d\d(?:\.\d+)?)"
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def micros(length: timedelta) -> int:
@@ -81,10 +82,13 @@ def parse_time(text: Column) -> Column:
 
     Spark's cast alone would also take a bare year or time of day, so the shape is checked first.
     """
-    zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
-        text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
+    full, short = rf"{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z", rf"{_TO_THE_MINUTE}{_SECONDS}?{_ZONE}?\z"
+    parts = (
+        F.regexp_replace(F.regexp_extract(text, short, part), r"^$", default)
+        for part, default in enumerate(("", ":00", "Z"), start=1)
     )
-    return F.try_to_timestamp(zoned)
+    spelt_out = F.when(text.rlike(full), text).when(text.rlike(short), F.concat(*parts))
+    return F.try_to_timestamp(spelt_out)
 
 
 def _wall_clock(time: Column | str) -> Column:

@@ -42,5 +42,6 @@ def cluster_editors(edits: DataFrame, kinds: int = 5, min_edits: int = 5) -> Dat
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.select("*", as_vector({name: F.col(name) for name in FEATURES}))
-    model = KMeans(k=kinds, seed=0, tol=0.005, maxIter=30, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    # The default solver fails when there are fewer distinct profiles than kinds.
+    means = KMeans(k=kinds, seed=0, tol=0.005, maxIter=30, solver="row", predictionCol="cluster_id")
+    return means.fit(points).transform(points).drop("features")

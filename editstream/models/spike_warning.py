@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editstream.functions.fields import or_zero
-from editstream.functions.times import MINUTE, micros, micros_between, minute_of, slot_number
+from editstream.functions.times import (
+    MINUTE,
+    hour_of,
+    micros,
+    micros_between,
+    minute_of,
+    slot_number,
+)
 from editstream.models.training import fit_probability, last_day_start
 from editstream.operators.spikes import MINUTE_MIN_EDITS
 from editstream.session import materialize
@@ -18,14 +25,29 @@ WARNING_MINUTES = 5
 LOOKBACK_MINUTES = (1, 5, 60, 1440)
 
 
+def with_experience(edits: DataFrame) -> DataFrame:
+    """Add how many edits each edit's user had made before that hour; newcomers flock to news."""
+    hourly = edits.withColumn("hour", hour_of("event_time"))
+    so_far = F.sum("count").over(Window.partitionBy("user_name").orderBy("hour"))
+    experience = (
+        hourly.groupBy("user_name", "hour")
+        .count()
+        .select("user_name", "hour", (so_far - F.col("count")).alias("experience"))
+    )
+    return hourly.join(experience, ["user_name", "hour"], "left")
+
+
 def spike_cases(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) -> DataFrame:
     """Each article-minute below the spike threshold, with its past and whether a spike followed."""
-    minutes = edits.groupBy(*ARTICLE, minute_of("event_time").alias("window_start")).agg(
+    case = (*ARTICLE, minute_of("event_time").alias("window_start"))
+    grouped = with_experience(edits).groupBy(*case)
+    minutes = grouped.agg(
         F.count("*").alias("edits"),
         F.count_distinct("user_name").alias("editors"),
         F.count_if("is_bot").alias("bot_edits"),
         F.count_if("is_new_page").alias("new_pages"),
         F.max("event_time").alias("last_edit"),
+        F.avg(F.log1p(or_zero("experience"))).alias("experience"),
     )
     timeline = Window.partitionBy(*ARTICLE).orderBy(slot_number("window_start", MINUTE))
 
@@ -52,6 +74,7 @@ def learn_spike_warning(edits: DataFrame, test_start: datetime | None = None) ->
         "edits": F.log("edits"),
         "editors": F.log1p("editors"),
         "bot_share": F.col("bot_edits") / F.col("edits"),
+        "experience": F.col("experience"),
         "is_new": F.col("new_pages") > 0,
         "still_going": micros_between("window_start", "last_edit") / micros(MINUTE),
         **{f"before_{n}": F.log1p(f"before_{n}") for n in LOOKBACK_MINUTES},

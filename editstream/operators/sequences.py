@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from editstream.functions.fields import or_zero
+from editstream.operators.columns import with_computed
 
 MIN_PIECE_ROWS = 100_000
 MAX_PIECES = 4096
@@ -51,9 +52,7 @@ class Sequences:
         """
         spark = rows.sparkSession
         total = rows.count()
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        piece_rows = piece_rows or max(MIN_PIECE_ROWS, total // (4 * tasks))
-        piece_rows = max(piece_rows, total // MAX_PIECES)
+        piece_rows = max(piece_rows or fair_share(spark, total), total // MAX_PIECES)
         if total <= 2 * piece_rows:
             return cls(rows, keys, order)
         # Fetching the cut points fixes them for every later pass; the sample's limit bounds them.
@@ -107,6 +106,12 @@ class Sequences:
         return rows.join(carried, [*self.keys, _PIECE], "left")
 
 
+def fair_share(spark: SparkSession, total_rows: int) -> int:
+    """The size of piece at which every shuffle task gets a few, so that they even out."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_PIECE_ROWS, total_rows // (4 * tasks))
+
+
 def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int
 ) -> DataFrame:
@@ -126,10 +131,10 @@ def _cut_points(
 
 def _bisect(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
     """Number a row's piece by binary search in its `_cuts`; null for keys that are not cut."""
-    piece = F.col(_PIECE)
-    rows = rows.withColumn(_PIECE, F.when(F.col("_cuts").isNotNull(), 0))
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
     for bit in reversed(range(most_cuts.bit_length())):
-        further = piece + 2**bit
-        passed = F.get("_cuts", further - 1) <= position
-        rows = rows.withColumn(_PIECE, F.when(passed, further).otherwise(piece))
-    return rows.drop("_cuts")
+        further = passed + 2**bit
+        reached = F.get("_cuts", further - 1) <= position
+        rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    return with_computed(rows.drop("_cuts"), _PIECE, passed).drop("_passed")

@@ -9,7 +9,7 @@ from editstream.operators.rollups import batch_article_counts
 from editstream.operators.spikes import spike_alerts
 from editstream.plans.shared_sql import BATCH_GROUPS, MINUTE_ROWS, minutes_back
 from editstream.reports import dashboard
-from editstream.reports.dashboard import ARTICLE_MINUTES, CHART_MINUTES
+from editstream.reports.dashboard import ARTICLE_MINUTES, CHART_MINUTES, FEED_SIZE
 from editstream.sources.datasets import read_edits
 from editstream.store.snapshot import Snapshot
 
@@ -22,9 +22,9 @@ def store_health(spark: SparkSession, data_dir: str) -> DataFrame:
 STORE_HEALTH_SQL = "SELECT 'ok' AS status, count(*) AS total_edits_stored FROM edits"
 
 
-def live_feed(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+def live_feed(spark: SparkSession, data_dir: str, limit: int = FEED_SIZE) -> DataFrame:
     """The newest edits."""
-    return dashboard.live_feed(read_edits(spark, data_dir), limit)
+    return dashboard.live_feed(dashboard.newest_edits(read_edits(spark, data_dir), limit), limit)
 
 
 LIVE_FEED_SQL = """

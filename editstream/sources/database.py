@@ -30,23 +30,23 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        """The database in `spark.editstream.database.url`, `.user`, `.password`, `.connections`.
-
-        Without an address a local session gets a new embedded database.
-        """
+        """The database in `spark.editstream.database.url`, `.user`, `.password`, `.connections`."""
         url, user, password, connections = (
             spark.conf.get(SETTING_PREFIX + name, None)
             for name in ("url", "user", "password", "connections")
         )
         if url is None:
-            return cls.embedded(spark)
+            raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors reach")
         return cls(url, user, password, int(connections or cls.connections))
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new throwaway Derby database. It opens no port, so only this process can see it."""
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors reach")
+    def from_settings_or_embedded(cls, spark: SparkSession) -> Database:
+        """The set database or, for a local session without one, a new throwaway Derby database.
+
+        That opens no port, so only this process can see it.
+        """
+        if spark.conf.get(f"{SETTING_PREFIX}url", None) or not runs_in_one_process(spark):
+            return cls.from_settings(spark)
         for name, value in _EMBEDDED_PROPERTIES.items():
             spark._jvm.System.setProperty(name, value)
         return cls(f"jdbc:derby:{urlsplit(work_folder(spark, 'database')).path}/edits;create=true")

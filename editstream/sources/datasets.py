@@ -9,6 +9,7 @@ from editstream.sources.folders import comfortable_read_bytes, stream_folder
 from editstream.sources.polls import PAGE_SCHEMA
 from editstream.sources.topic import MESSAGE_SCHEMA
 from editstream.store.schemas import EDITS
+from editstream.store.store import Store
 
 SCHEMAS = {
     "edits": EDITS.columns,
@@ -24,7 +25,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "edits")
+    """The edit history of a data folder or, if `data_dir` is a store, that store's edit table."""
+    store = Store(spark, data_dir)
+    return store.read(EDITS) if store.version() else read_dataset(spark, data_dir, "edits")
 
 
 def stream_dataset(

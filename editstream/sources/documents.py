@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editstream.operators.columns import with_computed
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -12,27 +14,22 @@ _STRICT = {
 }
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is evaluated once per row.
-
-    Catalyst copies a projected expression into every filter that mentions it, but it pushes no
-    filter through a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add `text` as a struct of the DDL `fields`; null unless it is one complete JSON object.
 
-    A field of the wrong type is null and leaves the others intact. `from_json` ignores whatever
-    follows the first value, so the text is parsed as the first of two list items: only a clean end
-    lets the parser reach the second.
+    A value that its field's type cannot hold is null and sets the column `<name>_has_misfit`.
+    `from_json` ignores whatever follows the first value, so the text is parsed as the first of two
+    list items: only a clean end lets the parser reach the second.
     """
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(",{}]}"))
     schema = f"items ARRAY<STRUCT<{fields}>>, faulty STRING"
-    parsed = F.col(name)
-    # A fault is a mistyped field or broken syntax; only those few texts get a second look.
-    well_formed = parsed["faulty"].isNull() | F.json_object_keys(parsed["faulty"]).isNotNull()
-    return with_computed(rows, name, F.from_json(wrapped, schema, _STRICT)).withColumn(
-        name, F.when((F.size(parsed["items"]) == 2) & well_formed, F.get(parsed["items"], 0))
+    items, faulty = F.col(name)["items"], F.col(name)["faulty"]
+    # A fault is a misfit or broken syntax; only those few texts get a second look.
+    well_formed = faulty.isNull() | F.json_object_keys(faulty).isNotNull()
+    parsed = with_computed(rows, name, F.from_json(wrapped, schema, _STRICT))
+    return parsed.withColumns(
+        {
+            name: F.when((F.size(items) == 2) & well_formed, F.get(items, 0)),
+            f"{name}_has_misfit": faulty.isNotNull(),
+        }
     )

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editstream.functions import fields
 from editstream.functions.times import iso_time
-from editstream.sources.documents import with_computed, with_json_object
+from editstream.operators.columns import with_computed
+from editstream.sources.documents import with_json_object
 
 FRAME_SCHEMA = "frame_id BIGINT, received_at TIMESTAMP, frame STRING"
 
@@ -22,12 +23,14 @@ COMMENT_LENGTH = 200
 
 PUBLISHED = "published"
 
-# The payload fields in use. They are read as variants because a missing field, a JSON null and a
-# value of the wrong type each mean something different, and a typed column would merge them.
+# The payload fields in use. `timestamp` is epoch seconds or text.
 PAYLOAD_FIELDS = """
-    type VARIANT, namespace VARIANT, title VARIANT, wiki VARIANT, user VARIANT, bot VARIANT,
-    comment VARIANT, server_url VARIANT, timestamp VARIANT, meta VARIANT, length VARIANT
+    type STRING, namespace INT, title STRING, wiki STRING, user STRING, bot BOOLEAN,
+    comment STRING, server_url STRING, timestamp STRING, meta STRUCT<dt STRING>,
+    length STRUCT<old INT, new INT>
 """
+_TEXT_FIELDS = ("title", "wiki", "user", "comment", "server_url")
+_NEVER_NULL = ("meta", "wiki", "length")
 
 # The epoch seconds of the years 1 to 9999, which is all that ISO 8601 text can name.
 _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
@@ -72,77 +75,89 @@ def payloads(frames: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str, inner: str | None = None) -> Column:
-    value = F.col("change")[name]
-    return value if inner is None else F.try_variant_get(value, f"$.{inner}", "variant")
-
-
-def _kind(value: Column) -> Column:
-    """The name of a variant's type; VOID stands for both JSON null and a missing field."""
-    return F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+def _as_sent() -> Column:
+    """The payload's fields as variants, for the few payloads whose typed reading is ambiguous.
 
+    A typed column shows a missing field and a JSON null alike, and turns any value into text. So
+    a payload is read again if a field is null or a text could have been some other JSON value.
+    """
+    change = F.col("change")
+    texts = [change[name] for name in _TEXT_FIELDS]
+    initials = F.concat(*(F.substring(text, 1, 1) for text in texts))
+    plain = (
+        ~initials.rlike(r"[-\d\[{]")
+        & ~F.arrays_overlap(F.array(*texts), F.lit(["true", "false"]))
+        & change["meta"]["dt"].rlike(r"^\d{4}-")
+        & change["timestamp"].rlike(r"^\d+\z")
+        & reduce(and_, (change[name].isNotNull() for name in ("namespace", "bot", "length")))
+    )
+    names = (*_TEXT_FIELDS, "namespace", "bot", "timestamp", "meta", "length")
+    variants = F.from_json("payload", ", ".join(f"{name} VARIANT" for name in names))
+    return F.when(plain, None).otherwise(variants)
 
-def _mistyped(value: Column, *kinds: str) -> Column:
-    return ~_kind(value).isin("VOID", *kinds)
 
-
-def _not_an_int(value: Column) -> Column:
-    return F.when(_kind(value) == "BIGINT", value.try_cast("int").isNull()).otherwise(
-        _mistyped(value)
-    )
+def _sent_as(value: Column, *kinds: str) -> Column:
+    """Whether a variant is of one of these types, VOID being JSON null; null if it is missing."""
+    return F.schema_of_variant(value).isin(*kinds)
 
 
 def _has_bad_field() -> Column:
-    texts = ("title", "wiki", "user", "comment", "server_url")
+    sent = F.col("sent")
+    texts = [*(sent[name] for name in _TEXT_FIELDS), F.variant_get(sent["meta"], "$.dt", "variant")]
     faults = [
-        *(F.is_variant_null(_field(name)) for name in ("meta", "wiki", "length")),
-        *(_mistyped(_field(name), "STRING") for name in texts),
-        *(_mistyped(_field(name), "OBJECT") for name in ("meta", "length")),
-        _mistyped(_field("meta", "dt"), "STRING"),
-        _mistyped(_field("bot"), "BOOLEAN"),
-        _mistyped(_field("timestamp"), "BIGINT", "STRING"),
-        _mistyped(_field("namespace"), "BIGINT"),
-        _not_an_int(_field("length", "old")),
-        _not_an_int(_field("length", "new")),
+        F.col("change_has_misfit"),
+        *(F.is_variant_null(sent[name]) for name in _NEVER_NULL),
+        *(~_sent_as(text, "STRING", "VOID") for text in texts),
+        ~_sent_as(sent["timestamp"], "BIGINT", "STRING", "VOID"),
     ]
     return reduce(or_, faults)
 
 
-def classify_frames(
-    frames: DataFrame,
-    types: Sequence[str] = CHANGE_TYPES,
-    namespaces: Sequence[int] = NAMESPACES,
-) -> DataFrame:
-    """Add each frame's parsed `change` and its `outcome`: published, or the first reason why not."""
+def _classified(frames: DataFrame, types: Sequence[str], namespaces: Sequence[int]) -> DataFrame:
+    change, sent = F.col("change"), F.col("sent")
+    wanted_type = change["type"].isin(*types)
     frames = with_computed(frames, "payload", F.array_join(_data_lines(), "\n"))
     frames = with_json_object(frames, "change", F.col("payload"), PAYLOAD_FIELDS)
-    namespace = _field("namespace")
-    number = F.when(~_kind(namespace).isin("STRING", "BOOLEAN"), namespace.try_cast("double"))
+    frames = with_computed(frames, "sent", F.when(wanted_type, _as_sent()))
+    # A namespace sent as 0.0 is the right number, but of the wrong type.
+    fractional = F.when(~_sent_as(sent["namespace"], "STRING", "BOOLEAN"), sent["namespace"])
+    namespace = F.coalesce(change["namespace"], fractional.try_cast("double"))
     outcome = (
         F.when(F.col("payload") == "", "no_data")
-        .when(F.col("change").isNull(), "bad_json")
-        .when(~_field("type").try_cast("string").isin(*types).eqNullSafe(True), "other_type")
-        .when(~number.isin(*namespaces).eqNullSafe(True), "other_namespace")
+        .when(change.isNull(), "bad_json")
+        .when(~wanted_type.eqNullSafe(True), "other_type")
+        .when(~namespace.isin(*namespaces).eqNullSafe(True), "other_namespace")
         .when(_has_bad_field(), "bad_field")
         .otherwise(PUBLISHED)
     )
-    return frames.withColumn("outcome", outcome).drop("payload")
+    return with_computed(frames, "outcome", outcome)
+
+
+def classify_frames(
+    frames: DataFrame, types: Sequence[str] = CHANGE_TYPES, namespaces: Sequence[int] = NAMESPACES
+) -> DataFrame:
+    """Add each frame's `outcome`: published, or the first reason why it is not."""
+    return _classified(frames, types, namespaces).select(*frames.columns, "outcome")
 
 
-def _value(name: str, data_type: str, if_missing: object) -> Column:
+def _or_if_missing(name: str, default: object) -> Column:
     """A field's value. Only a missing field takes the default; a JSON null stays null."""
-    return F.when(_field(name).isNull(), if_missing).otherwise(_field(name).try_cast(data_type))
+    return F.coalesce(F.col("change")[name], F.when(F.col("sent")[name].isNull(), default))
+
+
+def _epoch_time() -> Column:
+    """The `timestamp` as an instant, if it was sent as epoch seconds."""
+    seconds = F.col("change.timestamp").try_cast("bigint")
+    usable = _sent_as(F.col("sent.timestamp"), "BIGINT") & seconds.between(*_EPOCH_SECONDS)
+    return F.timestamp_seconds(F.when(usable, seconds))
 
 
 def _event_time() -> Column:
     """The event's own ISO time or, failing that, its `timestamp` with epoch seconds spelt out."""
-    timestamp = _field("timestamp")
-    seconds = F.when(_kind(timestamp) == "BIGINT", timestamp.try_cast("bigint"))
-    instant = F.timestamp_seconds(F.when(seconds.between(*_EPOCH_SECONDS), seconds))
     return F.coalesce(
-        F.nullif(_field("meta", "dt").try_cast("string"), F.lit("")),
-        iso_time(instant, zone="Z"),
-        _value("timestamp", "string", ""),
+        F.nullif("change.meta.dt", F.lit("")),
+        iso_time("epoch_time", zone="Z"),
+        _or_if_missing("timestamp", ""),
     )
 
 
@@ -153,23 +168,23 @@ def normalize_changes(
     comment_length: int = COMMENT_LENGTH,
 ) -> DataFrame:
     """The flat edit record of every publishable frame, beside the frame's other columns."""
-    wiki = _value("wiki", "string", "")
-    new_size, old_size = (_field("length", side).try_cast("int") for side in ("new", "old"))
+    change, wiki = F.col("change"), _or_if_missing("wiki", "")
     return (
-        classify_frames(frames, types, namespaces)
+        _classified(frames, types, namespaces)
         .where(F.col("outcome") == PUBLISHED)
+        .withColumn("epoch_time", _epoch_time())
         .select(
             *(column for column in frames.columns if column != "frame"),
             _event_time().alias("event_time"),
-            _value("title", "string", "").alias("title"),
+            _or_if_missing("title", "").alias("title"),
             wiki.alias("wiki"),
             fields.language_of(wiki).alias("language"),
-            _value("user", "string", "").alias("user_name"),
-            _value("bot", "boolean", False).alias("is_bot"),
-            fields.is_new_page(_field("type").try_cast("string")).alias("is_new_page"),
-            fields.byte_delta(new_size, old_size).alias("delta_bytes"),
-            fields.clip_comment(_value("comment", "string", ""), comment_length).alias("comment"),
-            _value("server_url", "string", "").alias("server_url"),
-            _field("namespace").try_cast("int").alias("namespace"),
+            _or_if_missing("user", "").alias("user_name"),
+            _or_if_missing("bot", False).alias("is_bot"),
+            fields.is_new_page(change["type"]).alias("is_new_page"),
+            fields.byte_delta("change.length.new", "change.length.old").alias("delta_bytes"),
+            fields.clip_comment(change["comment"], comment_length).alias("comment"),
+            _or_if_missing("server_url", "").alias("server_url"),
+            change["namespace"].alias("namespace"),
         )
     )

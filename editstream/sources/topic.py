@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from editstream.functions.times import iso_time, parse_time, slot_number, slot_start, slot_time
-from editstream.sources.documents import with_computed, with_json_object
+from editstream.operators.columns import with_computed
+from editstream.sources.documents import with_json_object
 from editstream.sources.folders import comfortable_read_bytes, stream_folder
 from editstream.store.schemas import EDIT_FIELDS, TOPIC_EDITS, edit_id_of
 
@@ -66,7 +67,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return (
         typed.withColumn("reason", reason)
         .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-        .drop("record")
+        .drop("record", "record_has_misfit")
     )
 
 
@@ -167,7 +168,8 @@ class BrokerTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.consumer_options)
-        return self.as_messages(reader.load())
+        # Without this, one busy partition of the topic would be one task.
+        return self.as_messages(reader.load(minPartitions=spark.sparkContext.defaultParallelism))
 
     def publish(self, messages: DataFrame) -> None:
         messages.select("value").write.format("kafka").options(**self.producer_options).save()

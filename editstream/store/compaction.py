@@ -17,17 +17,18 @@ from editstream.store.spec import TableSpec
 from editstream.store.store import Store
 from editstream.store.table import VERSION, Table, epoch_day
 
+COMPACTION = "compaction"
 FILE_BYTES = 256 * 1024**2
 
 
-def compact(
-    store: Store, spec: TableSpec, before: datetime.date, file_bytes: int = FILE_BYTES
-) -> None:
-    """Compact a table's dates before `before` as a load, so that no other writer interleaves."""
-    store.run(
-        f"compact-{spec.name}",
-        lambda load: compact_table(store.table(spec), before, load.version - 1, file_bytes),
-    )
+def compact(store: Store, before: datetime.date, file_bytes: int = FILE_BYTES) -> None:
+    """Compact all tables' dates before `before` as one load, so that no writer interleaves."""
+
+    def fold(load: Load) -> None:
+        for table in store.tables():
+            compact_table(table, before, load.version - 1, file_bytes)
+
+    store.run(COMPACTION, fold)
 
 
 def compact_table(
@@ -43,7 +44,7 @@ def compact_table(
             return
         rows = table.read_dates(list(files))
         folded.write(rows, version, arrange=lambda dated: _into_files(dated, table.spec, files))
-        complete.write_text("")
+        complete.touch()
     replaced.location.make_folder()
     for date in folded.dates():
         if table.folder(date).exists():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -36,6 +37,16 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def to_json(self) -> str:
+        """The definition as it is kept with the table. Defaults concern writers only."""
+        names = ("name", "columns", "dated_by", "date_column", "keys")
+        return json.dumps({name: getattr(self, name) for name in names})
+
+    @classmethod
+    def from_json(cls, text: str) -> TableSpec:
+        definition = json.loads(text)
+        return cls(**definition | {"keys": tuple(definition["keys"])})
+
     def with_columns(self, columns: str) -> TableSpec:
         return replace(self, columns=f"{self.columns}, {columns}")
 

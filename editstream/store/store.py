@@ -64,6 +64,11 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.location.path}/{spec.name}", spec)
 
+    def tables(self) -> list[Table]:
+        """Every table that was created here, with all of its columns."""
+        paths = (f"{self.location.path}/{name}" for name in self.location.names())
+        return [table for path in paths if (table := Table.existing(self.spark, path))]
+
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job saves its position: with the tables that reflect it."""
         return f"{self.location.path}/_checkpoints/{job}"
@@ -78,10 +83,9 @@ class Store:
             return 0
         return markers[-1].version if markers[-1].finished else markers[-1].version - 1
 
-    def require_idle(self, but_for: str | None = None) -> None:
-        for marker in self._markers():
-            if not marker.finished and marker.name != but_for:
-                raise UnfinishedLoadError(f"load {marker.name} of {self.location.path} is open")
+    def is_open(self, job: str) -> bool:
+        """Whether `job` has begun a load and not finished it."""
+        return any(m.name.startswith(f"{job}-") and not m.finished for m in self._markers())
 
     def read(self, spec: TableSpec, period: Period = ALL_TIME) -> DataFrame:
         return self.table(spec).read(period, up_to=self.version())
@@ -96,13 +100,15 @@ class Store:
         markers = {marker.name: marker for marker in self._markers()}
         if name in markers and markers[name].finished:
             return False
-        self.require_idle(but_for=name)
+        for other in markers.values():
+            if not other.finished and other.name != name:
+                raise UnfinishedLoadError(f"load {other.name} of {self.location.path} is open")
         opened = _Marker(self.version() + 1, name, finished=False)
         marker_file = self._loads / opened.file_name
         if name not in markers and follows in markers:
             (self._loads / markers[follows].file_name).rename(marker_file)
         elif name not in markers:
-            marker_file.write_text("")
+            marker_file.touch()
         write(Load(self, opened.version))
         marker_file.rename(self._loads / opened._replace(finished=True).file_name)
         return True

@@ -23,6 +23,8 @@ from editstream.store.spec import TableSpec
 VERSION = "version"
 REMOVED = "is_removed"
 
+_DEFINITION = "_table.json"
+
 
 def epoch_day(date: str) -> int:
     """Days since 1970 for a partition's date, which may lie outside Python's own calendar."""
@@ -35,13 +37,20 @@ class Table:
         self.location = Location(spark, path)
         self.spec = spec
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Table | None:
+        """The table at `path` with the definition it was created with, if there is one."""
+        definition = Location(spark, path) / _DEFINITION
+        if not definition.exists():
+            return None
+        return cls(spark, path, TableSpec.from_json(definition.read_text()))
+
     def create(self) -> None:
         """Create the table if it is absent; refuse one that lacks some of the columns."""
-        definition = self.location / "_columns"
-        wanted = [f"{column.name} {column.dataType.simpleString()}" for column in self.spec.schema]
-        if not definition.exists():
-            definition.write_text("\n".join(wanted))
-        elif (existing := definition.read_text()) and set(wanted) - set(existing.splitlines()):
+        existing = Table.existing(self.spark, self.location.path)
+        if existing is None:
+            (self.location / _DEFINITION).write_text(self.spec.to_json())
+        elif set(self.spec.schema.names) - set(existing.spec.schema.names):
             raise ValueError(f"{self.location.path} exists with other columns")
 
     def folder(self, date: str) -> Location:
@@ -89,11 +98,10 @@ class Table:
     def _scan(self, dates: Sequence[str], up_to: int | None) -> DataFrame:
         spec = self.spec
         schema = f"{spec.columns}, {REMOVED} BOOLEAN, {spec.date_column} DATE, {VERSION} BIGINT"
-        reader = self.spark.read.schema(schema)
         if not dates:
-            return reader.parquet().limit(0)
-        folders = (self.folder(date).path for date in dates)
-        rows = reader.option("basePath", self.location.path).parquet(*folders)
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+        rows = reader.parquet(*(self.folder(date).path for date in dates))
         return rows if up_to is None else rows.where(F.col(VERSION) <= up_to)
 
     def write(

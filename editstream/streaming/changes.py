@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editstream.functions.fields import or_empty
 from editstream.functions.times import HOUR, SECOND, micros, micros_between, parse_time
-from editstream.sources.documents import with_computed
+from editstream.operators.columns import with_computed
 from editstream.sources.polls import listed_changes
 from editstream.streaming.runner import TRIGGER, start
 

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from editstream.store.compaction import COMPACTION, compact
 from editstream.store.store import Load, Store
 
 # A job runs a batch at every trigger interval, or works off what has arrived and then stops.
 TRIGGER = "10 seconds"
 AVAILABLE_NOW = "available-now"
 
+# Lets a small cached batch shrink to few partitions, and so to few files.
+_SHRINK_CACHED_BATCHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def start(writer: DataStreamWriter, checkpoint_path: str, trigger: str) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
@@ -27,13 +32,24 @@ def start_loads(
     trigger: str,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Apply each micro-batch to `store` exactly once, as a load named after `job` and the batch."""
+    """Apply each micro-batch to `store` exactly once, as a load named after `job` and the batch.
+
+    A job on a trigger interval is its store's only writer for as long as it runs. So it also
+    compacts the closed dates, after its first batch of each day.
+    """
+    compacted_on = None
 
     def apply(batch: DataFrame, number: int) -> None:
+        nonlocal compacted_on
+        batch.sparkSession.conf.set(_SHRINK_CACHED_BATCHES, True)
         name, previous = f"{job}-{number}", f"{job}-{number - 1}"
         if not store.apply(name, lambda load: write(load, batch), follows=previous):
             # The tables have this batch already, but stateful operators must still see its rows.
             batch.write.save(format="noop", mode="append")
+        today = datetime.now(UTC).date()
+        if store.is_open(COMPACTION) or (trigger != AVAILABLE_NOW and compacted_on != today):
+            compact(store, before=today)
+            compacted_on = today
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     return start(writer, store.checkpoint_path(job), trigger)
