@@ -98,29 +98,24 @@ def add_minute_counters(load: Load, day: Day) -> None:
         F.lit(day.date).alias("first_load"),
         F.lit(day.date).alias("last_load"),
     )
-
-    def add(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        dates = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
-        return upsert_add(stored, delta, MINUTE_COUNTERS.keys, [*COUNTERS, "loads"], dates)
-
-    load.merge(MINUTE_COUNTERS, delta, add)
+    dates = {
+        "first_load": F.least("first_load", "stored.first_load"),
+        "last_load": F.greatest("last_load", "stored.last_load"),
+    }
+    load.add(MINUTE_COUNTERS, delta, [*COUNTERS, "loads"], dates)
 
 
 def overwrite_article_minutes(load: Load, day: Day) -> None:
     """Write the count so far for each article-minute of the day, noting the count it replaces."""
-    keys = list(ARTICLE_MINUTES.keys)
-
-    def recount(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        before = stored.select(*keys, F.col("edit_count").alias("replaced_count"))
-        counts = delta.join(before, keys, "left").withColumns(
-            {
-                "edit_count": F.col("edit_count") + or_zero("replaced_count"),
-                "last_load": F.lit(day.date),
-            }
-        )
-        return flag_spikes(counts, MINUTE_MIN_EDITS)
-
-    load.merge(ARTICLE_MINUTES, article_counts(day.edits, MINUTE), recount)
+    delta = article_counts(day.edits, MINUTE)
+    so_far = upsert_add(
+        load.stored_near(ARTICLE_MINUTES, delta),
+        delta,
+        ARTICLE_MINUTES.keys,
+        ["edit_count"],
+        {"last_load": F.lit(day.date), "replaced_count": F.col("stored.edit_count")},
+    )
+    load.upsert(ARTICLE_MINUTES, flag_spikes(so_far, MINUTE_MIN_EDITS))
 
 
 def insert_running_alerts(load: Load, day: Day) -> None:
@@ -130,42 +125,31 @@ def insert_running_alerts(load: Load, day: Day) -> None:
         .where("is_spike")
         .withColumnsRenamed({"ingested_at": "detected_at", "running_count": "edits_in_window"})
     )
-
-    def keep_first(stored: DataFrame, offers: DataFrame) -> DataFrame:
-        return insert_ignore(stored, offers, RUNNING_ALERTS.keys, order=["edits_in_window"])
-
-    load.merge(RUNNING_ALERTS, RUNNING_ALERTS.shape(offers), keep_first)
+    logged = load.stored_near(RUNNING_ALERTS, day.edits, time="ingested_at")
+    new = insert_ignore(logged, offers, RUNNING_ALERTS.keys, order=["edits_in_window"])
+    load.upsert(RUNNING_ALERTS, new)
 
 
 def update_article_totals(load: Load, day: Day) -> None:
     """Add the day to each article's lifetime totals. The latest edit wins, not the latest load."""
-    delta = (
-        day.edits.groupBy(*ARTICLE)
-        .agg(
-            F.count("*").alias("total_edits"),
-            F.count_if("is_bot").alias("bot_edits"),
-            net_bytes(),
-            F.min("event_time").alias("first_edit"),
-            F.max(
-                F.struct(
-                    F.col("event_time").alias("last_edit"),
-                    F.col("edit_id").alias("last_edit_id"),
-                    F.col("user_name").alias("last_user"),
-                )
-            ).alias("last"),
-            F.lit(day.date).alias("last_load"),
-        )
-        .select("*", "last.*")
-        .drop("last")
+    delta = day.edits.groupBy(*ARTICLE).agg(
+        F.count("*").alias("total_edits"),
+        F.count_if("is_bot").alias("bot_edits"),
+        net_bytes(),
+        F.min("event_time").alias("first_edit"),
+        F.max(F.struct("event_time", "edit_id", "user_name")).alias("last"),
     )
-
-    def add(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        extremes = [
-            F.min("first_edit").alias("first_edit"),
-            F.max(F.struct("last_edit", "last_edit_id", "last_user")).alias("last"),
-            F.max("last_load").alias("last_load"),
-        ]
-        counters = ["total_edits", "bot_edits", "net_bytes"]
-        return upsert_add(stored, delta, ARTICLE, counters, extremes).select("*", "last.*")
-
-    load.merge(ARTICLE_TOTALS, delta, add)
+    stored_last = F.struct(
+        F.col("stored.last_edit").alias("event_time"),
+        F.col("stored.last_edit_id").alias("edit_id"),
+        F.col("stored.last_user").alias("user_name"),
+    )
+    last = F.greatest("last", stored_last)
+    updates = {
+        "first_edit": F.least("first_edit", "stored.first_edit"),
+        "last_edit": last["event_time"],
+        "last_edit_id": last["edit_id"],
+        "last_user": last["user_name"],
+        "last_load": F.greatest(F.lit(day.date), "stored.last_load"),
+    }
+    load.add(ARTICLE_TOTALS, delta, ["total_edits", "bot_edits", "net_bytes"], updates)

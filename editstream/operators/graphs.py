@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editstream.session import cached, materialize
 
+TASK_EDGES = 10_000
 LANE_EDGES = 250_000
 STEPS_PER_CHECKPOINT = 8
 
@@ -64,7 +65,7 @@ def page_rank(
     score to all nodes alike. That only scales the solution, so the iteration lets such scores
     drain away and the result is scaled back once.
     """
-    weight = F.col("weight")
+    edges, weight = materialize(edges), F.col("weight")
     ends = edges.select(weight, F.posexplode(F.array("source", "target")).alias("end", "node"))
     outgoing = F.col("end") == 0
     nodes = materialize(
@@ -72,18 +73,32 @@ def page_rank(
         .agg(
             F.sum(F.when(outgoing, 0).otherwise(weight)).alias("weight_in"),
             F.sum(F.when(outgoing, weight).otherwise(0)).alias("weight_out"),
+            F.count_if(outgoing).alias("edges_out"),
             (F.floor(F.count_if(outgoing) / lane_edges) + 1).alias("lanes"),
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
-    has_hubs = not nodes.where(F.col("lanes") > 1).isEmpty()
-    shares = materialize(_shares(edges, nodes))
-    received = _iterate(shares, ["id", "lane"] if has_hubs else ["id"], damping, tolerance)
+    edge_count, most_lanes = nodes.agg(F.sum("edges_out"), F.max("lanes")).first()
+    shares = materialize(_shares(edges, nodes), _loop_session(edges.sparkSession, edge_count or 0))
+    keys = ["id"] if most_lanes == 1 else ["id", "lane"]
+    received = _iterate(shares, keys, damping, tolerance)
     scored = nodes.join(received.select("id", "score"), "id", "left").fillna({"score": 1.0})
     mean = scored.agg(F.avg("score")).scalar()
     return scored.select("node", "weight_in", "weight_out", (F.col("score") / mean).alias("score"))
 
 
+def _loop_session(spark: SparkSession, edge_count: int) -> SparkSession:
+    """A session whose shuffles keep one fixed layout, sized to the graph.
+
+    The edges are then partitioned once, and each step shuffles only the scores.
+    """
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), edge_count // TASK_EDGES + 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
 def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges between node ids with their share of the source's score. A hub's edges get lanes."""
     sources = nodes.select(F.col("node").alias("source"), "id", "weight_out", "lanes")

@@ -1,13 +1,18 @@
-"""Set-based equivalents of a database's conflict rules. Null keys match each other."""
+"""Set-based equivalents of a database's conflict rules.
+
+`upsert_add` and `insert_ignore` return just the rows that their rule writes, so their cost follows
+the delta. `Load.upsert` applies such rows to a stored table, and `upsert_replace` to a DataFrame.
+Like primary keys, the keys of a merge hold no nulls.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editstream.functions.aggregates import sums
+from editstream.functions.fields import or_zero
 
 
 def first_per_key(
@@ -18,17 +23,14 @@ def first_per_key(
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.select(*(F.col(key).alias(f"_{key}") for key in keys))
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
-
-
-def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _filter_by_keys(rows, other, keys, "left_semi")
-
+def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in the much larger `seen`. Here null keys match each other.
 
-def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _filter_by_keys(rows, other, keys, "left_anti")
+    `seen` is first cut down to the keys of `rows`, so it need not be shuffled when they are few.
+    """
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    known = seen.select(*(F.col(key).alias(f"_{key}") for key in keys))
+    return rows.join(known.join(rows, same, "left_semi"), same, "left_anti")
 
 
 def upsert_add(
@@ -36,31 +38,28 @@ def upsert_add(
     delta: DataFrame,
     keys: Sequence[str],
     counters: Sequence[str],
-    others: Sequence[Column] = (),
+    updates: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Insert new keys and add to the `counters` of known ones; `others` aggregate the rest."""
-    both = target.unionByName(delta, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(*sums(*counters), *others)
+    """The rows of `delta`, which has one per key, with the target's `counters` added in.
 
-
-def upsert_replace(
-    target: DataFrame, delta: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
-) -> DataFrame:
-    """Insert new keys and overwrite known ones; within `delta` the last row by `order` wins."""
-    return _resolve(target, delta, keys, [F.desc(column) for column in ("_is_new", *order)])
+    `updates` set further columns. They see the target's row, if any, as the struct `stored`.
+    """
+    stored = target.select(*keys, F.struct(*target.drop(*keys).columns).alias("stored"))
+    totals = {name: F.col(name) + or_zero(f"stored.{name}") for name in counters}
+    matched = delta.join(stored, list(keys), "left")
+    return matched.withColumns(totals | dict(updates or {})).drop("stored")
 
 
 def insert_ignore(
-    target: DataFrame, delta: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+    target: DataFrame, delta: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Insert new keys and leave known ones alone; within `delta` the first row by `order` wins."""
-    return _resolve(target, delta, keys, ["_is_new", *order])
+    """For each key that the target lacks, the first row of `delta` by `order`."""
+    return first_per_key(delta, keys, order).join(target, list(keys), "left_anti")
 
 
-def _resolve(
-    target: DataFrame, delta: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+def upsert_replace(
+    target: DataFrame, delta: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    both = target.withColumn("_is_new", F.lit(False)).unionByName(
-        delta.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
-    )
-    return first_per_key(both, keys, order).select(target.columns)
+    """The whole target after the last row of `delta` by `order` was written for each key."""
+    written = first_per_key(delta, keys, [F.desc(column) for column in order])
+    return target.join(written, list(keys), "left_anti").unionByName(written)

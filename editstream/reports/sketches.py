@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editstream.functions.fields import editor_of
 from editstream.functions.times import DAY, MINUTE, hour_of, slot_number, slot_start, slot_time
-from editstream.operators.merges import upsert_add
 from editstream.session import materialize
 from editstream.store.spec import TableSpec
 from editstream.store.store import Load
@@ -47,9 +45,8 @@ def add_editor_sketches(load: Load, edits: DataFrame) -> None:
     hourly = edits.groupBy("wiki", hour_of("event_time").alias("hour_start")).agg(
         F.count("*").alias("edits"), distinct_sketch("user_name").alias("editors")
     )
-    united = [F.hll_union_agg("editors").alias("editors")]
-    add = partial(upsert_add, keys=EDITOR_SKETCHES.keys, counters=["edits"], others=united)
-    load.merge(EDITOR_SKETCHES, hourly, add)
+    united = F.coalesce(F.hll_union("editors", "stored.editors"), "editors")
+    load.add(EDITOR_SKETCHES, hourly, ["edits"], {"editors": united})
 
 
 def unique_editors(sketches: DataFrame) -> DataFrame:

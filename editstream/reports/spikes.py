@@ -83,25 +83,26 @@ def sliding_bursts(
 
 def spike_episodes(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) -> DataFrame:
     """An article's directly consecutive spike minutes, merged into episodes."""
-    minutes = with_run_start(
+    runs = with_run_start(
         spike_minutes(edits, min_edits), ARTICLE, "window_start", "window_start", MINUTE
-    ).withColumnRenamed("run_start", "started_at")
-    per_editor = edits.groupBy(
-        minute_of("event_time").alias("window_start"), *ARTICLE, "user_name"
-    ).count()
-    last_minute = F.max("window_start")
-    length = slot_number(last_minute, MINUTE) - slot_number(F.min("window_start"), MINUTE) + 1
-    return (
-        per_editor.join(minutes, _ARTICLE_MINUTE)
-        .groupBy(*ARTICLE, "started_at")
-        .agg(
-            shifted(last_minute, MINUTE).alias("ended_at"),
-            length.alias("minutes"),
-            F.sum("count").alias("edits"),
-            F.count_distinct("user_name").alias("editors"),
-            F.max("edit_count").alias("peak_edits"),
-            F.min_by("window_start", F.struct(-F.col("edit_count"), "window_start")).alias("peak_at"),
-        )
+    )
+    minutes = materialize(runs.withColumnRenamed("run_start", "started_at"))
+    episode = [*ARTICLE, "started_at"]
+    editors = (
+        edits.withColumn("window_start", minute_of("event_time"))
+        .join(minutes, _ARTICLE_MINUTE)
+        .groupBy(*episode)
+        .agg(F.count_distinct("user_name").alias("editors"))
+    )
+    sizes = minutes.groupBy(*episode).agg(
+        shifted(F.max("window_start"), MINUTE).alias("ended_at"),
+        F.count("*").alias("minutes"),
+        F.sum("edit_count").alias("edits"),
+        F.max("edit_count").alias("peak_edits"),
+        F.min_by("window_start", F.struct(-F.col("edit_count"), "window_start")).alias("peak_at"),
+    )
+    return sizes.join(editors, episode).select(
+        *episode, "ended_at", "minutes", "edits", "editors", "peak_edits", "peak_at"
     )
 
 

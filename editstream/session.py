@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 from editstream.files import Location
 
+# Jobs that write apply these to whatever session they are given. They change no result.
+REQUIRED_SETTINGS = {
+    # The default, INT96, has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a small cached batch shrink to few partitions, and so to few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,8 +29,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same few hundred generated classes; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -55,22 +65,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Location(spark, path).make_temporary_folder().path
 
 
-def write_precise_timestamps(spark: SparkSession) -> None:
-    """Write Parquet timestamps with statistics; Spark's default, INT96, lets scans skip nothing."""
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+def apply_required_settings(spark: SparkSession) -> None:
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor.
 
     Unlike `DataFrame.checkpoint`, this also replaces Spark's size estimate by the true size.
     Estimates that are carried through a loop of joins grow until planning itself stalls.
+    `reader` is the session to read the table back with, if not that of `rows`.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
-    write_precise_timestamps(spark)
+    apply_required_settings(spark)
     rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (reader or spark).read.schema(rows.schema).parquet(folder)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
@@ -82,6 +93,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions read them."""
+    apply_required_settings(rows.sparkSession)
     rows.persist()
     try:
         yield rows

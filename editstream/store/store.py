@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from editstream.files import Location
-from editstream.operators.merges import with_keys_in, without_keys_in
-from editstream.session import cached, work_folder
+from editstream.functions.times import hour_of
+from editstream.operators.merges import upsert_add
+from editstream.session import work_folder
 from editstream.store.period import ALL_TIME, Period
 from editstream.store.spec import TableSpec
 from editstream.store.table import Table
@@ -130,37 +131,46 @@ class Load:
         return self.store.table(spec).read(period, up_to=self.version - 1)
 
     def stored_near(
-        self, spec: TableSpec, rows: DataFrame, margin: timedelta = timedelta(0)
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        time: str | None = None,
+        margin: timedelta = timedelta(0),
     ) -> DataFrame:
-        """The stored rows of just the days on which `rows` lie, give or take `margin`."""
+        """The stored rows of just the period in which `rows` lie, give or take `margin`.
+
+        `time` is the column of `rows` to go by, if it is not the one that dates the table.
+        """
         if spec.dated_by is None or not self.store.table(spec).dates():
             return self.stored(spec)
-        return self.stored(spec, Period.covering(rows, spec.dated_by, margin))
-
-    def matching(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """The stored rows that share their key with one of `rows`."""
-        return with_keys_in(self.stored_near(spec, rows), rows, spec.keys)
+        return self.stored(spec, Period.covering(rows, time or spec.dated_by, margin))
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add `rows` to a table without keys."""
         self.store.table(spec).write(rows, self.version)
 
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or overwrite `rows` by key, and delete the other keys of `removed`."""
-        # These rows come out of a shuffle, which leaves every task a few rows of every date.
-        self.store.table(spec).write(
-            rows, self.version, removed, lambda dated: dated.hint("rebalance", spec.date_column)
-        )
+        """Insert or overwrite `rows`, one per key, and delete the other keys of `removed`."""
+        self.store.table(spec).write(rows, self.version, removed)
 
-    def merge(
+    def add(
         self,
         spec: TableSpec,
         delta: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        counters: Sequence[str],
+        updates: Mapping[str, Column] | None = None,
     ) -> None:
-        """Upsert `combine(stored, delta)`, where `stored` are the rows with a key of `delta`."""
-        with cached(delta):
-            self.upsert(spec, combine(self.matching(spec, delta), delta))
+        """Insert the new keys of `delta` and add to the `counters` of those already stored."""
+        stored = self.stored_near(spec, delta)
+        self.upsert(spec, upsert_add(stored, delta, spec.keys, counters, updates))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        self.upsert(spec, rows, removed=without_keys_in(self.stored(spec), rows, spec.keys))
+        """Make `rows` the whole content of a keyed, dated table."""
+
+        def by_hour(rows: DataFrame) -> DataFrame:
+            # Otherwise every task would write a small file into every date of the history.
+            hourly = rows.withColumn("_hour", hour_of(spec.dated_by))
+            return hourly.hint("rebalance", "_hour").drop("_hour")
+
+        gone = self.stored(spec).join(rows, list(spec.keys), "left_anti")
+        self.store.table(spec).write(rows, self.version, gone, by_hour)

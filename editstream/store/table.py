@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from editstream.files import Location
 from editstream.functions.times import EPOCH, date_of
 from editstream.operators.merges import first_per_key
-from editstream.session import write_precise_timestamps
+from editstream.session import apply_required_settings
 from editstream.store.period import ALL_TIME, Period
 from editstream.store.spec import TableSpec
 
@@ -126,7 +126,7 @@ class Table:
         rows = rows.withColumns({spec.date_column: date, VERSION: F.lit(version)})
         if arrange is not None:
             rows = arrange(rows)
-        write_precise_timestamps(rows.sparkSession)
+        apply_required_settings(rows.sparkSession)
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(
             self.location.path, mode="overwrite", partitionBy=[spec.date_column, VERSION]
         )

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editstream.functions.times import MINUTE, cutoff, shifted, slot_number
 from editstream.operators.intervals import with_run_start
-from editstream.operators.merges import without_keys_in
 from editstream.operators.recency import instants
 from editstream.operators.spikes import ALERT_LIFE_MINUTES, MINUTE_MIN_EDITS, expired
 from editstream.session import cached, run_together
@@ -82,7 +81,7 @@ def _store_read(load: Load, batch: DataFrame, rule: RunRule) -> None:
             cached(_merged(fresh.unionByName(reopened), rule)) as runs,
         ):
             still_active = load.stored(RUN_ALERTS, Period.since(cutoff(clock_was, rule.life_minutes)))
-            untouched = without_keys_in(still_active, reopened, RUNS.keys)
+            untouched = still_active.join(reopened, list(RUNS.keys), "left_anti")
             alerts = _alerts(runs, rule, clock).unionByName(
                 expired(untouched, clock, rule.life_minutes, time="last_edit_at")
             )

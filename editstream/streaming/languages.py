@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from editstream.functions.aggregates import sums
 from editstream.functions.times import FIVE_MINUTES, slot_number, slot_time
-from editstream.operators.merges import upsert_add
 from editstream.operators.ranking import top_per_group
+from editstream.session import cached
 from editstream.store.spec import TableSpec
 from editstream.store.store import Load, Store
 from editstream.streaming.runner import TRIGGER, start_loads
@@ -23,6 +23,8 @@ LANGUAGE_WINDOWS = TableSpec(
     keys=("window_start", "language"),
 )
 
+_COUNTERS = ("edit_count", "bot_edits")
+
 
 def start_rolling_languages(
     edits: DataFrame,
@@ -36,7 +38,6 @@ def start_rolling_languages(
     The counts live in the store rather than in streaming state, so an edit may be as late as it
     likes. Edits are counted per step first; only those counts are copied to their windows.
     """
-    add = partial(upsert_add, keys=LANGUAGE_WINDOWS.keys, counters=["edit_count", "bot_edits"])
 
     def write(load: Load, batch: DataFrame) -> None:
         starts = F.sequence(F.col("step") - (steps_per_window - 1), F.col("step"))
@@ -44,9 +45,11 @@ def start_rolling_languages(
             batch.groupBy(slot_number("event_time", step).alias("step"), "language")
             .agg(F.count("*").alias("edit_count"), F.count_if("is_bot").alias("bot_edits"))
             .withColumn("start", F.explode(starts))
-            .withColumn("window_start", slot_time(F.col("start"), step))
+            .groupBy(slot_time(F.col("start"), step).alias("window_start"), "language")
+            .agg(*sums(*_COUNTERS))
         )
-        load.merge(LANGUAGE_WINDOWS, delta, add)
+        with cached(delta):
+            load.add(LANGUAGE_WINDOWS, delta, _COUNTERS)
 
     needed = edits.select("event_time", "language", "is_bot")
     return start_loads(needed, store.create(LANGUAGE_WINDOWS), "languages", write, trigger)
@@ -55,4 +58,4 @@ def start_rolling_languages(
 def leading_languages(windows: DataFrame, limit: int = 15) -> DataFrame:
     """The busiest languages of each stored window."""
     ranked = top_per_group(windows, ["window_start"], limit, F.desc("edit_count"), "language")
-    return ranked.select("window_start", "place", "language", "edit_count", "bot_edits")
+    return ranked.select("window_start", "place", "language", *_COUNTERS)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editstream.functions.aggregates import COUNTERS
+from editstream.functions.fields import or_zero
 from editstream.functions.times import MINUTE, minute_of
-from editstream.operators.merges import upsert_add
 from editstream.operators.rollups import minute_stats
 from editstream.store.schemas import EDITS, LIVE_MINUTE_STATS, MINUTE_STATS
 from editstream.store.store import Load, Store
@@ -22,25 +22,25 @@ def merge_minute_stats(load: Load, edits: DataFrame, arrival: Column) -> None:
     are taken off again, which probes two stored columns and never regroups the stored edits.
     """
     presence = (minute_of("event_time").alias("window_start"), "user_name")
-    counted_twice = (
+    returning = (
         load.stored_near(EDITS, edits, margin=MINUTE)
         .select(*presence)
         .join(edits.select(*presence), ["window_start", "user_name"], "left_semi")
         .groupBy("window_start")
-        .agg((-F.count_distinct("user_name")).alias("unique_editors"))
+        .agg(F.count_distinct("user_name").alias("returning"))
     )
-    first_edit = [
-        F.min_by("top_language", "first_arrival").alias("top_language"),
-        F.min("first_arrival").alias("first_arrival"),
-    ]
-
-    def add(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        # A minute that a batch job rebuilt has no position; the empty one sorts before all others.
-        stored = stored.withColumn("first_arrival", F.coalesce("first_arrival", F.array()))
-        delta = delta.unionByName(counted_twice, allowMissingColumns=True)
-        return upsert_add(stored, delta, ["window_start"], [*COUNTERS, "unique_editors"], first_edit)
-
-    load.merge(LIVE_MINUTE_STATS, minute_stats(edits, arrival=arrival), add)
+    delta = (
+        minute_stats(edits, arrival=arrival)
+        .join(returning, "window_start", "left")
+        .withColumn("unique_editors", F.col("unique_editors") - or_zero("returning"))
+    )
+    # A minute that a batch job rebuilt has no position, and keeps its language.
+    comes_first = F.col("stored").isNull() | (F.col("first_arrival") < F.col("stored.first_arrival"))
+    first_edit = {
+        name: F.when(comes_first, F.col(name)).otherwise(F.col(f"stored.{name}"))
+        for name in ("top_language", "first_arrival")
+    }
+    load.add(LIVE_MINUTE_STATS, delta, [*COUNTERS, "unique_editors"], first_edit)
 
 
 def stream_minute_stats(

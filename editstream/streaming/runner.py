@@ -15,9 +15,6 @@ from editstream.store.store import Load, Store
 TRIGGER = "10 seconds"
 AVAILABLE_NOW = "available-now"
 
-# Lets a small cached batch shrink to few partitions, and so to few files.
-_SHRINK_CACHED_BATCHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-
 
 def start(writer: DataStreamWriter, checkpoint_path: str, trigger: str) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
@@ -41,7 +38,6 @@ def start_loads(
 
     def apply(batch: DataFrame, number: int) -> None:
         nonlocal compacted_on
-        batch.sparkSession.conf.set(_SHRINK_CACHED_BATCHES, True)
         name, previous = f"{job}-{number}", f"{job}-{number - 1}"
         if not store.apply(name, lambda load: write(load, batch), follows=previous):
             # The tables have this batch already, but stateful operators must still see its rows.

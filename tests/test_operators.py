@@ -19,22 +19,25 @@ from tests.support import assert_same_rows, at, by_sql, dicts, edit, edits_frame
 
 
 def test_conflict_rules(spark):
-    target = spark.sql("VALUES ('a', 1, 9), ('b', 2, 9), (NULL, 3, 9) AS t(key, count, seen)")
-    delta = spark.sql(
-        "VALUES ('a', 10, 1), (NULL, 30, 1), ('c', 40, 1), ('c', 50, 2) AS t(key, count, seen)"
-    )
+    target = spark.sql("VALUES ('a', 1, 9), ('b', 2, 9) AS t(key, count, seen)")
+    delta = spark.sql("VALUES ('a', 10, 1), ('', 40, 1), ('', 50, 2) AS t(key, count, seen)")
 
     def counts(rows):
         return dict(values(rows, "key", "count"))
 
-    added = merges.upsert_add(target, delta, ["key"], ["count"])
-    assert counts(added) == {"a": 11, "b": 2, None: 33, "c": 90}
-    for rule, expected in [
-        (merges.upsert_replace, {"a": 10, "b": 2, None: 30, "c": 50}),
-        (merges.insert_ignore, {"a": 1, "b": 2, None: 3, "c": 40}),
-    ]:
-        once = rule(target, delta, ["key"], ["seen"])
-        assert counts(once) == counts(rule(once, delta, ["key"], ["seen"])) == expected
+    added = merges.upsert_add(target, delta.where("seen = 1"), ["key"], ["count"])
+    assert counts(added) == {"a": 11, "": 40}
+    assert counts(merges.insert_ignore(target, delta, ["key"], ["seen"])) == {"": 40}
+    once = merges.upsert_replace(target, delta, ["key"], ["seen"])
+    twice = merges.upsert_replace(once, delta, ["key"], ["seen"])
+    assert counts(once) == counts(twice) == {"a": 10, "b": 2, "": 50}
+    assert merges.insert_ignore(once, delta, ["key"], ["seen"]).isEmpty()
+
+
+def test_a_null_key_can_have_been_seen(spark):
+    rows = spark.sql("VALUES ('a'), (''), (NULL) AS t(key)")
+    seen = spark.sql("VALUES ('a'), ('z'), (NULL) AS t(key)")
+    assert values(merges.unseen(rows, seen, ["key"]), "key") == [("",)]
 
 
 def test_minute_stats(spark):
