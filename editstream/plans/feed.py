@@ -9,7 +9,7 @@ from editstream.plans.shared_sql import FRAME_OUTCOMES, PUBLISHED, data_lines, i
 from editstream.reports import ingest
 from editstream.session import work_folder
 from editstream.sources import feed
-from editstream.sources.datasets import read_dataset, stream_dataset
+from editstream.sources.datasets import read_dataset, read_for_parsing, stream_dataset
 from editstream.sources.topic import FolderTopic, records_of
 from editstream.store.store import Store
 from editstream.streaming.producer import start_producer
@@ -33,7 +33,7 @@ FROM (SELECT {data_lines("event")} AS lines FROM captured) WHERE payload <> ''
 
 def feed_frame_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each hour's frames: published, filtered out or malformed."""
-    return ingest.feed_frame_outcomes(read_dataset(spark, data_dir, "feed_frames"))
+    return ingest.feed_frame_outcomes(read_for_parsing(spark, data_dir, "feed_frames"))
 
 
 FEED_FRAME_OUTCOMES_SQL = f"""
@@ -46,7 +46,7 @@ FROM frame_outcomes GROUP BY ALL
 
 def normalize_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edit record of every publishable frame with its frame id, for tracing a message back."""
-    return feed.normalize_changes(read_dataset(spark, data_dir, "feed_frames"))
+    return feed.normalize_changes(read_for_parsing(spark, data_dir, "feed_frames"))
 
 
 NORMALIZE_CHANGES_SQL = f"WITH {PUBLISHED} SELECT * FROM published"

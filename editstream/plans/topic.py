@@ -10,7 +10,7 @@ from editstream.plans.shared_sql import ACCEPTED, FIVE_MINUTE_START
 from editstream.reports import ingest
 from editstream.session import work_folder
 from editstream.sources import topic
-from editstream.sources.datasets import read_dataset, read_edits, stream_dataset
+from editstream.sources.datasets import read_dataset, read_edits, read_for_parsing, stream_dataset
 from editstream.store.schemas import (
     ARTICLE,
     ARTICLE_COUNTS,
@@ -118,7 +118,7 @@ FROM stats FULL JOIN articles USING (minute_start) FULL JOIN spikes USING (minut
 
 def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that the edit table cannot take, and list them with their reason."""
-    decoded = topic.decode_messages(read_dataset(spark, data_dir, "topic_messages"))
+    decoded = topic.decode_messages(read_for_parsing(spark, data_dir, "topic_messages"))
     store = Store.temporary(spark, QUARANTINE)
     store.run("quarantine", lambda load: load.append(QUARANTINE, topic.rejected_messages(decoded)))
     return store.read(QUARANTINE).withColumn("value_bytes", F.length("value")).drop("value")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from editstream.files import Location
 from editstream.sources.feed import FRAME_SCHEMA
 from editstream.sources.folders import comfortable_read_bytes, stream_folder
 from editstream.sources.polls import PAGE_SCHEMA
@@ -19,11 +20,27 @@ SCHEMAS = {
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING",
 }
 
+# Compressed bytes that are worth a parsing task, and the least that Spark makes a split of.
+_PARSE_TASK_BYTES = 400 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _spread(read_dataset(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out raw input that is too small on disk to be split, yet unpacks to much JSON."""
+    spark = rows.sparkSession
+    size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _PARSE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
+
+
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edit history of a data folder or, if `data_dir` is a store, that store's edit table."""
     store = Store(spark, data_dir)
@@ -39,4 +56,5 @@ def stream_dataset(
     `in_order` puts all waiting files into one read, within which the job orders the rows itself.
     """
     max_bytes = None if in_order else comfortable_read_bytes(spark)
-    return stream_folder(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], max_bytes)
+    path = f"{data_dir}/{name}.parquet"
+    return _spread(stream_folder(spark, path, SCHEMAS[name], max_bytes), path)
