@@ -18,13 +18,13 @@ from editstream.functions.times import iso_time
 from editstream.jobs import rebuild, upkeep
 from editstream.operators.spikes import ALERT_LIFE_MINUTES, BATCH_MIN_EDITS, MINUTE_MIN_EDITS
 from editstream.reports import dashboard
+from editstream.schema.tables import EDITS
 from editstream.session import build_session
 from editstream.sources import feed, polls
 from editstream.sources.database import Database
 from editstream.sources.folders import comfortable_read_bytes, stream_folder
 from editstream.sources.topic import edits_to_messages, topic_at
 from editstream.store.compaction import compact
-from editstream.store.schemas import EDITS
 from editstream.store.snapshot import Snapshot
 from editstream.store.store import Store
 from editstream.streaming.poll_ingest import start_poll_ingest

@@ -39,8 +39,9 @@ def is_new_page(change_type: Column) -> Column:
 
 
 def has_bot_flag(flags: Column | str) -> Column:
-    """Whether a polled change's flags, as text or as the text of a JSON list, mention a bot."""
-    return or_empty(flags).contains("bot")
+    """Whether a polled change's flags, as text or as the text of a JSON list, contain "bot"."""
+    flags = or_empty(flags)
+    return flags.contains(F.when(flags.startswith("["), '"bot"').otherwise("bot"))
 
 
 def editor_of(user_name: Column | str = "user_name") -> Column:

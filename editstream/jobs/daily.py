@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editstream.functions.aggregates import COUNTERS, edit_counters, net_bytes
-from editstream.functions.fields import or_zero
 from editstream.functions.times import DAY, MINUTE, date_of, minute_of
 from editstream.operators.merges import insert_ignore, upsert_add
 from editstream.operators.rollups import article_counts
 from editstream.operators.spikes import MINUTE_MIN_EDITS, flag_spikes, running_article_count
-from editstream.store.schemas import ARTICLE, EDITS
-from editstream.store.spec import TableSpec
+from editstream.schema.spec import TableSpec
+from editstream.schema.tables import ARTICLE, EDITS
 from editstream.store.store import Load, Store
 
 MINUTE_COUNTERS = TableSpec(

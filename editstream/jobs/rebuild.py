@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from editstream.functions.fields import or_zero
 from editstream.operators.rollups import batch_article_counts, minute_stats
 from editstream.operators.spikes import BATCH_MIN_EDITS, spike_alerts
+from editstream.schema.tables import ARTICLE_COUNTS, DASHBOARD_TABLES, EDITS, MINUTE_STATS, SPIKES
 from editstream.session import cached, run_together
-from editstream.store.schemas import ARTICLE_COUNTS, DASHBOARD_TABLES, EDITS, MINUTE_STATS, SPIKES
 from editstream.store.snapshot import Snapshot
 from editstream.store.store import Load, Store
 
@@ -46,15 +46,17 @@ def rebuild_store(store: Store, history: DataFrame) -> bool:
 def rebuild_minute_stats(store: Store, edits: DataFrame) -> None:
     """Replace the minute table by one computed from `edits`."""
     stats = minute_stats(edits)
-    store.create(MINUTE_STATS).run("rebuild-minutes", lambda load: load.replace(MINUTE_STATS, stats))
+    store.create(MINUTE_STATS)
+    store.run("rebuild-minutes", lambda load: load.replace(MINUTE_STATS, stats))
 
 
-def rebuild_article_counts(store: Store, edits: DataFrame, min_edits: int = BATCH_MIN_EDITS) -> None:
+def rebuild_article_counts(
+    store: Store, edits: DataFrame, min_edits: int = BATCH_MIN_EDITS
+) -> None:
     """Replace the article table by one computed from `edits`, flagging from `min_edits` on."""
     counts = batch_article_counts(edits, min_edits)
-    store.create(ARTICLE_COUNTS).run(
-        "rebuild-articles", lambda load: load.replace(ARTICLE_COUNTS, counts)
-    )
+    store.create(ARTICLE_COUNTS)
+    store.run("rebuild-articles", lambda load: load.replace(ARTICLE_COUNTS, counts))
 
 
 def table_sizes(tables: Snapshot) -> DataFrame:

@@ -20,10 +20,10 @@ from editstream.functions.times import (
 )
 from editstream.operators.rollups import minute_stats
 from editstream.operators.spikes import ALERT_LIFE_MINUTES, expired
+from editstream.schema.tables import ARTICLE, EDIT_FIELDS, EDITS, MINUTE_STATS, POLL_EDITS, SPIKES
 from editstream.session import cached
 from editstream.sources import polls
 from editstream.store.period import Period
-from editstream.store.schemas import ARTICLE, EDIT_FIELDS, EDITS, MINUTE_STATS, POLL_EDITS, SPIKES
 from editstream.store.store import Load, Store
 
 DISTINCT_EDITS = replace(EDITS, name="distinct_edits").with_columns(
@@ -48,7 +48,7 @@ def repair_minutes(store: Store, edits: DataFrame, late: DataFrame) -> DataFrame
     recounted = minute_stats(edits.select("*", minute).join(touched, "window_start", "left_semi"))
     store.run("repair-minutes", lambda load: load.upsert(MINUTE_STATS, recounted))
     figures = ("window_start", "total_edits", "unique_editors")
-    after = store.table(MINUTE_STATS).read_version(store.version()).select(*figures)
+    after = store.last_changes(MINUTE_STATS).select(*figures)
     return after.join(
         before.select(*figures).toDF("window_start", "edits", "editors"), "window_start", "left"
     ).select(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from editstream.functions.fields import edit_size, editor_of, or_empty, or_zero
 from editstream.functions.times import date_of, hour_of
 from editstream.models.training import fit_probability, last_day_start
+from editstream.schema.tables import ARTICLE
 from editstream.session import materialize
-from editstream.store.schemas import ARTICLE
 
 
 def _traits() -> dict[str, Column]:

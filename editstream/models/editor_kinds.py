@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from editstream.functions.fields import editor_of
 from editstream.models.training import as_vector
+from editstream.schema.tables import ARTICLE
 from editstream.session import materialize
-from editstream.store.schemas import ARTICLE
 
 FEATURES = ("log_edits", "spread", "bot_share", "new_share", "removal_share")
 

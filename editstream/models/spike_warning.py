@@ -18,8 +18,8 @@ from editstream.functions.times import (
 )
 from editstream.models.training import fit_probability, last_day_start
 from editstream.operators.spikes import MINUTE_MIN_EDITS
+from editstream.schema.tables import ARTICLE
 from editstream.session import materialize
-from editstream.store.schemas import ARTICLE
 
 WARNING_MINUTES = 5
 LOOKBACK_MINUTES = (1, 5, 60, 1440)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from editstream.functions.fields import edit_size, or_zero
 from editstream.functions.times import FIVE_MINUTES, slot_start
 from editstream.models.training import last_day_start
+from editstream.schema.tables import ARTICLE
 from editstream.session import broadcast_if_small, materialize
-from editstream.store.schemas import ARTICLE
 
 # A wiki's model starts from this many cases' worth of the mix of all wikis.
 PRIOR_CASES = 200
@@ -35,7 +35,8 @@ def _wiki_models(cases: DataFrame, is_earlier: Column) -> DataFrame:
     """Each wiki's means `m<i>` and covariances `c<i><j>`, drawn towards those of all wikis."""
     x = list(_measures().values())
     terms = {f"m{i}": x[i] for i in range(3)} | {f"c{i}{j}": x[i] * x[j] for i, j in _PAIRS}
-    overall = cases.where(is_earlier).agg(*(or_zero(F.avg(term)) for term in terms.values())).first()
+    means = (or_zero(F.avg(term)) for term in terms.values())
+    overall = cases.where(is_earlier).agg(*means).first()
     weight = F.count_if(is_earlier) + PRIOR_CASES
     moments = cases.groupBy("wiki").agg(
         *(

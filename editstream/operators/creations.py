@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from editstream.functions.fields import editor_of
 from editstream.functions.times import shifted, slot_number, slots_between
-from editstream.store.schemas import ARTICLE
+from editstream.schema.tables import ARTICLE
 
 
 def creations_of(edits: DataFrame) -> DataFrame:

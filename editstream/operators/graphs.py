@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    lower, higher = F.least("source", "target"), F.greatest("source", "target")
+    ends = lower.alias("source"), higher.alias("target")
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
 
 

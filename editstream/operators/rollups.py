@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from editstream.functions.aggregates import edit_counters
 from editstream.functions.times import MINUTE, slot_number, slot_start
 from editstream.operators.spikes import BATCH_MIN_EDITS, MINUTE_MIN_EDITS, flag_spikes
-from editstream.store.schemas import ARTICLE
+from editstream.schema.tables import ARTICLE
 
 
 def minute_stats(

@@ -7,7 +7,7 @@ those before it comes from a summary of one row per piece.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -78,11 +78,20 @@ class Sequences:
 
     def with_running_total(self, name: str, value: Column | str) -> Sequences:
         """Add the sum of `value` over the rows up to this one and those tied with it."""
-        rows = self.pieces.withColumn(name, F.sum(value).over(self._within_piece()))
+        return self._accumulated(name, value, F.sum, F.col(name) + or_zero("_carry"))
+
+    def with_running_maximum(self, name: str, value: Column | str) -> Sequences:
+        """Add the highest `value` among the rows up to this one and those tied with it."""
+        return self._accumulated(name, value, F.max, F.greatest(name, "_carry"))
+
+    def _accumulated(
+        self, name: str, value: Column | str, aggregate: Callable[..., Column], with_carry: Column
+    ) -> Sequences:
+        rows = self.pieces.withColumn(name, aggregate(value).over(self._within_piece()))
         if self._is_cut():
             earlier = self._over_pieces().rowsBetween(Window.unboundedPreceding, -1)
-            rows = self._with_carry(rows, F.sum(value), F.sum("_summary").over(earlier))
-            rows = rows.withColumn(name, F.col(name) + or_zero("_carry")).drop("_carry")
+            rows = self._with_carry(rows, aggregate(value), aggregate("_summary").over(earlier))
+            rows = rows.withColumn(name, with_carry).drop("_carry")
         return replace(self, pieces=rows)
 
     def _is_cut(self) -> bool:

@@ -11,7 +11,7 @@ from editstream.functions.fields import or_zero
 from editstream.functions.times import cutoff, minute_of
 from editstream.operators.ranking import top_per_group
 from editstream.operators.sequences import Sequences
-from editstream.store.schemas import ARTICLE
+from editstream.schema.tables import ARTICLE
 
 # An article spikes with more than ten edits in a batch, or with five or more in a minute.
 BATCH_MIN_EDITS = 11

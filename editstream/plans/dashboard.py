@@ -192,7 +192,7 @@ LEFT JOIN own_alerts USING (hour_start)
 
 
 def store_sql_report(spark: SparkSession, data_dir: str, wiki: str = "enwiki") -> DataFrame:
-    """One wiki's hourly activity against the whole feed, as parameterised SQL on the four tables."""
+    """One wiki's hourly activity against the whole feed, by parameterised SQL on the tables."""
     return Snapshot.of_history(read_edits(spark, data_dir)).sql(WIKI_AGAINST_FEED, {"wiki": wiki})
 
 

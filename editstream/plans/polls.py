@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from editstream.jobs import upkeep
 from editstream.plans.shared_sql import POLLED_EDITS, SIGHTINGS, iso_instant
 from editstream.reports import ingest
+from editstream.schema.tables import ARTICLE, ARTICLE_COUNTS, MINUTE_STATS, POLL_EDITS, SPIKES
 from editstream.session import work_folder
 from editstream.sources import polls
 from editstream.sources.datasets import read_dataset, read_edits, stream_dataset
-from editstream.store.schemas import ARTICLE, ARTICLE_COUNTS, MINUTE_STATS, POLL_EDITS, SPIKES
 from editstream.store.store import Store
 from editstream.streaming import changes, drill
 from editstream.streaming.poll_ingest import start_poll_ingest

@@ -31,7 +31,7 @@ def minutes_back(minutes: int) -> str:
 
 def iso_instant(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS TIMESTAMPTZ) END"
+    return f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS TIMESTAMPTZ), NULL)"
 
 
 def json_int(document: str, path: str) -> str:

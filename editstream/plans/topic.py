@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editstream.functions.times import shifted
+from editstream.operators.recency import latest
+from editstream.plans.dashboard import DASHBOARD_SNAPSHOT_SQL
 from editstream.plans.shared_sql import ACCEPTED, FIVE_MINUTE_START
-from editstream.reports import ingest
-from editstream.session import work_folder
-from editstream.sources import topic
-from editstream.sources.datasets import read_dataset, read_edits, read_for_parsing, stream_dataset
-from editstream.store.schemas import (
+from editstream.reports import dashboard, ingest
+from editstream.schema.tables import (
     ARTICLE,
     ARTICLE_COUNTS,
     EDIT_FIELDS,
@@ -20,6 +19,9 @@ from editstream.store.schemas import (
     SPIKES,
     TOPIC_EDITS,
 )
+from editstream.session import work_folder
+from editstream.sources import topic
+from editstream.sources.datasets import read_dataset, read_edits, read_for_parsing, stream_dataset
 from editstream.store.snapshot import Snapshot
 from editstream.store.store import Store
 from editstream.streaming import alerts, drill, languages, minutes, responses
@@ -90,6 +92,22 @@ FROM ({TOPIC_INGEST_ARTICLE_COUNTS_SQL}) WHERE is_spike
 """
 
 
+def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main streaming job and answer all six dashboard panels from its stored tables."""
+    store = _ingested(spark, data_dir)
+    return dashboard.read(store, "dashboard", as_of=latest(store.read(TOPIC_EDITS)))
+
+
+TOPIC_TO_DASHBOARD_SQL = f"""
+WITH {ACCEPTED}, edits AS MATERIALIZED (
+    SELECT *, topic_offset * 4096 + topic_partition AS edit_id, epoch_us(batch_start) AS batch_id,
+           batch_start + INTERVAL 10 SECOND AS ingested_at
+    FROM accepted
+)
+{DASHBOARD_SNAPSHOT_SQL}
+"""
+
+
 def topic_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the main streaming job between its writes, restart it, and reconcile its tables."""
     store = Store.temporary(spark)
@@ -164,6 +182,42 @@ def stream_stats_with_late_limit(
     return store.read(MINUTE_STATS).drop("top_language")
 
 
+def late_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many edits each of a range of lateness limits could cost the bounded minute table."""
+    messages = read_for_parsing(spark, data_dir, "topic_messages")
+    return ingest.late_limit_sweep(topic.decode_edits(messages))
+
+
+LATE_LIMIT_SWEEP_SQL = f"""
+WITH {ACCEPTED}, lagging AS (
+    SELECT event_time, max(event_time) OVER (ORDER BY appended_at) AS newest,
+           unnest([1, 2, 5, 10, 30, 60, 360, 1440]) AS limit_minutes
+    FROM accepted
+), judged AS (SELECT *, event_time < newest - to_minutes(limit_minutes) AS at_risk FROM lagging)
+SELECT limit_minutes, count(*) AS edits, count(*) FILTER (at_risk) AS edits_at_risk,
+       count(DISTINCT date_trunc('minute', event_time)) FILTER (at_risk) AS minutes_at_risk
+FROM judged GROUP BY limit_minutes
+"""
+
+
+def stream_arrival_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute stats by the broker's clock, where a watermark bounds memory and drops nothing."""
+    store = Store.temporary(spark)
+    edits = topic.decode_edits(stream_dataset(spark, data_dir, "topic_messages", in_order=True))
+    job = minutes.start_minute_stats(edits, store, time="appended_at", trigger=AVAILABLE_NOW)
+    job.awaitTermination()
+    return store.read(MINUTE_STATS).drop("top_language")
+
+
+STREAM_ARRIVAL_STATS_SQL = f"""
+WITH {ACCEPTED}
+SELECT date_trunc('minute', appended_at) AS window_start, count(*) AS total_edits,
+       count(*) FILTER (is_bot) AS bot_edits, count(*) FILTER (NOT is_bot) AS human_edits,
+       count(*) FILTER (is_new_page) AS new_pages, count(DISTINCT user_name) AS unique_editors
+FROM accepted GROUP BY 1
+"""
+
+
 def stream_rolling_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest languages of every half hour, advancing by five minutes, kept from the topic."""
     store = Store.temporary(spark)

@@ -143,7 +143,8 @@ def adaptive_wiki_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 ADAPTIVE_WIKI_BASELINE_SQL = f"""
 WITH RECURSIVE counts AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY wiki ORDER BY window_start) AS number
-    FROM (SELECT wiki, {FIVE_MINUTE_START} AS window_start, count(*) AS size FROM edits GROUP BY ALL)
+    FROM (SELECT wiki, {FIVE_MINUTE_START} AS window_start, count(*) AS size
+          FROM edits GROUP BY ALL)
 ), rated AS (
     SELECT *, size::DOUBLE AS baseline FROM counts WHERE number = 1
     UNION ALL

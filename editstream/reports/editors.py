@@ -16,7 +16,7 @@ from editstream.operators.intervals import with_run_start
 from editstream.operators.merges import first_per_key
 from editstream.operators.ranking import top_per_group
 from editstream.operators.sequences import Sequences
-from editstream.store.schemas import ARTICLE
+from editstream.schema.tables import ARTICLE
 
 HALF_HOUR = timedelta(minutes=30)
 EDIT_ORDER = ("event_time", "edit_id")
@@ -48,7 +48,8 @@ def editor_sessions(edits: DataFrame, gap: timedelta = HALF_HOUR) -> DataFrame:
     No such pause fits inside a slot of that length, so sessions are found among an editor's slots
     and a tireless bot's edits are never sorted in one place.
     """
-    slotted = edits.where(editor_of().isNotNull()).withColumn("slot", slot_number("event_time", gap))
+    named = edits.where(editor_of().isNotNull())
+    slotted = named.withColumn("slot", slot_number("event_time", gap))
     slots = slotted.groupBy("user_name", "slot").agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last")
     )
@@ -77,13 +78,14 @@ def editor_sessions(edits: DataFrame, gap: timedelta = HALF_HOUR) -> DataFrame:
 def new_page_followup(edits: DataFrame, within: timedelta = HOUR) -> DataFrame:
     """Every new page with the attention it got soon after its first creation."""
     creations = creations_of(first_per_key(edits.where("is_new_page"), ARTICLE, EDIT_ORDER))
+    other_editor = F.when(by_another_editor(), F.col("user_name"))
     attention = (
         edits_after_creation(creations, edits, within)
         .groupBy(*ARTICLE)
         .agg(
             F.count("*").alias("followups"),
             F.sum("delta_bytes").alias("followup_bytes"),
-            F.count_distinct(F.when(by_another_editor(), F.col("user_name"))).alias("other_editors"),
+            F.count_distinct(other_editor).alias("other_editors"),
             F.min(F.when(by_another_editor(), F.col("event_time"))).alias("first_response_at"),
         )
     )
@@ -151,5 +153,8 @@ def attention_moves(edits: DataFrame, within: timedelta = HALF_HOUR) -> DataFram
 def article_attention_rank(edits: DataFrame, within: timedelta = HALF_HOUR) -> DataFrame:
     """Rank articles by where people's attention flows, which bots cannot inflate."""
     return page_rank(attention_moves(edits, within)).select(
-        "node.*", F.col("weight_in").alias("moves_in"), F.col("weight_out").alias("moves_out"), "score"
+        "node.*",
+        F.col("weight_in").alias("moves_in"),
+        F.col("weight_out").alias("moves_out"),
+        "score",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -18,11 +19,13 @@ from editstream.functions.times import (
     hour_of,
     micros,
     micros_between,
+    minute_of,
     slot_number,
     slots_between,
 )
 from editstream.operators.quantiles import exact_percentiles
 from editstream.operators.sequences import Sequences
+from editstream.session import materialize
 from editstream.sources import polls
 from editstream.sources.feed import classify_frames
 
@@ -80,7 +83,33 @@ def ingest_lateness(edits: DataFrame) -> DataFrame:
         F.max(delay).alias("max_us"),
     )
     percentiles = exact_percentiles(delays, group, "delay", {"p50_us": 50, "p99_us": 99})
-    return counts.join(percentiles, group).select(*counts.columns[:-1], "p50_us", "p99_us", "max_us")
+    return counts.join(percentiles, group).select(
+        *counts.drop("max_us").columns, "p50_us", "p99_us", "max_us"
+    )
+
+
+def late_limit_sweep(
+    edits: DataFrame, limits: Sequence[int] = (1, 2, 5, 10, 30, 60, 360, 1440)
+) -> DataFrame:
+    """For each lateness limit in minutes, the topic's edits and minutes that it puts at risk.
+
+    An edit is at risk if one that was appended no later is more than the limit ahead of it, since a
+    watermark may then have passed it.
+    """
+    arrivals = materialize(edits.groupBy("appended_at", "event_time").count())
+    in_order = Sequences.cut_by(arrivals, [], ["appended_at"], slot_number("appended_at", MINUTE))
+    limit = F.col("limit_minutes").cast("bigint") * micros(MINUTE)
+    at_risk = micros_between("event_time", "newest") > limit
+    return (
+        in_order.with_running_maximum("newest", "event_time")
+        .rows.withColumn("limit_minutes", F.explode(F.lit(list(limits))))
+        .groupBy("limit_minutes")
+        .agg(
+            F.sum("count").alias("edits"),
+            F.sum(F.when(at_risk, F.col("count")).otherwise(0)).alias("edits_at_risk"),
+            F.count_distinct(F.when(at_risk, minute_of("event_time"))).alias("minutes_at_risk"),
+        )
+    )
 
 
 def ingest_silences(edits: DataFrame, longer_than: timedelta = MINUTE) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from editstream.functions.fields import editor_of
 from editstream.functions.times import DAY, MINUTE, hour_of, slot_number, slot_start, slot_time
+from editstream.schema.spec import TableSpec
 from editstream.session import materialize
-from editstream.store.spec import TableSpec
 from editstream.store.store import Load
 
 # HyperLogLog sizes as powers of two. They give standard errors of 0.8% and 0.4%.
@@ -52,7 +52,8 @@ def add_editor_sketches(load: Load, edits: DataFrame) -> None:
 def unique_editors(sketches: DataFrame) -> DataFrame:
     """Hourly, daily and all-time distinct editors per wiki, from the hourly sketches alone."""
     day = slot_start("hour_start", DAY)
-    periods = F.create_map(F.lit("hour"), "hour_start", F.lit("day"), day, F.lit("all"), F.lit(None))
+    starts = F.array("hour_start", day, F.lit(None))
+    periods = F.map_from_arrays(F.lit(["hour", "day", "all"]), starts)
     return (
         sketches.select("*", F.explode(periods).alias("period", "start"))
         .groupBy("wiki", "period", "start")
@@ -105,7 +106,7 @@ def approx_heavy_articles(edits: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def approx_edit_size_quantiles(edits: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Percentiles of the size change by language and bot flag, to a rank error of 1 / `accuracy`."""
+    """Percentiles of the size change by language and bot flag; ranks err by 1 / `accuracy`."""
     percentiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
     estimates = F.percentile_approx("delta_bytes", list(percentiles.values()), accuracy)
     return (

@@ -25,8 +25,8 @@ from editstream.operators.intervals import with_run_start
 from editstream.operators.rollups import article_counts, spike_minutes
 from editstream.operators.sequences import Sequences
 from editstream.operators.spikes import BATCH_MIN_EDITS, MINUTE_MIN_EDITS
+from editstream.schema.tables import ARTICLE
 from editstream.session import materialize
-from editstream.store.schemas import ARTICLE
 
 _BATCH_GROUP = ["batch_id", *ARTICLE]
 _ARTICLE_MINUTE = ["window_start", *ARTICLE]
@@ -65,7 +65,8 @@ def sliding_bursts(
     bursts = (
         instants.withColumn("minute", reached)
         .withColumn("size", F.sum("count").over(so_far) - or_zero(F.sum("count").over(before_span)))
-        .where((F.col("size") >= min_edits) & (F.col("minute") == slot_number("event_time", MINUTE)))
+        .where(F.col("minute") == slot_number("event_time", MINUTE))
+        .where(F.col("size") >= min_edits)
         .groupBy(*_BATCH_GROUP, "minute")
         .agg(F.min("event_time").alias("first_at"), F.max("size").alias("peak_edits"))
     )

@@ -26,7 +26,7 @@ from editstream.functions.times import (
 )
 from editstream.operators.ranking import top_per_group
 from editstream.operators.spikes import BATCH_MIN_EDITS, flag_spikes
-from editstream.store.schemas import ARTICLE
+from editstream.schema.tables import ARTICLE
 
 
 def dominant_language_per_minute(edits: DataFrame) -> DataFrame:
@@ -68,12 +68,13 @@ def rolling_edit_velocity(edits: DataFrame, minutes: int = 30) -> DataFrame:
         *edit_counters()
     )
     last_minute = edits.agg(slot_number(F.max("event_time"), MINUTE)).scalar()
+    own_edits = F.when(F.col("age") == 0, F.col("total_edits")).otherwise(0)
     total, bots = f"total_{minutes}", f"bot_{minutes}"
     return (
         per_minute.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
         .groupBy((F.col("minute") + F.col("age")).alias("span"))
         .agg(
-            F.sum(F.when(F.col("age") == 0, F.col("total_edits")).otherwise(0)).alias("minute_edits"),
+            F.sum(own_edits).alias("minute_edits"),
             F.sum("total_edits").alias(total),
             F.sum("bot_edits").alias(bots),
             F.sum("human_edits").alias(f"human_{minutes}"),

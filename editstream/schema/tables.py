@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from editstream.store.spec import TableSpec
+from editstream.schema.spec import TableSpec
 
 # One title can occur on many wikis, so it takes both to name an article.
 ARTICLE = ("title", "wiki")
@@ -84,7 +84,9 @@ SPIKES = TableSpec(
 
 DASHBOARD_TABLES = (EDITS, MINUTE_STATS, ARTICLE_COUNTS, SPIKES)
 
-TOPIC_EDITS = EDITS.with_columns("topic_partition BIGINT, topic_offset BIGINT, batch_start TIMESTAMP")
+TOPIC_EDITS = EDITS.with_columns(
+    "topic_partition BIGINT, topic_offset BIGINT, batch_start TIMESTAMP"
+)
 POLL_EDITS = EDITS.with_columns("poll_id BIGINT, list_position INT")
 
 # A live minute remembers where its first edit arrived, since that edit names its language.

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from editstream.files import Location
+from editstream.schema.tables import EDITS
 from editstream.sources.feed import FRAME_SCHEMA
 from editstream.sources.folders import comfortable_read_bytes, stream_folder
 from editstream.sources.polls import PAGE_SCHEMA
 from editstream.sources.topic import MESSAGE_SCHEMA
-from editstream.store.schemas import EDITS
 from editstream.store.store import Store
 
 SCHEMAS = {

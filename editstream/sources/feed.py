@@ -146,10 +146,9 @@ def _or_if_missing(name: str, default: object) -> Column:
 
 
 def _epoch_time() -> Column:
-    """The `timestamp` as an instant, if it was sent as epoch seconds."""
+    """The `timestamp` as an instant, if it is a number of epoch seconds, quoted or not."""
     seconds = F.col("change.timestamp").try_cast("bigint")
-    usable = _sent_as(F.col("sent.timestamp"), "BIGINT") & seconds.between(*_EPOCH_SECONDS)
-    return F.timestamp_seconds(F.when(usable, seconds))
+    return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_SECONDS), seconds))
 
 
 def _event_time() -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from editstream.functions import fields
 from editstream.operators.merges import first_per_key
+from editstream.schema.tables import edit_id_of
 from editstream.sources.documents import with_json_object
-from editstream.store.schemas import edit_id_of
 
 PAGE_SCHEMA = "poll_id BIGINT, lang STRING, polled_at TIMESTAMP, status INT, body STRING"
 

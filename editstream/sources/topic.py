@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from editstream.functions.times import iso_time, parse_time, slot_number, slot_start, slot_time
 from editstream.operators.columns import with_computed
+from editstream.schema.tables import EDIT_FIELDS, TOPIC_EDITS, edit_id_of
 from editstream.sources.documents import with_json_object
 from editstream.sources.folders import comfortable_read_bytes, stream_folder
-from editstream.store.schemas import EDIT_FIELDS, TOPIC_EDITS, edit_id_of
 
 MESSAGE_SCHEMA = "topic_partition BIGINT, topic_offset BIGINT, appended_at TIMESTAMP, value BINARY"
 

@@ -1,62 +1,107 @@
-"""Fold the many small files of a closed date into a few large ones.
+"""Fold the many small files that frequent loads leave into a few large ones.
 
-The folded copy is written aside and then swapped in by two renames per date. The files it replaces
-stay under `_replaced` as a backup. If a run is stopped between renames, running it again completes
-the swap.
+The folded copy is written aside and then swapped in by renames. The files it replaces stay under
+`_replaced` as a backup. If a run is stopped between renames, running it again completes the swap.
 """
 
 from __future__ import annotations
 
 import datetime
 import math
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editstream.store.spec import TableSpec
-from editstream.store.store import Store
-from editstream.store.table import VERSION, Table, epoch_day
+from editstream.functions.times import DAY
+from editstream.schema.spec import TableSpec
+from editstream.store.period import Period
+from editstream.store.store import Load, Store
+from editstream.store.table import REMOVED, VERSION, Table
 
-COMPACTION = "compaction"
 FILE_BYTES = 256 * 1024**2
 
+# A stream's latest 16 loads are folded into one, 16 of those into one, and so on. A date then has a
+# few dozen partitions at most, and a row is rewritten at most once per tier.
+TIERS = (16, 16**2, 16**3)
+RECENT = 2 * DAY
 
-def compact(store: Store, before: datetime.date, file_bytes: int = FILE_BYTES) -> None:
+_CLOSED_DATES, _RECENT_LOADS = "compact-dates", "compact-loads"
+
+
+def compact(store: Store, before: datetime.date) -> None:
     """Compact all tables' dates before `before` as one load, so that no writer interleaves."""
+    _compact_store(store, _CLOSED_DATES, Period.before(before))
+
+
+class StreamCompactor:
+    """Compacts a store between the batches of the stream that is its only writer."""
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._closed_before: datetime.date | None = None
 
+    def was_interrupted(self) -> bool:
+        return self._store.is_open(_CLOSED_DATES) or self._store.is_open(_RECENT_LOADS)
+
+    def run(self, now: datetime.datetime) -> None:
+        """Fold the latest loads if a tier is full, and the closed dates once a day."""
+        store, next_version = self._store, self._store.version() + 1
+        tier = max((loads for loads in TIERS if next_version % loads == 0), default=None)
+        if tier and not store.is_open(_CLOSED_DATES):
+            _compact_store(store, _RECENT_LOADS, Period.since(now - RECENT), next_version - tier)
+        if self._closed_before != now.date():
+            compact(store, before=now.date())
+            self._closed_before = now.date()
+
+
+def _compact_store(store: Store, job: str, period: Period, after: int | None = None) -> None:
     def fold(load: Load) -> None:
         for table in store.tables():
-            compact_table(table, before, load.version - 1, file_bytes)
+            compact_table(table, period, load.version - 1, after)
 
-    store.run(COMPACTION, fold)
+    store.run(job, fold)
 
 
-def compact_table(
-    table: Table, before: datetime.date, version: int, file_bytes: int = FILE_BYTES
-) -> None:
-    """Rewrite each fragmented date before `before` under the table's latest `version` alone."""
-    folded = Table(table.spark, f"{table.location.path}/_folded/{version}", table.spec)
-    replaced = Table(table.spark, f"{table.location.path}/_replaced/{version}", table.spec)
-    complete = folded.location / "_COMPLETE"
-    if not complete.exists():
-        files = _files_needed(table, before, file_bytes)
+def compact_table(table: Table, period: Period, latest: int, after: int | None = None) -> None:
+    """In each fragmented date of `period`, fold the versions above `after` into `latest`."""
+    folded = Table(table.spark, f"{table.location.path}/_folded/{latest}", table.spec)
+    replaced = Table(table.spark, f"{table.location.path}/_replaced/{latest}", table.spec)
+    if not table.swap_marker.exists():
+        files = _files_needed(table, period, after)
         if not files:
             return
-        rows = table.read_dates(list(files))
-        folded.write(rows, version, arrange=lambda dated: _into_files(dated, table.spec, files))
-        complete.touch()
-    replaced.location.make_folder()
+        changes = table.changes(list(files), after)
+        folded.write(
+            changes.where(~F.col(REMOVED)),
+            latest,
+            # A deletion has to outlive the fold if the row it deletes may lie in an older version.
+            removed=changes.where(REMOVED) if table.spec.keys and after is not None else None,
+            arrange=lambda rows: _into_files(rows, table.spec, files),
+        )
+        table.swap_marker.touch()
     for date in folded.dates():
-        if table.folder(date).exists():
-            table.folder(date).rename(replaced.folder(date))
-        folded.folder(date).rename(table.folder(date))
-
-
-def _files_needed(table: Table, before: datetime.date, file_bytes: int) -> dict[str, int]:
-    """The closed dates that have more files than their size calls for, with that number."""
-    closed = (date for date in table.dates() if epoch_day(date) < epoch_day(before.isoformat()))
-    needed = {date: math.ceil(table.folder(date).size() / file_bytes) for date in closed}
-    return {date: files for date, files in needed.items() if table.file_count(date) > files}
+        if folded.folder(date, latest).exists():
+            replaced.folder(date).make_folder()
+            for version in _versions_above(after, table, date):
+                table.folder(date, version).rename(replaced.folder(date, version))
+            folded.folder(date, latest).rename(table.folder(date, latest))
+    table.swap_marker.rename(replaced.location.make_folder() / f"_swapped-{uuid.uuid4().hex}")
+
+
+def _versions_above(after: int | None, table: Table, date: str) -> list[int]:
+    return [version for version in table.versions(date) if after is None or version > after]
+
+
+def _files_needed(table: Table, period: Period, after: int | None) -> dict[str, int]:
+    """The dates with more files to fold than their size calls for, each with that number."""
+    needed = {}
+    for date in table.dates(period):
+        folders = [table.folder(date, version) for version in _versions_above(after, table, date)]
+        files = math.ceil(sum(folder.size() for folder in folders) / FILE_BYTES)
+        if sum(folder.count("*.parquet") for folder in folders) > files:
+            needed[date] = files
+    return needed
 
 
 def _into_files(rows: DataFrame, spec: TableSpec, files: dict[str, int]) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +26,26 @@ class Period:
     def since(cls, time: datetime) -> Period:
         return cls(first=micros(time - EPOCH))
 
+    @classmethod
+    def before(cls, day: date) -> Period:
+        return cls(last=micros(day - EPOCH.date()) - 1)
+
     @classmethod
     def covering(cls, rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Period:
         """The days on which `rows` lie, widened by `margin`. Fetches one row per such day."""
         instant = F.unix_micros(column)
         per_day = rows.groupBy(slot_number(column, DAY)).agg(F.min(instant), F.max(instant))
-        spans = [(low - micros(margin), high + micros(margin)) for _, low, high in per_day.collect()]
+        slack = micros(margin)
+        spans = [(low - slack, high + slack) for _, low, high in per_day.collect()]
         return cls(
             min((low for low, _ in spans), default=None),
             max((high for _, high in spans), default=None),
             frozenset(day for low, high in spans for day in range(low // _DAY, high // _DAY + 1)),
         )
 
-    def has_day(self, day: int) -> bool:
+    def has_date(self, text: str) -> bool:
+        # Unlike Python's own, NumPy's calendar covers every year that Spark's does.
+        day = int(np.datetime64(text, "D").astype(np.int64))
         return (
             (self.days is None or day in self.days)
             and (self.first is None or day >= self.first // _DAY)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from editstream.operators.rollups import batch_article_counts, minute_stats
 from editstream.operators.spikes import spike_alerts
+from editstream.schema.tables import DASHBOARD_TABLES
 from editstream.sources.database import Database
-from editstream.store.schemas import DASHBOARD_TABLES
 from editstream.store.store import Store
 
 
@@ -47,7 +46,7 @@ class Snapshot(NamedTuple):
         for spec, rows in zip(DASHBOARD_TABLES, self):
             database.append(spec.shape(rows), spec.name)
 
-    def sql(self, text: str, parameters: Mapping[str, object] | Sequence | None = None) -> DataFrame:
+    def sql(self, text: str, parameters: dict | list | None = None) -> DataFrame:
         """Run SQL over `edits`, `edit_stats_1min`, `top_articles` and `spikes`.
 
         Spark binds `parameters` to the text's `:name` or `?` markers as values, never as SQL.

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from editstream.files import Location
 from editstream.functions.times import hour_of
 from editstream.operators.merges import upsert_add
+from editstream.schema.spec import TableSpec
 from editstream.session import work_folder
 from editstream.store.period import ALL_TIME, Period
-from editstream.store.spec import TableSpec
 from editstream.store.table import Table
 
 
@@ -91,6 +91,11 @@ class Store:
     def read(self, spec: TableSpec, period: Period = ALL_TIME) -> DataFrame:
         return self.table(spec).read(period, up_to=self.version())
 
+    def last_changes(self, spec: TableSpec) -> DataFrame:
+        """The rows that the last finished load wrote to a table."""
+        table, version = self.table(spec), self.version()
+        return table.changes(table.dates(), after=version - 1, up_to=version)
+
     def apply(self, name: str, write: Callable[[Load], object], follows: str | None = None) -> bool:
         """Run `write` as the load `name`, unless that load has finished before. True if it ran.
 
@@ -115,7 +120,7 @@ class Store:
         return True
 
     def run(self, job: str, write: Callable[[Load], object]) -> None:
-        """Run `write` as a new load every time; after a stop, the same `job` redoes the open one."""
+        """Run `write` as a new load each time; after a stop, the same `job` redoes the open one."""
         self.apply(f"{job}-{self.version() + 1}", write)
 
 

@@ -9,16 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editstream.files import Location
 from editstream.functions.times import EPOCH, date_of
 from editstream.operators.merges import first_per_key
+from editstream.schema.spec import TableSpec
 from editstream.session import apply_required_settings
 from editstream.store.period import ALL_TIME, Period
-from editstream.store.spec import TableSpec
 
 VERSION = "version"
 REMOVED = "is_removed"
@@ -26,9 +25,8 @@ REMOVED = "is_removed"
 _DEFINITION = "_table.json"
 
 
-def epoch_day(date: str) -> int:
-    """Days since 1970 for a partition's date, which may lie outside Python's own calendar."""
-    return int(np.datetime64(date, "D").astype(np.int64))
+class TableBusyError(RuntimeError):
+    """A compaction is swapping the table's files, or was stopped doing so and must run again."""
 
 
 class Table:
@@ -40,7 +38,7 @@ class Table:
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> Table | None:
         """The table at `path` with the definition it was created with, if there is one."""
-        definition = Location(spark, path) / _DEFINITION
+        definition = Location(spark, f"{path}/{_DEFINITION}")
         if not definition.exists():
             return None
         return cls(spark, path, TableSpec.from_json(definition.read_text()))
@@ -53,55 +51,63 @@ class Table:
         elif set(self.spec.schema.names) - set(existing.spec.schema.names):
             raise ValueError(f"{self.location.path} exists with other columns")
 
-    def folder(self, date: str) -> Location:
-        return self.location / f"{self.spec.date_column}={date}"
+    @property
+    def swap_marker(self) -> Location:
+        """A file that exists while a compaction is swapping partitions."""
+        return self.location / "_swapping"
+
+    def folder(self, date: str, version: int | None = None) -> Location:
+        name = f"{self.spec.date_column}={date}"
+        return self.location / (name if version is None else f"{name}/{VERSION}={version}")
 
     def dates(self, period: Period = ALL_TIME) -> list[str]:
         """The dates within `period` that have a partition."""
-        prefix = f"{self.spec.date_column}="
-        names = (name for name in self.location.names() if name.startswith(prefix))
-        dates = (name.removeprefix(prefix) for name in names)
-        return [date for date in dates if period.has_day(epoch_day(date))]
+        return list(filter(period.has_date, _partitions(self.location, self.spec.date_column)))
+
+    def versions(self, date: str) -> list[int]:
+        return sorted(map(int, _partitions(self.folder(date), VERSION)))
 
     def file_count(self, date: str) -> int:
         return self.folder(date).count(f"{VERSION}=*/*.parquet")
 
-    def version_count(self, date: str) -> int:
-        return self.folder(date).count(f"{VERSION}=*")
-
     def read(self, period: Period = ALL_TIME, up_to: int | None = None) -> DataFrame:
         """The rows within `period` as of version `up_to`; only their dates' files are listed."""
-        rows = self.read_dates(self.dates(period), up_to)
+        rows = self.changes(self.dates(period), up_to=up_to).where(~F.col(REMOVED)).drop(REMOVED)
         return rows.where(period.holds(self.spec.dated_by)) if self.spec.dated_by else rows
 
     def period_with(self, condition: Column) -> Period:
         """The period in which any version of any row meets `condition`, found by a pruned scan."""
-        return Period.covering(self._scan(self.dates(), None).where(condition), self.spec.dated_by)
+        candidates = self._scan(self.dates(), None, None).where(condition)
+        return Period.covering(candidates, self.spec.dated_by)
 
-    def read_dates(self, dates: Sequence[str], up_to: int | None = None) -> DataFrame:
-        """The rows of whole dates. Only dates with several versions pay for picking the latest."""
+    def changes(
+        self, dates: Sequence[str], after: int | None = None, up_to: int | None = None
+    ) -> DataFrame:
+        """The net effect of a range of versions on these dates; `is_removed` marks deleted keys.
+
+        Only dates with several versions pay for picking each key's latest row.
+        """
         spec = self.spec
-        if not spec.keys:
-            return self._scan(dates, up_to).select(spec.schema.names)
-        layered = [date for date in dates if self.version_count(date) > 1]
-        rows = self._scan(sorted(set(dates) - set(layered)), up_to)
+        layered = [date for date in dates if spec.keys and len(self.versions(date)) > 1]
+        rows = self._scan([date for date in dates if date not in layered], after, up_to)
         if layered:
             newest_first = (F.desc(VERSION), F.asc(REMOVED))
-            rows = rows.union(first_per_key(self._scan(layered, up_to), spec.keys, newest_first))
-        return rows.where(~F.col(REMOVED)).select(spec.schema.names)
-
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one load inserted or overwrote."""
-        rows = self._scan(self.dates(), None).where(F.col(VERSION) == version)
-        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(self.spec.schema.names)
-
-    def _scan(self, dates: Sequence[str], up_to: int | None) -> DataFrame:
+            latest = first_per_key(self._scan(layered, after, up_to), spec.keys, newest_first)
+            rows = rows.union(latest)
+        if self.swap_marker.exists():
+            raise TableBusyError(self.location.path)
+        removed = F.col(REMOVED) if spec.keys else F.lit(False)
+        return rows.select(*spec.schema.names, removed.alias(REMOVED))
+
+    def _scan(self, dates: Sequence[str], after: int | None, up_to: int | None) -> DataFrame:
         spec = self.spec
         schema = f"{spec.columns}, {REMOVED} BOOLEAN, {spec.date_column} DATE, {VERSION} BIGINT"
         if not dates:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         rows = reader.parquet(*(self.folder(date).path for date in dates))
+        if after is not None:
+            rows = rows.where(F.col(VERSION) > after)
         return rows if up_to is None else rows.where(F.col(VERSION) <= up_to)
 
     def write(
@@ -130,3 +136,8 @@ class Table:
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(
             self.location.path, mode="overwrite", partitionBy=[spec.date_column, VERSION]
         )
+
+
+def _partitions(folder: Location, column: str) -> list[str]:
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]

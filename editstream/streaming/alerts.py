@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editstream.functions.times import MINUTE, cutoff, shifted, slot_number
 from editstream.operators.intervals import with_run_start
-from editstream.operators.recency import instants
+from editstream.operators.recency import instants, latest
 from editstream.operators.spikes import ALERT_LIFE_MINUTES, MINUTE_MIN_EDITS, expired
+from editstream.schema.spec import TableSpec
+from editstream.schema.tables import ARTICLE
 from editstream.session import cached, run_together
 from editstream.sources.topic import decode_messages, is_accepted
 from editstream.store.period import Period
-from editstream.store.schemas import ARTICLE
-from editstream.store.spec import TableSpec
 from editstream.store.store import Load, Store
 from editstream.streaming.runner import TRIGGER, start_loads
 
@@ -43,7 +43,7 @@ RUN_ALERTS = replace(
     """,
 )
 
-# The latest broker time after each load. Alerts age by this clock, so a replay expires the same.
+# The latest broker time in each load. Alerts age by this clock, so a replay expires the same.
 CLOCK = TableSpec("topic_clock", "appended_at TIMESTAMP", dated_by="appended_at")
 
 
@@ -72,39 +72,38 @@ def _store_read(load: Load, batch: DataFrame, rule: RunRule) -> None:
         oldest_edit, newest_message = instants(batch, F.min("event_time"), F.max("appended_at"))
         if newest_message is None:
             return
-        clock_was = _clock(load) or newest_message
-        clock = max(clock_was, newest_message)
-        fresh = _stretches(batch.dropna(subset=["event_time"]), rule)
-        recent = load.stored(RUNS, Period.since((oldest_edit or clock) - rule.gap))
+        recent = load.stored(RUNS, Period.since((oldest_edit or newest_message) - rule.gap))
+        edits = batch.dropna(subset=["event_time"])
         with (
-            cached(_within_reach(recent, fresh, rule.gap)) as reopened,
-            cached(_merged(fresh.unionByName(reopened), rule)) as runs,
+            cached(_within_reach(recent, edits, rule.gap)) as reopened,
+            cached(_merged(_stretches(edits, rule).unionByName(reopened), rule)) as runs,
         ):
-            still_active = load.stored(RUN_ALERTS, Period.since(cutoff(clock_was, rule.life_minutes)))
-            untouched = still_active.join(reopened, list(RUNS.keys), "left_anti")
-            alerts = _alerts(runs, rule, clock).unionByName(
-                expired(untouched, clock, rule.life_minutes, time="last_edit_at")
-            )
-            tick = batch.sparkSession.range(1, numPartitions=1).select(F.lit(clock).alias("appended_at"))
             run_together(
                 batch.sparkSession,
                 partial(load.upsert, RUNS, runs, removed=reopened),
-                partial(
-                    load.upsert,
-                    RUN_ALERTS,
-                    alerts,
-                    removed=reopened.where(F.col("edits") >= rule.min_edits),
-                ),
-                partial(load.append, CLOCK, tick),
+                partial(_update_alerts, load, runs, reopened, rule, newest_message),
+                partial(load.append, CLOCK, batch.agg(F.max("appended_at").alias("appended_at"))),
             )
 
 
+def _update_alerts(
+    load: Load, runs: DataFrame, reopened: DataFrame, rule: RunRule, newest_message: datetime
+) -> None:
+    """Replace the alerts of `reopened` runs by those of `runs`, and expire the ones that aged."""
+    clock_was = _clock(load) or newest_message
+    clock = max(clock_was, newest_message)
+    were_active = load.stored(RUN_ALERTS, Period.since(cutoff(clock_was, rule.life_minutes)))
+    untouched = were_active.join(reopened, list(RUNS.keys), "left_anti")
+    aged = expired(untouched, clock, rule.life_minutes, time="last_edit_at")
+    replaced = reopened.where(F.col("edits") >= rule.min_edits)
+    load.upsert(RUN_ALERTS, _alerts(runs, rule, clock).unionByName(aged), removed=replaced)
+
+
 def _clock(load: Load) -> datetime | None:
-    """The clock as the previous load left it, which is in the last date that has such a row."""
+    """The latest broker time of all earlier loads, which is in the last date that has any."""
     table = load.store.table(CLOCK)
     for date in reversed(table.dates()):
-        (reading,) = instants(table.read_dates([date], load.version - 1), F.max("appended_at"))
-        if reading is not None:
+        if reading := latest(table.changes([date], up_to=load.version - 1), "appended_at"):
             return reading
     return None
 
@@ -130,11 +129,11 @@ def _stretches(edits: DataFrame, rule: RunRule) -> DataFrame:
     )
 
 
-def _within_reach(runs: DataFrame, fresh: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored runs that lie within `gap` of the span of their article's fresh edits."""
-    reach = fresh.groupBy(*ARTICLE).agg(
-        shifted(F.min("started_at"), -gap).alias("low"),
-        shifted(F.max("last_edit_at"), gap).alias("high"),
+def _within_reach(runs: DataFrame, edits: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored runs that lie within `gap` of the span of their article's new `edits`."""
+    reach = edits.groupBy(*ARTICLE).agg(
+        shifted(F.min("event_time"), -gap).alias("low"),
+        shifted(F.max("event_time"), gap).alias("high"),
     )
     overlaps = (F.col("last_edit_at") >= F.col("low")) & (F.col("started_at") <= F.col("high"))
     return runs.join(reach, list(ARTICLE)).where(overlaps).select(runs.columns)

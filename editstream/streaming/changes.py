@@ -43,4 +43,4 @@ def start_distinct_changes(
 ) -> StreamingQuery:
     """Append each change once to the Parquet files in `folder`."""
     writer = distinct_changes(pages, horizon).writeStream.format("parquet").option("path", folder)
-    return start(writer, checkpoint_path, trigger)
+    return start(pages.sparkSession, writer, checkpoint_path, trigger)

@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from editstream.functions.aggregates import sums
 from editstream.functions.times import minute_of
 from editstream.operators.recency import instants
+from editstream.schema.spec import TableSpec
+from editstream.schema.tables import ARTICLE_COUNTS, SPIKES
 from editstream.session import work_folder
 from editstream.sources.folders import stream_folder
-from editstream.store.schemas import ARTICLE_COUNTS, SPIKES
 from editstream.store.snapshot import Snapshot
-from editstream.store.spec import TableSpec
 from editstream.store.store import Store
 from editstream.store.table import Table
 from editstream.streaming.runner import AVAILABLE_NOW

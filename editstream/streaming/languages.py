@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from editstream.functions.aggregates import sums
 from editstream.functions.times import FIVE_MINUTES, slot_number, slot_time
 from editstream.operators.ranking import top_per_group
+from editstream.schema.spec import TableSpec
 from editstream.session import cached
-from editstream.store.spec import TableSpec
 from editstream.store.store import Load, Store
 from editstream.streaming.runner import TRIGGER, start_loads
 

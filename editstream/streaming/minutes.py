@@ -10,7 +10,7 @@ from editstream.functions.aggregates import COUNTERS
 from editstream.functions.fields import or_zero
 from editstream.functions.times import MINUTE, minute_of
 from editstream.operators.rollups import minute_stats
-from editstream.store.schemas import EDITS, LIVE_MINUTE_STATS, MINUTE_STATS
+from editstream.schema.tables import EDITS, LIVE_MINUTE_STATS, MINUTE_STATS
 from editstream.store.store import Load, Store
 from editstream.streaming.runner import TRIGGER, start_loads
 
@@ -35,9 +35,10 @@ def merge_minute_stats(load: Load, edits: DataFrame, arrival: Column) -> None:
         .withColumn("unique_editors", F.col("unique_editors") - or_zero("returning"))
     )
     # A minute that a batch job rebuilt has no position, and keeps its language.
-    comes_first = F.col("stored").isNull() | (F.col("first_arrival") < F.col("stored.first_arrival"))
+    stored = F.col("stored")
+    comes_first = stored.isNull() | (F.col("first_arrival") < stored["first_arrival"])
     first_edit = {
-        name: F.when(comes_first, F.col(name)).otherwise(F.col(f"stored.{name}"))
+        name: F.when(comes_first, F.col(name)).otherwise(stored[name])
         for name in ("top_language", "first_arrival")
     }
     load.add(LIVE_MINUTE_STATS, delta, [*COUNTERS, "unique_editors"], first_edit)

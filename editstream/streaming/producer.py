@@ -20,4 +20,4 @@ def start_producer(
     """
     messages = to_messages(normalize_changes(frames), offset="frame_id", appended_at="received_at")
     counted = messages.observe("producer", F.count(F.lit(1)).alias("published"))
-    return start(topic.publisher(counted), checkpoint_path, trigger)
+    return start(frames.sparkSession, topic.publisher(counted), checkpoint_path, trigger)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editstream.operators.creations import by_another_editor, creations_of, edits_after_creation
+from editstream.schema.spec import TableSpec
+from editstream.schema.tables import ARTICLE
 from editstream.session import cached, run_together
-from editstream.store.schemas import ARTICLE
-from editstream.store.spec import TableSpec
 from editstream.store.store import Load, Store
 from editstream.streaming.runner import TRIGGER, start_loads
 

@@ -5,20 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from editstream.store.compaction import COMPACTION, compact
+from editstream.session import runs_in_one_process
+from editstream.store.compaction import StreamCompactor
 from editstream.store.store import Load, Store
 
 # A job runs a batch at every trigger interval, or works off what has arrived and then stops.
 TRIGGER = "10 seconds"
 AVAILABLE_NOW = "available-now"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def start(writer: DataStreamWriter, checkpoint_path: str, trigger: str) -> StreamingQuery:
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str, trigger: str
+) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    return writer.trigger(**timing).option("checkpointLocation", checkpoint_path).start()
+    # State partitions are never coalesced, and on one machine more of them than cores only cost.
+    partitions = spark.conf.get(_PARTITIONS)
+    if runs_in_one_process(spark):
+        spark.conf.set(_PARTITIONS, min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.trigger(**timing).option("checkpointLocation", checkpoint_path).start()
+    finally:
+        spark.conf.set(_PARTITIONS, partitions)
 
 
 def start_loads(
@@ -31,21 +43,18 @@ def start_loads(
 ) -> StreamingQuery:
     """Apply each micro-batch to `store` exactly once, as a load named after `job` and the batch.
 
-    A job on a trigger interval is its store's only writer for as long as it runs. So it also
-    compacts the closed dates, after its first batch of each day.
+    A job on a trigger interval is its store's only writer for as long as it runs, so it also
+    compacts the store.
     """
-    compacted_on = None
+    compactor = StreamCompactor(store)
 
     def apply(batch: DataFrame, number: int) -> None:
-        nonlocal compacted_on
         name, previous = f"{job}-{number}", f"{job}-{number - 1}"
         if not store.apply(name, lambda load: write(load, batch), follows=previous):
             # The tables have this batch already, but stateful operators must still see its rows.
             batch.write.save(format="noop", mode="append")
-        today = datetime.now(UTC).date()
-        if store.is_open(COMPACTION) or (trigger != AVAILABLE_NOW and compacted_on != today):
-            compact(store, before=today)
-            compacted_on = today
+        if trigger != AVAILABLE_NOW or compactor.was_interrupted():
+            compactor.run(datetime.now(UTC))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return start(writer, store.checkpoint_path(job), trigger)
+    return start(stream.sparkSession, writer, store.checkpoint_path(job), trigger)

@@ -21,6 +21,7 @@ def catch_up(
 
     Both jobs keep their position in the store, so calling this again handles new frames only.
     """
-    start_producer(frames, topic, store.checkpoint_path("producer"), AVAILABLE_NOW).awaitTermination()
+    position = store.checkpoint_path("producer")
+    start_producer(frames, topic, position, AVAILABLE_NOW).awaitTermination()
     start_topic_ingest(topic.stream(store.spark), store, AVAILABLE_NOW).awaitTermination()
     return top_articles(recent_store(store, as_of).article_counts, as_of)

@@ -8,18 +8,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from tests.support import (
-    MISSING,
-    change,
-    edit,
-    frame,
-    iso,
-    listed,
-    message,
-    numbered,
-    page,
-    record,
-)
+from tests.support import MISSING, change, edit, frame, iso, listed, message, numbered, page, record
 
 LOOK_ALIKES = ["hot", "Hot ", "Café", "Cafe\N{COMBINING ACUTE ACCENT}"]
 TITLES = ["Hot"] * 6 + LOOK_ALIKES + ["", "🦊", "\N{FULLWIDTH TILDE}", 'a"b\\c\nd', "42"]
@@ -28,7 +17,7 @@ USERS = ["ann"] * 3 + ["Ann", "bob", "bob", "192.0.2.7", "猫", "", None]
 DELTAS = [7, -7] * 4 + [0, None, 2**31 - 1, -(2**31)]
 DELAYS = [0] * 12 + [50, 60, 3590, 90_000, -120]
 
-BROKEN_JSON = ["", "{", '{"type":"edit"', "[1,2]", "[{}]", "null", "17", "{'a':1}", "{} {}", "{},{}"]
+BROKEN_JSON = ["", "{", '{"type":"edit"', "[1,2]", "[{}]", "null", "17", "{'a':1}", "{}{}", "{},{}"]
 
 
 def _moments(rng, count):
@@ -99,7 +88,8 @@ def feed_frames(rng):
         content = change(**usual | (rng.choice(faults) if rng.random() < 0.25 else {}))
         if rng.random() < 0.06:
             split = "data:" + json.dumps(content).replace(", ", ",\ndata: ", 1)
-            content = rng.choice([":ok", "data:", split, *(f"data: {text}" for text in BROKEN_JSON)])
+            broken = (f"data: {text}" for text in BROKEN_JSON)
+            content = rng.choice([":ok", "data:", split, *broken])
         rows.append(frame(content, arrived))
     return rows
 

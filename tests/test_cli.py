@@ -21,7 +21,8 @@ def test_from_capture_files_to_the_dashboard(spark, run, tmp_path):
     system = ("catch-up", "--capture", "--frames", frames, "--topic", tmp_path / "topic", *store)
     as_of = ("--as-of", iso(60))
     for total in (11, 22):
-        write_capture(as_frame(spark, "feed_frames", [frame(change())] * 11).coalesce(1), str(frames))
+        burst = as_frame(spark, "feed_frames", [frame(change())] * 11)
+        write_capture(burst.coalesce(1), str(frames))
         assert run(*system, *as_of) == [
             {"place": 1, "title": "Alpha", "wiki": "dewiki", "total_edits": total, "is_spike": True}
         ]

@@ -16,7 +16,8 @@ def tables_of(spark, rows):
 
 
 def test_lookback_includes_its_cutoff_and_has_no_upper_bound(spark):
-    rows = [edit(599.999999, language="old"), edit(600, language="edge"), edit(9e4, language="next")]
+    times = {"old": 599.999999, "edge": 600, "next": 90_000}
+    rows = [edit(time, language=language) for language, time in times.items()]
     shown = dashboard.top_languages(edits_frame(spark, rows), as_of=at(2400))
     assert values(shown, "place", "language") == [(1, "edge"), (2, "next")]
 

@@ -42,7 +42,8 @@ PUBLISHED = [
     ({"comment": "a\N{LINE SEPARATOR}data: b"}, {"comment": "a\N{LINE SEPARATOR}data: b"}),
     ({"meta": {"dt": "2024-02-30T02:00:05+02:00"}}, {"event_time": "2024-02-30T02:00:05+02:00"}),
     ({"meta": MISSING}, {"event_time": iso(7)}),
-    ({"meta": {"dt": ""}, "timestamp": "1704067207"}, {"event_time": "1704067207"}),
+    ({"meta": {"dt": ""}, "timestamp": "1704067207"}, {"event_time": iso(7)}),
+    ({"meta": {"dt": None}, "timestamp": "noon"}, {"event_time": "noon"}),
     ({"meta": {}, "timestamp": 2**62}, {"event_time": str(2**62)}),
     ({"meta": {}, "timestamp": None}, {"event_time": None}),
     ({"meta": MISSING, "timestamp": MISSING}, {"event_time": ""}),
@@ -99,7 +100,7 @@ def test_other_types_and_namespaces_can_be_chosen(spark):
 
 
 def test_capture_files_keep_payloads_exactly(spark, tmp_path):
-    contents = [":ok", "data:a\nid: 1\ndata:  b ", "data: x\ry", "data: x\ry", "data:", "\ndata: z\n"]
+    contents = [":ok", "data:a\nid: 1\ndata:  b ", *["data: x\ry"] * 2, "data:", "\ndata: z\n"]
     feed.write_capture(frames_of(spark, contents).coalesce(1), str(tmp_path))
     found = values(feed.payloads(feed.read_capture(spark, str(tmp_path))), "payload", "data_lines")
     assert sorted(found) == [("a\n b ", 2), ("x\ry", 1), ("x\ry", 1), ("z", 1)]

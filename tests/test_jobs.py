@@ -3,9 +3,9 @@
 import pytest
 
 from editstream.jobs import daily, rebuild, upkeep
+from editstream.schema.tables import DASHBOARD_TABLES, MINUTE_STATS, SPIKES
 from editstream.sources.database import SETTING_PREFIX, Database
 from editstream.sources.datasets import read_edits
-from editstream.store.schemas import DASHBOARD_TABLES, MINUTE_STATS, SPIKES
 from editstream.store.snapshot import Snapshot
 from editstream.store.store import Store
 from tests.support import as_frame, assert_same_rows, at, edit, edits_frame, listed, page, values
@@ -75,7 +75,7 @@ def test_expiry_keeps_every_alert_and_changes_nothing_the_second_time(spark, sto
         upkeep.expire_alerts(store, as_of=at(20 + 900))
         log = sorted(values(store.read(SPIKES), "detected_at", "is_active"))
         assert log == [(at(10), False), (at(20), True)]
-    assert store.table(SPIKES).read_version(store.version()).isEmpty()
+    assert store.last_changes(SPIKES).isEmpty()
 
 
 def test_deduplication_removes_nothing_from_its_own_output(spark, awkward_dir):
@@ -95,7 +95,8 @@ def test_all_four_tables_survive_a_database(spark, awkward_dir):
     tables = Snapshot.of_history(read_edits(spark, awkward_dir))
     database = Database.from_settings_or_embedded(spark)
     tables.export(database)
-    for spec, copy, original in zip(DASHBOARD_TABLES, Snapshot.of_database(spark, database), tables):
+    copies = Snapshot.of_database(spark, database)
+    for spec, copy, original in zip(DASHBOARD_TABLES, copies, tables):
         assert_same_rows(copy, spec.shape(original))
 
 

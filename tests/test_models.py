@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from editstream.models import bots, editor_kinds, forecast, spike_warning, unusual
 from editstream.models.training import last_day_start
 from editstream.operators.recency import latest
+from editstream.schema.tables import ARTICLE
 from editstream.sources.datasets import read_edits
 from tests.support import at, dicts, edit, edits_frame, values
 
@@ -76,7 +77,7 @@ def test_a_case_spiked_if_one_of_its_next_five_minutes_did(spark):
 
 def test_spike_risk_uses_no_later_edit(awkward_edits):
     full, so_far = (
-        by_key(spike_warning.learn_spike_warning(edits, at(0)), "risk", "title", "wiki", "window_start")
+        by_key(spike_warning.learn_spike_warning(edits, at(0)), "risk", *ARTICLE, "window_start")
         for edits in (awkward_edits, awkward_edits.where(F.col("event_time") < at(1800)))
     )
     assert len(set(so_far.values())) > 1

@@ -112,7 +112,7 @@ def test_exact_percentiles(spark):
     rng = random.Random(2)
     groups = {size: [rng.randrange(-40, 40) for _ in range(size)] for size in (1, 2, 100, 101, 333)}
     rows = spark.createDataFrame(
-        [(size, value) for size, group in groups.items() for value in group], "key INT, value BIGINT"
+        [(size, value) for size, group in groups.items() for value in group], "key INT, value LONG"
     )
     found = exact_percentiles(rows, ["key"], "value", {"p50": 50, "p99": 99}, band_bits=3)
     assert sorted(values(found, "key", "p50", "p99")) == [
@@ -162,7 +162,8 @@ def test_attention_rank(spark, awkward_dir):
         if there != here and (row["event_time"] - time).total_seconds() <= 1800:
             moves[there, here] += 1
         last[row["user_name"]] = here, row["event_time"]
-    ranked = {(r["title"], r["wiki"]): r for r in dicts(editors.article_attention_rank(spark, awkward_dir))}
+    rows = dicts(editors.article_attention_rank(spark, awkward_dir))
+    ranked = {(row["title"], row["wiki"]): row for row in rows}
     scores = {article: row["score"] for article, row in ranked.items()}
     assert scores == pytest.approx(exact_scores(moves), rel=0.01)
     for article, row in ranked.items():

@@ -64,7 +64,8 @@ def test_rolling_editors(spark, data_dir):
         FROM edits WINDOW span AS (ORDER BY window_start RANGE INTERVAL 29 MINUTE PRECEDING)
         """,
     )
-    for row, true in paired(estimates.approx_rolling_editors(spark, data_dir), exact, "window_start"):
+    result = estimates.approx_rolling_editors(spark, data_dir)
+    for row, true in paired(result, exact, "window_start"):
         assert row["edits_30"] == true["edits"]
         for name in ("editors", "articles"):
             assert row[f"{name}_estimate"] == pytest.approx(true[name], rel=0.05, abs=2)
@@ -101,7 +102,8 @@ def test_edit_size_quantiles(spark, data_dir):
     result = estimates.approx_edit_size_quantiles(spark, data_dir)
     for row, true in paired(result, exact, "language", "is_bot"):
         sizes = true["sizes"]
-        assert (row["edits"], row["min_bytes"], row["max_bytes"]) == (len(sizes), sizes[0], sizes[-1])
+        assert row["edits"] == len(sizes)
+        assert (row["min_bytes"], row["max_bytes"]) == (sizes[0], sizes[-1])
         for percent in (5, 50, 95, 99):
             value = row[f"p{percent:02}"]
             assert value in sizes

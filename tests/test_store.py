@@ -1,4 +1,6 @@
+import itertools
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,11 +8,12 @@ from pyspark.sql import functions as F
 from editstream.files import Location
 from editstream.functions.times import parse_time
 from editstream.plans.tables import compact_closed_dates
-from editstream.store.compaction import compact
+from editstream.schema.spec import TableSpec
+from editstream.schema.tables import EDITS, POLL_EDITS, TOPIC_EDITS
+from editstream.store.compaction import StreamCompactor, compact
 from editstream.store.period import Period
-from editstream.store.schemas import EDITS, POLL_EDITS, TOPIC_EDITS
-from editstream.store.spec import TableSpec
-from editstream.store.store import Store, UnfinishedLoadError
+from editstream.store.store import Load, Store, UnfinishedLoadError
+from editstream.store.table import TableBusyError
 from tests.support import assert_same_rows, at, by_sql, dicts, edit, edits_frame, values
 
 DAY = 86_400
@@ -47,7 +50,7 @@ def crash():
 
 
 def test_new_tables_read_as_empty_with_their_columns(store):
-    assert store.read(LATEST).dtypes == [("time", "timestamp"), ("name", "string"), ("amount", "int")]
+    assert store.read(LATEST).schema == LATEST.schema
     assert amounts(store, LOG) == amounts(store, LATEST) == []
 
 
@@ -124,21 +127,37 @@ def test_compaction_folds_closed_dates_only_and_later_loads_still_win(store):
 
 
 def test_compaction_survives_being_stopped_at_every_rename(store, monkeypatch):
-    before, rename = fragment(store), Location.rename
-    stops = 0
-    while True:
-        allowed = iter([rename])
-        monkeypatch.setattr(Location, "rename", lambda *paths: next(allowed, lambda *_: crash())(*paths))
-        try:
+    before, rename, calls = fragment(store), Location.rename, itertools.count()
+
+    def fail_every_other(*paths):
+        return crash() if next(calls) % 2 else rename(*paths)
+
+    monkeypatch.setattr(Location, "rename", fail_every_other)
+    # Per table, two dates swap three versions for one and the marker goes; then the load closes.
+    renames = 2 * (2 * (3 + 1) + 1) + 1
+    for stop in range(renames - 1):
+        with pytest.raises(OSError):
             compact(store, before=date(2024, 1, 3))
-            break
-        except OSError:
-            stops += 1
-    assert stops == 8
+        if stop == 0:
+            with pytest.raises(TableBusyError):
+                store.read(LATEST)
+    compact(store, before=date(2024, 1, 3))
     assert (amounts(store, LOG), amounts(store, LATEST)) == before
     assert file_counts(store) == [[1, 1, 3], [1, 1, 3]]
 
 
+def test_a_streams_loads_are_folded_in_tiers_and_deletions_hold(store, monkeypatch):
+    monkeypatch.setattr("editstream.store.compaction.TIERS", (3, 9))
+    compactor = StreamCompactor(store)
+    for number in range(8):
+        rows, gone = (rows_of(store, (0, f"key {n}", n)) for n in (number, number - 1))
+        store.run("batch", partial(Load.upsert, spec=LATEST, rows=rows, removed=gone))
+        compactor.run(now=at(0))
+        assert amounts(store, LATEST) == [(f"key {number}", number)]
+    # Versions 2, 6, 9 and 12 were compactions; 9 folded all before it and 12 the last two batches.
+    assert store.table(LATEST).versions("2024-01-01") == [8, 11]
+
+
 def test_compacting_hourly_appends_changes_no_row(spark, awkward_dir):
     result = compact_closed_dates(spark, awkward_dir)
     statement = """

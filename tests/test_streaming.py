@@ -5,11 +5,8 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from editstream.plans import feed as feed_plans
-from editstream.plans import polls as poll_plans
-from editstream.plans import topic as topic_plans
-from editstream.sources.topic import FolderTopic, decode_edits, records_of
-from editstream.store.schemas import (
+from editstream.plans import feed as feed_plans, polls as poll_plans, topic as topic_plans
+from editstream.schema.tables import (
     ARTICLE_COUNTS,
     MINUTE_STATS,
     POLL_EDITS,
@@ -17,6 +14,7 @@ from editstream.store.schemas import (
     SPIKES,
     TOPIC_EDITS,
 )
+from editstream.sources.topic import FolderTopic, decode_edits, records_of
 from editstream.store.store import Store
 from editstream.store.table import Table
 from editstream.streaming import alerts, changes, drill, languages, minutes, responses
@@ -168,7 +166,7 @@ def test_the_producer_resumes_without_loss_or_repeats(spark, tmp_path, awkward_d
     frames = Landing(spark, tmp_path / "frames", "feed_frames")
     target = FolderTopic(str(tmp_path / "published"))
     for read in cut(numbered("feed_frames", DATA["feed_frames"]), 2):
-        query = drain(start_producer, frames.land(read).stream(), target, str(tmp_path / "position"))
+        query = drain(start_producer, frames.land(read).stream(), target, f"{tmp_path}/position")
     assert query.lastProgress.observedMetrics["producer"].published > 0
     expected = by_sql(awkward_dir, feed_plans.FEED_TO_TOPIC_SQL)
     assert_same_rows(records_of(target.read(spark)), expected)
@@ -177,7 +175,8 @@ def test_the_producer_resumes_without_loss_or_repeats(spark, tmp_path, awkward_d
 def test_minute_stats_from_state_without_a_limit_lose_nothing(topic, store, awkward_dir):
     edits = decode_edits(topic.land(*shuffled_reads(2)).stream())
     drain(minutes.start_minute_stats, edits, store, late_limit=None)
-    statement = f"SELECT * EXCLUDE (top_language) FROM ({topic_plans.TOPIC_INGEST_MINUTE_STATS_SQL})"
+    all_edits = topic_plans.TOPIC_INGEST_MINUTE_STATS_SQL
+    statement = f"SELECT * EXCLUDE (top_language) FROM ({all_edits})"
     assert_tables(store, awkward_dir, [(MINUTE_STATS, statement)])
     in_one_read = topic_plans.stream_stats_with_late_limit(store.spark, awkward_dir)
     assert_same_rows(in_one_read, by_sql(awkward_dir, statement))

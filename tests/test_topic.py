@@ -6,8 +6,8 @@ from datetime import datetime
 import pytest
 
 from editstream.plans.topic import replay_edits_to_topic
+from editstream.schema.tables import EDIT_FIELDS
 from editstream.sources import topic
-from editstream.store.schemas import EDIT_FIELDS
 from tests.support import MISSING, as_frame, at, by_sql, dicts, message, record, values
 
 REFUSED = [
@@ -48,7 +48,7 @@ def test_faults_in_optional_fields_refuse_nothing(spark):
 
 
 def test_times_are_instants_and_utc_unless_they_say_otherwise(spark):
-    texts = ["2024-01-01T02:00:05.25+02:00", "2023-12-31T17:00:05.25-0700", "2024-01-01T00:00:05.25"]
+    texts = ["2024-01-01T02:00:05.25+02", "2023-12-31T17:00:05.25-0700", "2024-01-01T00:00:05.25"]
     edits = topic.decode_edits(messages_of(spark, [record(event_time=text) for text in texts]))
     assert values(edits, "event_time") == [(at(5.25),)] * 3
 
