@@ -10,6 +10,12 @@ from editstream.operators.spikes import spike_alerts
 from editstream.plans.shared_sql import BATCH_GROUPS, MINUTE_ROWS, minutes_back
 from editstream.reports import dashboard
 from editstream.reports.dashboard import ARTICLE_MINUTES, CHART_MINUTES, FEED_SIZE
+from editstream.reports.recent import (
+    newest_edits,
+    recent_article_counts,
+    recent_history,
+    recent_minute_stats,
+)
 from editstream.sources.datasets import read_edits
 from editstream.store.snapshot import Snapshot
 
@@ -24,7 +30,7 @@ STORE_HEALTH_SQL = "SELECT 'ok' AS status, count(*) AS total_edits_stored FROM e
 
 def live_feed(spark: SparkSession, data_dir: str, limit: int = FEED_SIZE) -> DataFrame:
     """The newest edits."""
-    return dashboard.live_feed(dashboard.newest_edits(read_edits(spark, data_dir), limit), limit)
+    return dashboard.live_feed(newest_edits(read_edits(spark, data_dir), limit), limit)
 
 
 LIVE_FEED_SQL = """
@@ -53,7 +59,7 @@ def edit_velocity(spark: SparkSession, data_dir: str, minutes: int = CHART_MINUT
     """The velocity chart: the stats of each recent minute, oldest first."""
     edits = read_edits(spark, data_dir)
     as_of = latest(edits)
-    stats = dashboard.recent_minute_stats(edits, as_of, minutes)
+    stats = recent_minute_stats(edits, as_of, minutes)
     return dashboard.edit_velocity(stats, as_of, minutes)
 
 
@@ -68,7 +74,7 @@ def bot_vs_human(spark: SparkSession, data_dir: str, minutes: int = CHART_MINUTE
     """Recent bot, human, new-page and total edits, with the automated share."""
     edits = read_edits(spark, data_dir)
     as_of = latest(edits)
-    stats = dashboard.recent_minute_stats(edits, as_of, minutes)
+    stats = recent_minute_stats(edits, as_of, minutes)
     return dashboard.bot_vs_human(stats, as_of, minutes)
 
 
@@ -96,7 +102,7 @@ def top_articles(
     """The most-edited recent articles, with their spike flag."""
     edits = read_edits(spark, data_dir)
     as_of = latest(edits)
-    counts = dashboard.recent_article_counts(edits, as_of, minutes)
+    counts = recent_article_counts(edits, as_of, minutes)
     return dashboard.top_articles(counts, as_of, minutes, limit)
 
 
@@ -142,7 +148,8 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six panels at one moment, from one listing of the history's files."""
     edits = read_edits(spark, data_dir)
     as_of = latest(edits)
-    return dashboard.dashboard_snapshot(dashboard.recent_history(edits, as_of), as_of)
+    tables = recent_history(edits, as_of, CHART_MINUTES, FEED_SIZE)
+    return dashboard.dashboard_snapshot(tables, as_of)
 
 
 DASHBOARD_SNAPSHOT_SQL = f"""

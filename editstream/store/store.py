@@ -84,9 +84,14 @@ class Store:
             return 0
         return markers[-1].version if markers[-1].finished else markers[-1].version - 1
 
+    def _marker_of(self, job: str) -> _Marker | None:
+        own = (marker for marker in self._markers() if marker.name.rpartition("-")[0] == job)
+        return next(own, None)
+
     def is_open(self, job: str) -> bool:
         """Whether `job` has begun a load and not finished it."""
-        return any(m.name.startswith(f"{job}-") and not m.finished for m in self._markers())
+        marker = self._marker_of(job)
+        return marker is not None and not marker.finished
 
     def read(self, spec: TableSpec, period: Period = ALL_TIME) -> DataFrame:
         return self.table(spec).read(period, up_to=self.version())
@@ -120,8 +125,9 @@ class Store:
         return True
 
     def run(self, job: str, write: Callable[[Load], object]) -> None:
-        """Run `write` as a new load each time; after a stop, the same `job` redoes the open one."""
-        self.apply(f"{job}-{self.version() + 1}", write)
+        """Run `write` as a new load each time; after a stop, the same `job` redoes its open one."""
+        earlier = self._marker_of(job)
+        self.apply(f"{job}-{self.version() + 1}", write, follows=earlier and earlier.name)
 
 
 @dataclass(frozen=True)

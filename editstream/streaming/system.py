@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from editstream.reports.dashboard import recent_store, top_articles
+from editstream.reports import dashboard
 from editstream.sources.topic import Topic
 from editstream.store.store import Store
 from editstream.streaming.producer import start_producer
@@ -24,4 +24,4 @@ def catch_up(
     position = store.checkpoint_path("producer")
     start_producer(frames, topic, position, AVAILABLE_NOW).awaitTermination()
     start_topic_ingest(topic.stream(store.spark), store, AVAILABLE_NOW).awaitTermination()
-    return top_articles(recent_store(store, as_of).article_counts, as_of)
+    return dashboard.read(store, "articles", as_of)

@@ -84,6 +84,18 @@ def test_sql_parameters_are_values(spark):
 def test_a_store_answers_like_its_history(spark, awkward_dir, tmp_path):
     history, store = read_edits(spark, awkward_dir), Store(spark, tmp_path)
     rebuild_store(store, history)
-    expected = plans.dashboard_snapshot(spark, awkward_dir)
-    assert_same_rows(dashboard.read(store, "dashboard", latest(history)), expected)
-    assert_same_rows(dashboard.read(store, "feed", limit=7), plans.live_feed(spark, awkward_dir, 7))
+    queries = {
+        "health": plans.store_health,
+        "feed": plans.live_feed,
+        "velocity": plans.edit_velocity,
+        "totals": plans.bot_vs_human,
+        "spikes": plans.active_spikes,
+        "articles": plans.top_articles,
+        "languages": plans.top_languages,
+        "dashboard": plans.dashboard_snapshot,
+    }
+    as_of = latest(history)
+    for name in dashboard.READS:
+        assert_same_rows(dashboard.read(store, name, as_of), queries[name](spark, awkward_dir))
+    longer = dashboard.read(store, "articles", as_of, minutes=120, limit=3)
+    assert_same_rows(longer, plans.top_articles(spark, awkward_dir, minutes=120, limit=3))
