@@ -23,18 +23,29 @@ from editstream.session import build_session
 from editstream.sources import feed, polls
 from editstream.sources.database import Database
 from editstream.sources.folders import comfortable_read_bytes, stream_folder
-from editstream.sources.topic import edits_to_messages, topic_at
+from editstream.sources.topic import decode_edits, edits_to_messages, topic_at
 from editstream.store.compaction import compact
 from editstream.store.snapshot import Snapshot
 from editstream.store.store import Store
+from editstream.streaming.alerts import start_alert_lifecycle
+from editstream.streaming.languages import start_rolling_languages
+from editstream.streaming.minutes import start_minute_stats
 from editstream.streaming.poll_ingest import start_poll_ingest
 from editstream.streaming.producer import start_producer
+from editstream.streaming.responses import start_new_page_responses
 from editstream.streaming.runner import AVAILABLE_NOW, TRIGGER
 from editstream.streaming.system import catch_up
 from editstream.streaming.topic_ingest import start_topic_ingest
 
 Options = argparse.Namespace
 
+_CONSUMERS = {
+    "minute-stats": start_minute_stats,
+    "languages": start_rolling_languages,
+    "alerts": start_alert_lifecycle,
+    "responses": start_new_page_responses,
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the modules in `editstream.plans`, by name."""
@@ -71,6 +82,14 @@ def _ingest_topic(spark: SparkSession, options: Options) -> None:
     start_topic_ingest(messages, store, options.trigger, options.min_edits).awaitTermination()
 
 
+def _consume(spark: SparkSession, options: Options) -> None:
+    """Keep one of the further tables current from the topic, in a store of its own."""
+    messages = topic_at(options.topic, options.starting_offsets).stream(spark)
+    start_job = _CONSUMERS[options.job]
+    stream = messages if start_job is start_alert_lifecycle else decode_edits(messages)
+    start_job(stream, Store(spark, options.store), trigger=options.trigger).awaitTermination()
+
+
 def _ingest_polls(spark: SparkSession, options: Options) -> None:
     """Keep the four tables current from landed poll responses."""
 
@@ -152,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     capture = _option("--capture", "the frames are text files, not Parquet", action="store_true")
     landing = _option("--landing", "the folder in which poll responses land", required=True)
     trigger = _option("--trigger", f"an interval, or {AVAILABLE_NOW}", default=TRIGGER)
+    offsets = _option("--starting-offsets", "where a new job starts on a broker", default="latest")
     as_of = _option("--as-of", "an ISO 8601 time; default now", type=datetime.fromisoformat)
     output = _option("--output", "a new folder for the result as Parquet; default print as JSON")
     commands = {
@@ -166,9 +186,10 @@ def _parser() -> argparse.ArgumentParser:
             topic,
             store,
             trigger,
-            _option("--starting-offsets", "where a new job starts on a broker", default="latest"),
+            offsets,
             _option("--min-edits", "a spike's edits per batch", type=int, default=BATCH_MIN_EDITS),
         ],
+        _consume: [_option("job", "the table", choices=_CONSUMERS), topic, store, trigger, offsets],
         _ingest_polls: [
             landing,
             store,

@@ -17,17 +17,15 @@ from editstream.store.store import Load, Store
 
 
 def rebuild_store(store: Store, history: DataFrame) -> bool:
-    """Create the four tables if absent and bring them up to `history`. True if anything was to do.
-
-    The load is named after the history's size and last edit, so the same history is taken once.
-    """
+    """Create the four tables if absent and bring them up to `history`; False if they were."""
     store.create(*DASHBOARD_TABLES)
     edits = EDITS.shape(history)
-    size, last_edit, incomplete = edits.agg(
-        F.count("*"), F.max("edit_id"), F.count(EDITS.first_null())
-    ).first()
-    if incomplete:
-        raise ValueError(f"{incomplete} edits lack a required column; set them aside with conform")
+    census = (F.count("*"), F.max("edit_id"), F.count(EDITS.first_null()).alias("incomplete"))
+    wanted = edits.agg(*census).first()
+    if wanted.incomplete:
+        raise ValueError(f"{wanted.incomplete} edits lack a required column; see TableSpec.conform")
+    if store.read(EDITS).agg(*census).first() == wanted:
+        return False
 
     def fill(load: Load) -> None:
         missing = edits.join(load.stored(EDITS), "edit_id", "left_anti")
@@ -40,7 +38,8 @@ def rebuild_store(store: Store, history: DataFrame) -> bool:
                 partial(load.replace, SPIKES, spike_alerts(counts)),
             )
 
-    return store.apply(f"rebuild-{size}-{last_edit}", fill)
+    store.run("rebuild", fill)
+    return True
 
 
 def rebuild_minute_stats(store: Store, edits: DataFrame) -> None:

@@ -21,7 +21,7 @@ from editstream.functions.times import (
 from editstream.operators.rollups import minute_stats
 from editstream.operators.spikes import ALERT_LIFE_MINUTES, expired
 from editstream.schema.tables import ARTICLE, EDIT_FIELDS, EDITS, MINUTE_STATS, POLL_EDITS, SPIKES
-from editstream.session import cached
+from editstream.session import broadcast_if_small, cached
 from editstream.sources import polls
 from editstream.store.period import Period
 from editstream.store.store import Load, Store
@@ -43,9 +43,10 @@ def repair_minutes(store: Store, edits: DataFrame, late: DataFrame) -> DataFrame
     Returns each such minute's edits and distinct editors before and after.
     """
     minute = minute_of("event_time").alias("window_start")
-    touched = late.select(minute).distinct()
+    touched = broadcast_if_small(late.select(minute).distinct(), max_rows=2_000_000)
     before = store.read(MINUTE_STATS)
-    recounted = minute_stats(edits.select("*", minute).join(touched, "window_start", "left_semi"))
+    nearby = edits.where(Period.covering(late, "event_time", margin=MINUTE).holds("event_time"))
+    recounted = minute_stats(nearby.select("*", minute).join(touched, "window_start", "left_semi"))
     store.run("repair-minutes", lambda load: load.upsert(MINUTE_STATS, recounted))
     figures = ("window_start", "total_edits", "unique_editors")
     after = store.last_changes(MINUTE_STATS).select(*figures)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from editstream.session import cached, materialize
 
+# The fewest edges worth a task of their own, and the most of one node that share a join key.
 TASK_EDGES = 10_000
 LANE_EDGES = 250_000
+
 STEPS_PER_CHECKPOINT = 8
 
 
@@ -20,7 +22,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor, long chains too (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
     """
     edges = materialize(_simplified(edges))
-    nobody = edges.toDF("node", "component").limit(0)
     renamings = []
     while not edges.isEmpty():
         names = materialize(_lowest_neighbours(edges, seed=len(renamings)))
@@ -29,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.join(names.toDF(end, "_new"), end).withColumn(end, F.col("_new"))
             edges = edges.drop("_new")
         edges = materialize(_simplified(edges))
-    components = nobody
+    components = edges.toDF("node", "component").limit(0)
     for names in reversed(renamings):
         later = components.toDF("component", "_final")
         components = names.join(later, "component", "left").select(

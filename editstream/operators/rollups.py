@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editstream.functions.aggregates import edit_counters
+from editstream.functions.aggregates import COUNTERS, edit_counters, sums
 from editstream.functions.times import MINUTE, slot_number, slot_start
 from editstream.operators.spikes import BATCH_MIN_EDITS, MINUTE_MIN_EDITS, flag_spikes
 from editstream.schema.tables import ARTICLE
@@ -25,13 +25,27 @@ def minute_stats(
 
     `top_language` is the language of the window's first edit to arrive. That is the lowest
     `edit_id` unless an `arrival` position is given, whose lowest is then kept as `first_arrival`.
+    Picking a text inside the main aggregate would make Spark sort all edits, so the language is
+    picked among per-language totals.
     """
-    first = [F.min_by("language", "edit_id" if arrival is None else arrival).alias("top_language")]
-    if arrival is not None:
-        first.append(F.min(arrival).alias("first_arrival"))
-    return edits.groupBy(*by, slot_start(time, width).alias("window_start")).agg(
-        *edit_counters(), F.count_distinct("user_name").alias("unique_editors"), *first
+    keys = [*by, "window_start"]
+    windowed = edits.withColumn("window_start", slot_start(time, width))
+    position = F.col("edit_id") if arrival is None else arrival
+    totals = (
+        windowed.groupBy(*keys, "language")
+        .agg(*edit_counters(), F.min(position).alias("position"))
+        .groupBy(*keys)
+        .agg(
+            *sums(*COUNTERS),
+            F.min_by("language", "position").alias("top_language"),
+            F.min("position").alias("first_arrival"),
+        )
     )
+    editors = windowed.groupBy(*keys).agg(F.count_distinct("user_name").alias("unique_editors"))
+    stats = totals.join(editors, keys, "left").select(
+        *keys, *COUNTERS, "unique_editors", "top_language", "first_arrival"
+    )
+    return stats.drop("first_arrival") if arrival is None else stats
 
 
 def batch_article_counts(edits: DataFrame, min_edits: int = BATCH_MIN_EDITS) -> DataFrame:

@@ -17,7 +17,7 @@ from editstream.functions.fields import or_zero
 from editstream.operators.columns import with_computed
 
 MIN_PIECE_ROWS = 100_000
-MAX_PIECES = 4096
+MAX_PIECES = 32_768
 SAMPLES_PER_PIECE = 16
 
 _PIECE = "_piece"

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editstream.functions.fields import editor_of
-from editstream.functions.times import DAY, MINUTE, hour_of, slot_number, slot_start, slot_time
+from editstream.functions.times import (
+    DAY,
+    MINUTE,
+    floor_div,
+    hour_of,
+    slot_number,
+    slot_start,
+    slot_time,
+)
 from editstream.schema.spec import TableSpec
 from editstream.session import materialize
 from editstream.store.store import Load
@@ -36,10 +44,6 @@ def distinct_sketch(*columns: str, precision: int = DISTINCT_PRECISION) -> Colum
     return F.hll_sketch_agg(item, precision)
 
 
-def _estimate(sketches: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
-
-
 def add_editor_sketches(load: Load, edits: DataFrame) -> None:
     """Merge `edits` into the stored edit count and editor sketch of each wiki and hour."""
     hourly = edits.groupBy("wiki", hour_of("event_time").alias("hour_start")).agg(
@@ -60,14 +64,20 @@ def unique_editors(sketches: DataFrame) -> DataFrame:
         .agg(
             F.min(F.coalesce("start", day)).alias("period_start"),
             F.sum("edits").alias("edits"),
-            _estimate("editors").alias("editors_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("editors")).alias("editors_estimate"),
         )
         .drop("start")
     )
 
 
 def approx_rolling_editors(edits: DataFrame, minutes: int = 30) -> DataFrame:
-    """At every minute with edits, the distinct editors and articles of the trailing `minutes`."""
+    """At every minute with edits, the distinct editors and articles of the trailing `minutes`.
+
+    Minute sketches are united within blocks of time, each with a copy of the minutes before it.
+    """
+    minute, block_minutes = F.col("minute"), 4 * minutes
+    own_block, last_block = (floor_div(minute + ahead, block_minutes) for ahead in (0, minutes - 1))
+    span = Window.partitionBy("block").orderBy(minute).rangeBetween(1 - minutes, 0)
     return (
         edits.groupBy(slot_number("event_time", MINUTE).alias("minute"))
         .agg(
@@ -75,16 +85,18 @@ def approx_rolling_editors(edits: DataFrame, minutes: int = 30) -> DataFrame:
             distinct_sketch("user_name").alias("editors"),
             distinct_sketch("title", "wiki").alias("articles"),
         )
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
-        .groupBy(slot_time(F.col("minute") + F.col("age"), MINUTE).alias("window_start"))
-        .agg(
-            F.min("age").alias("quiet_for"),
-            F.sum("edits").alias(f"edits_{minutes}"),
-            _estimate("editors").alias("editors_estimate"),
-            _estimate("articles").alias("articles_estimate"),
+        .withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        .select(
+            (F.col("block") == own_block).alias("is_own"),
+            slot_time(minute, MINUTE).alias("window_start"),
+            F.sum("edits").over(span).alias(f"edits_{minutes}"),
+            *(
+                F.hll_sketch_estimate(F.hll_union_agg(name).over(span)).alias(f"{name}_estimate")
+                for name in ("editors", "articles")
+            ),
         )
-        .where(F.col("quiet_for") == 0)
-        .drop("quiet_for")
+        .where("is_own")
+        .drop("is_own")
     )
 
 

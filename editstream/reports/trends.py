@@ -130,27 +130,26 @@ def top_articles_history(
 def activity_summary(edits: DataFrame) -> DataFrame:
     """Totals per date and wiki, per date, per wiki and overall, with exact distinct counts.
 
-    Counters, editors and articles are each reduced to date and wiki before they are multiplied out
-    to the four levels; one cube with two distinct counts would copy every edit twelve times.
+    One cube with two distinct counts would copy every edit twelve times. Here each figure is first
+    reduced as far as it can be; articles, which belong to one wiki, even add up across wikis.
     """
     dated = edits.withColumn("event_date", date_of("event_time"))
     cell = ("event_date", "wiki")
-    level = F.get(F.lit(["date_wiki", "date", "wiki", "all"]), F.grouping_id().cast("int"))
+    counters = dated.groupBy(*cell).agg(*edit_counters(), net_bytes())
+    editors = dated.select(*cell, "user_name").distinct()
+    articles = dated.groupingSets([cell, ["wiki"]], *cell).agg(
+        F.count_distinct("title").alias("articles")
+    )
     parts = [
-        (dated.groupBy(*cell).agg(*edit_counters(), net_bytes()), sums(*COUNTERS, "net_bytes")),
-        (
-            dated.select(*cell, "user_name").distinct(),
-            [F.count_distinct("user_name").alias("unique_editors")],
-        ),
-        (
-            dated.select(*cell, "title", F.col("wiki").alias("home")).distinct(),
-            [F.count_distinct("title", "home").alias("articles")],
-        ),
+        counters.cube(*cell).agg(*sums(*COUNTERS, "net_bytes")),
+        editors.cube(*cell).agg(F.count_distinct("user_name").alias("unique_editors")),
+        articles.groupingSets([cell, ["event_date"]], *cell).agg(*sums("articles")),
     ]
-    cubes = (rows.cube(*cell).agg(level.alias("level"), *figures) for rows, figures in parts)
+    by_date, by_wiki = (F.col(column).isNotNull() for column in cell)
+    level = F.when(by_date & by_wiki, "date_wiki").when(by_date, "date").when(by_wiki, "wiki")
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), cubes)
-        .groupBy("level", *cell)
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .groupBy(level.otherwise("all").alias("level"), *cell)
         .agg(*sums(*COUNTERS, "unique_editors", "articles", "net_bytes"))
     )
 

@@ -92,10 +92,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while several actions read them."""
+    """Keep `rows` on the executors while several actions read them.
+
+    The cache is filled at once, so that concurrent actions do not race to fill it. Writing to a
+    table empties the caches that were read from it, so such a write should come last.
+    """
     apply_required_settings(rows.sparkSession)
     rows.persist()
     try:
+        rows.write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from editstream.files import Location
 from editstream.functions.times import iso_time, parse_time, slot_number, slot_start, slot_time
 from editstream.operators.columns import with_computed
 from editstream.schema.tables import EDIT_FIELDS, TOPIC_EDITS, edit_id_of
@@ -118,6 +119,8 @@ class FolderTopic:
         return stream_folder(spark, self.path, MESSAGE_SCHEMA, comfortable_read_bytes(spark))
 
     def publish(self, messages: DataFrame) -> None:
+        if Location(messages.sparkSession, f"{self.path}/_spark_metadata").exists():
+            raise ValueError(f"a stream publishes to {self.path}; readers would see only its files")
         messages.write.parquet(self.path, mode="append", compression="zstd")
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:

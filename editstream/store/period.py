@@ -54,7 +54,7 @@ class Period:
 
     def holds(self, column: str) -> Column:
         """The bounds as a predicate that Parquet can skip row groups with."""
-        condition = F.lit(True)
+        condition = F.lit(self.days != frozenset())
         if self.first is not None:
             condition &= F.col(column) >= F.timestamp_micros(F.lit(self.first))
         if self.last is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editstream.operators.rollups import batch_article_counts, minute_stats
 from editstream.operators.spikes import spike_alerts
-from editstream.schema.tables import DASHBOARD_TABLES
+from editstream.schema.tables import ARTICLE_COUNTS, DASHBOARD_TABLES, EDITS, MINUTE_STATS, SPIKES
 from editstream.sources.database import Database
 from editstream.store.store import Store
 
@@ -35,10 +35,10 @@ class Snapshot(NamedTuple):
     def of_database(cls, spark: SparkSession, database: Database) -> Snapshot:
         """The tables as `export` wrote them."""
         return cls(
-            *(
-                database.read(spark, spec.name, "batch_id" if "batch_id" in spec.columns else None)
-                for spec in DASHBOARD_TABLES
-            )
+            database.read(spark, EDITS.name, split_by="edit_id"),
+            database.read(spark, MINUTE_STATS.name),
+            database.read(spark, ARTICLE_COUNTS.name, split_by="batch_id"),
+            database.read(spark, SPIKES.name, split_by="batch_id"),
         )
 
     def export(self, database: Database) -> None:

@@ -80,10 +80,10 @@ def _store_read(load: Load, batch: DataFrame, rule: RunRule) -> None:
         ):
             run_together(
                 batch.sparkSession,
-                partial(load.upsert, RUNS, runs, removed=reopened),
                 partial(_update_alerts, load, runs, reopened, rule, newest_message),
                 partial(load.append, CLOCK, batch.agg(F.max("appended_at").alias("appended_at"))),
             )
+            load.upsert(RUNS, runs, removed=reopened)
 
 
 def _update_alerts(

@@ -4,7 +4,20 @@ import pytest
 
 from editstream.cli import main
 from editstream.sources.feed import write_capture
-from tests.support import Landing, as_frame, change, frame, iso, listed, page
+from editstream.store.store import Store
+from editstream.streaming.alerts import RUN_ALERTS
+from tests.support import (
+    Landing,
+    as_frame,
+    change,
+    frame,
+    iso,
+    listed,
+    message,
+    page,
+    record,
+    values,
+)
 
 
 @pytest.fixture
@@ -32,6 +45,8 @@ def test_from_capture_files_to_the_dashboard(spark, run, tmp_path):
     run("expire-alerts", *store, "--as-of", "2999-01-01")
     run("compact", *store)
     assert run("read", "spikes", *store) == []
+    with pytest.raises(ValueError):
+        run("replay", *store, "--topic", tmp_path / "topic")
     statement = "SELECT count(*) AS edits FROM edits WHERE wiki = :wiki"
     assert run("sql", statement, "wiki=dewiki", *store) == [{"edits": 22}]
 
@@ -48,6 +63,13 @@ def test_wikis_that_land_apart_are_merged_and_can_be_replayed(spark, run, tmp_pa
     assert [(row["language"], row["edit_count"]) for row in languages] == [("de", 1), ("fr", 1)]
 
 
+def test_a_further_consumer_keeps_its_own_store(spark, run, tmp_path):
+    Landing(spark, tmp_path / "topic", "topic_messages").land([message(record())] * 5)
+    store = ("--store", tmp_path / "store")
+    run("consume", "alerts", "--topic", tmp_path / "topic", *store, "--trigger", "available-now")
+    assert values(Store(spark, store[1]).read(RUN_ALERTS), "edits", "is_active") == [(5, True)]
+
+
 def test_a_result_can_be_written_as_parquet(spark, run, awkward_dir, tmp_path):
     assert run("query", "live_feed", "--data", awkward_dir, "--output", tmp_path / "feed") == []
     assert spark.read.parquet(str(tmp_path / "feed")).count() == 50

@@ -5,6 +5,7 @@ from editstream.jobs.rebuild import rebuild_store
 from editstream.operators.recency import latest
 from editstream.plans import dashboard as plans
 from editstream.reports import dashboard
+from editstream.reports.recent import recent_article_counts
 from editstream.sources.datasets import read_edits
 from editstream.store.snapshot import Snapshot
 from editstream.store.store import Store
@@ -48,7 +49,7 @@ def test_a_spike_takes_more_than_ten_edits_of_one_article_in_one_batch(spark):
 
 def test_one_late_edit_dates_its_whole_group(spark):
     edits = edits_frame(spark, [edit(3600), edit(0, arrived=3600), edit(3600, title="Beta")])
-    counts = dashboard.recent_article_counts(edits, at(3610), minutes=15)
+    counts = recent_article_counts(edits, at(3610), minutes=15)
     assert values(dashboard.top_articles(counts, at(3610)), "title") == [("Beta",)]
 
 
