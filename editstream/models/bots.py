@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from editstream.functions.fields import edit_size, editor_of, or_empty, or_zero
 from editstream.functions.times import date_of, hour_of
 from editstream.models.training import fit_probability, last_day_start
+from editstream.operators.skew import salted_join
 from editstream.schema.tables import ARTICLE
 from editstream.session import materialize
 
@@ -59,9 +60,9 @@ def editor_habits(edits: DataFrame) -> DataFrame:
 def learn_bot_edits(edits: DataFrame, test_start: datetime | None = None) -> DataFrame:
     """Learn the bot flag from the edits before `test_start` and score all the others."""
     is_earlier = F.col("event_time") < (test_start or last_day_start(edits))
-    described = edits.withColumn("hour", hour_of("event_time")).join(
-        materialize(editor_habits(edits)), ["user_name", "hour"], "left"
-    )
+    hourly = edits.withColumn("hour", hour_of("event_time"))
+    habits = materialize(editor_habits(edits))
+    described = salted_join(hourly.fillna({"user_name": ""}), habits, ["user_name", "hour"], "left")
     traits = _traits()
     features = {
         **traits,

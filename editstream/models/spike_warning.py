@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editstream.functions.fields import or_zero
+from editstream.functions.fields import or_empty, or_zero
 from editstream.functions.times import (
     MINUTE,
     hour_of,
@@ -17,6 +17,7 @@ from editstream.functions.times import (
     slot_number,
 )
 from editstream.models.training import fit_probability, last_day_start
+from editstream.operators.skew import salted_join
 from editstream.operators.spikes import MINUTE_MIN_EDITS
 from editstream.schema.tables import ARTICLE
 from editstream.session import materialize
@@ -27,14 +28,14 @@ LOOKBACK_MINUTES = (1, 5, 60, 1440)
 
 def with_experience(edits: DataFrame) -> DataFrame:
     """Add how many edits each edit's user had made before that hour; newcomers flock to news."""
-    hourly = edits.withColumn("hour", hour_of("event_time"))
-    so_far = F.sum("count").over(Window.partitionBy("user_name").orderBy("hour"))
+    hourly = edits.withColumns({"user": or_empty("user_name"), "hour": hour_of("event_time")})
+    so_far = F.sum("count").over(Window.partitionBy("user").orderBy("hour"))
     experience = (
-        hourly.groupBy("user_name", "hour")
+        hourly.groupBy("user", "hour")
         .count()
-        .select("user_name", "hour", (so_far - F.col("count")).alias("experience"))
+        .select("user", "hour", (so_far - F.col("count")).alias("experience"))
     )
-    return hourly.join(experience, ["user_name", "hour"], "left")
+    return salted_join(hourly, experience, ["user", "hour"])
 
 
 def spike_cases(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) -> DataFrame:
@@ -47,7 +48,7 @@ def spike_cases(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) -> DataFram
         F.count_if("is_bot").alias("bot_edits"),
         F.count_if("is_new_page").alias("new_pages"),
         F.max("event_time").alias("last_edit"),
-        F.avg(F.log1p(or_zero("experience"))).alias("experience"),
+        F.avg(F.log1p("experience")).alias("experience"),
     )
     timeline = Window.partitionBy(*ARTICLE).orderBy(slot_number("window_start", MINUTE))
 

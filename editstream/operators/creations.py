@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from editstream.functions.fields import editor_of
 from editstream.functions.times import shifted, slot_number, slots_between
+from editstream.operators.skew import salted_join
 from editstream.schema.tables import ARTICLE
 
 
@@ -24,13 +25,13 @@ def creations_of(edits: DataFrame) -> DataFrame:
 def edits_after_creation(creations: DataFrame, edits: DataFrame, within: timedelta) -> DataFrame:
     """Pair each creation with its article's other edits from `created_at` to `within` later.
 
-    The join key includes the time slot, so a busy article's edits stay spread over many tasks.
+    The join key includes the time slot, so a creation meets only the edits near it.
     """
     deadline = shifted("created_at", within)
     slots = creations.withColumn("slot", F.explode(slots_between("created_at", deadline, within)))
     later = edits.where(~F.col("is_new_page")).withColumn("slot", slot_number("event_time", within))
     in_time = F.col("event_time").between(F.col("created_at"), deadline)
-    return later.join(slots, [*ARTICLE, "slot"]).where(in_time).drop("slot")
+    return salted_join(later, slots, [*ARTICLE, "slot"]).where(in_time).drop("slot")
 
 
 def by_another_editor() -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editstream.operators.skew import salted_join
 from editstream.session import cached, materialize
 
 # The fewest edges worth a task of their own, and the most of one node that share a join key.
@@ -21,15 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and drops the edges that became loops. Hashing afresh each time shrinks any graph by a constant
     factor, long chains too (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
     """
-    edges = materialize(_simplified(edges))
+    edges = materialize(_simplified(edges, "source", "target"))
     renamings = []
     while not edges.isEmpty():
         names = materialize(_lowest_neighbours(edges, seed=len(renamings)))
         renamings.append(names)
-        for end in ("source", "target"):
-            edges = edges.join(names.toDF(end, "_new"), end).withColumn(end, F.col("_new"))
-            edges = edges.drop("_new")
-        edges = materialize(_simplified(edges))
+        renamed = edges
+        for end, far_end in (("source", "target"), ("target", "source")):
+            new_names = names.toDF(end, f"new_{end}")
+            renamed = salted_join(renamed, new_names, [end], salt=far_end, sampled=edges)
+        edges = materialize(_simplified(renamed, "new_source", "new_target"))
     components = edges.toDF("node", "component").limit(0)
     for names in reversed(renamings):
         later = components.toDF("component", "_final")
@@ -39,10 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    lower, higher = F.least("source", "target"), F.greatest("source", "target")
-    ends = lower.alias("source"), higher.alias("target")
-    return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
+def _simplified(edges: DataFrame, *ends: str) -> DataFrame:
+    """Each undirected edge between the columns `ends` once, without loops."""
+    ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+    return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -105,16 +107,13 @@ def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges between node ids with their share of the source's score. A hub's edges get lanes."""
     sources = nodes.select(F.col("node").alias("source"), "id", "weight_out", "lanes")
     targets = nodes.select("node", "id", "lanes").toDF("target", "target_id", "target_lanes")
-    return (
-        edges.join(sources, "source")
-        .join(targets, "target")
-        .select(
-            "id",
-            F.pmod(F.xxhash64("target_id"), "lanes").alias("lane"),
-            "target_id",
-            "target_lanes",
-            (F.col("weight") / F.col("weight_out")).alias("share"),
-        )
+    sent = salted_join(edges, sources, ["source"], salt="target")
+    return salted_join(sent, targets, ["target"], salt="source", sampled=edges).select(
+        "id",
+        F.pmod(F.xxhash64("target_id"), "lanes").alias("lane"),
+        "target_id",
+        "target_lanes",
+        (F.col("weight") / F.col("weight_out")).alias("share"),
     )
 
 

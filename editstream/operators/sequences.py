@@ -10,15 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from editstream.functions.fields import or_zero
 from editstream.operators.columns import with_computed
-
-MIN_PIECE_ROWS = 100_000
-MAX_PIECES = 32_768
-SAMPLES_PER_PIECE = 16
+from editstream.operators.skew import describe_hot_keys
 
 _PIECE = "_piece"
 
@@ -39,26 +36,22 @@ class Sequences:
         return cls(rows.withColumn(_PIECE, piece), keys, order)
 
     @classmethod
-    def balanced(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        piece_rows: int | None = None,
-    ) -> Sequences:
-        """Cut only the keys that hold more than a task's fair share of the rows.
-
-        A sample picks the cut points. It decides how work is spread, never what the result is.
-        """
-        spark = rows.sparkSession
-        total = rows.count()
-        piece_rows = max(piece_rows or fair_share(spark, total), total // MAX_PIECES)
-        if total <= 2 * piece_rows:
-            return cls(rows, keys, order)
-        # Fetching the cut points fixes them for every later pass; the sample's limit bounds them.
-        cuts = _cut_points(rows, keys, order, piece_rows).toArrow()
-        if cuts.num_rows == 0:
+    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Cut only the keys that hold more than a task's fair share of the rows."""
+
+        def cut_points(sample: DataFrame, per_piece: int) -> DataFrame:
+            position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+            return (
+                sample.withColumn("_position", position)
+                .where(F.col("_position") % per_piece == 0)
+                .groupBy(*keys)
+                .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+            )
+
+        cuts = describe_hot_keys(rows.select(*keys, *order), cut_points)
+        if cuts is None:
             return cls(rows, keys, order)
+        spark = rows.sparkSession
         most = max(len(points) for points in cuts["_cuts"])
         with_cuts = rows.join(F.broadcast(spark.createDataFrame(cuts)), list(keys), "left")
         return cls(_bisect(with_cuts, F.struct(*order), most), keys, order)
@@ -115,29 +108,6 @@ class Sequences:
         return rows.join(carried, [*self.keys, _PIECE], "left")
 
 
-def fair_share(spark: SparkSession, total_rows: int) -> int:
-    """The size of piece at which every shuffle task gets a few, so that they even out."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(MIN_PIECE_ROWS, total_rows // (4 * tasks))
-
-
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int
-) -> DataFrame:
-    """For each hot key, `_cuts`: the sorted positions at which its next piece begins."""
-    every = min(SAMPLES_PER_PIECE, piece_rows)
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return (
-        rows.select(*keys, *order)
-        .sample(every / piece_rows, seed=0)
-        .limit(2 * SAMPLES_PER_PIECE * MAX_PIECES)
-        .withColumn("_position", position)
-        .where(F.col("_position") % every == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    )
-
-
 def _bisect(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
     """Number a row's piece by binary search in its `_cuts`; null for keys that are not cut."""
     passed = F.col("_passed")

@@ -16,6 +16,7 @@ from editstream.operators.intervals import with_run_start
 from editstream.operators.merges import first_per_key
 from editstream.operators.ranking import top_per_group
 from editstream.operators.sequences import Sequences
+from editstream.operators.skew import salted_join
 from editstream.schema.tables import ARTICLE
 
 HALF_HOUR = timedelta(minutes=30)
@@ -57,7 +58,7 @@ def editor_sessions(edits: DataFrame, gap: timedelta = HALF_HOUR) -> DataFrame:
         "user_name", "slot", F.col("run_start").alias("session_start")
     )
     per_wiki = (
-        slotted.join(sessions, ["user_name", "slot"])
+        salted_join(slotted, sessions, ["user_name", "slot"])
         .groupBy("user_name", "session_start", "wiki")
         .agg(
             F.max("event_time").alias("session_end"),

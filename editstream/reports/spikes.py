@@ -24,6 +24,7 @@ from editstream.operators.graphs import connected_components
 from editstream.operators.intervals import with_run_start
 from editstream.operators.rollups import article_counts, spike_minutes
 from editstream.operators.sequences import Sequences
+from editstream.operators.skew import salted_join
 from editstream.operators.spikes import BATCH_MIN_EDITS, MINUTE_MIN_EDITS
 from editstream.schema.tables import ARTICLE
 from editstream.session import materialize
@@ -89,9 +90,9 @@ def spike_episodes(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) -> DataF
     )
     minutes = materialize(runs.withColumnRenamed("run_start", "started_at"))
     episode = [*ARTICLE, "started_at"]
+    timed = edits.withColumn("window_start", minute_of("event_time"))
     editors = (
-        edits.withColumn("window_start", minute_of("event_time"))
-        .join(minutes, _ARTICLE_MINUTE)
+        salted_join(timed, minutes, _ARTICLE_MINUTE)
         .groupBy(*episode)
         .agg(F.count_distinct("user_name").alias("editors"))
     )
@@ -125,9 +126,9 @@ def spike_context(
     )
     people = (
         edits.where(editor_of().isNotNull())
-        .join(alerts, _BATCH_GROUP, "left_semi")
         .groupBy(*_BATCH_GROUP, "user_name")
         .count()
+        .join(alerts, _BATCH_GROUP, "left_semi")
         .groupBy(*_BATCH_GROUP)
         .agg(
             F.count("*").alias("editors"),
@@ -153,10 +154,9 @@ def _edits_around(alerts: DataFrame, edits: DataFrame, around: timedelta) -> Dat
         *ARTICLE, F.explode(slots_between(far_before, far_after, around)).alias("slot")
     ).distinct()
     instants = (
-        edits.withColumn("slot", slot_number("event_time", around))
-        .join(nearby, [*ARTICLE, "slot"], "left_semi")
-        .groupBy(*ARTICLE, "event_time")
+        edits.groupBy(*ARTICLE, "event_time", slot_number("event_time", around).alias("slot"))
         .count()
+        .join(nearby, [*ARTICLE, "slot"], "left_semi")
     )
     ends = F.array(
         shifted(far_before, -MICROSECOND), shifted("first", -MICROSECOND), "last", far_after
@@ -241,9 +241,10 @@ def spike_story_clusters(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) ->
     sitting = ["user_name", "hour"]
     visits = (
         edits.where(editor_of().isNotNull() & ~F.col("is_bot"))
-        .withColumn("window_start", minute_of("event_time"))
+        .select(minute_of("event_time").alias("window_start"), *ARTICLE, "user_name")
+        .distinct()
         .join(minutes, _ARTICLE_MINUTE, "left_semi")
-        .select("user_name", hour_of("event_time").alias("hour"), node.alias("source"))
+        .select("user_name", hour_of("window_start").alias("hour"), node.alias("source"))
         .distinct()
     )
     links = visits.join(visits.groupBy(*sitting).agg(F.min("source").alias("target")), sitting)
@@ -256,7 +257,7 @@ def spike_story_clusters(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) ->
     stories = members.groupBy("component").agg(
         F.min("node").alias("story"), F.count("*").alias("story_size")
     )
-    return members.join(stories, "component").select(
+    return salted_join(members, stories, ["component"], salt="node").select(
         "node.*",
         F.col("story.title").alias("story_title"),
         F.col("story.wiki").alias("story_wiki"),

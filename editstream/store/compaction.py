@@ -19,7 +19,7 @@ from editstream.store.period import Period
 from editstream.store.store import Load, Store
 from editstream.store.table import REMOVED, VERSION, Table
 
-FILE_BYTES = 256 * 1024**2
+FILE_BYTES = 128 * 1024**2
 
 # A stream's latest 16 loads are folded into one, 16 of those into one, and so on. A date then has a
 # few dozen partitions at most, and a row is rewritten at most once per tier.

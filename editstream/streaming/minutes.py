@@ -14,6 +14,8 @@ from editstream.schema.tables import EDITS, LIVE_MINUTE_STATS, MINUTE_STATS
 from editstream.store.store import Load, Store
 from editstream.streaming.runner import TRIGGER, start_loads
 
+_EDITOR_LANES = 128
+
 
 def merge_minute_stats(load: Load, edits: DataFrame, arrival: Column) -> None:
     """Add a batch of edits to the stored minutes it touches, however long ago they were.
@@ -51,14 +53,17 @@ def stream_minute_stats(
 
     With a `late_limit` such as "10 minutes", Spark forgets a minute once it has closed and drops
     what still comes for it. Editors are remembered one state row each rather than as a set per
-    minute, so a busy minute's state is spread over all partitions.
+    minute, so a busy minute's state is spread over all partitions. Streaming deduplication has no
+    map-side step, so a busy editor's edits are first thinned out in separate lanes.
     """
     if late_limit is not None:
         edits = edits.withWatermark(time, late_limit)
-    minutes = edits.select(F.window(time, "1 minute"), "user_name", "is_bot", "is_new_page")
-    newcomers = minutes.select("window", "user_name").dropna().dropDuplicates()
+    minutes = edits.withColumn("window", F.window(time, "1 minute"))
+    lane = F.pmod(F.xxhash64("edit_id"), F.lit(_EDITOR_LANES)).alias("lane")
+    in_lanes = minutes.select("window", "user_name", lane).dropna().dropDuplicates()
+    newcomers = in_lanes.drop("lane").dropDuplicates()
     return (
-        minutes.drop("user_name")
+        minutes.select("window", "is_bot", "is_new_page")
         .unionByName(newcomers, allowMissingColumns=True)
         .groupBy("window")
         .agg(

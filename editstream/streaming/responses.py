@@ -18,8 +18,8 @@ from editstream.streaming.runner import TRIGGER, start_loads
 PAGE_EVENTS = TableSpec(
     "page_events",
     """
-    title STRING, wiki STRING, event_time TIMESTAMP, user_name STRING, is_bot BOOLEAN,
-    is_new_page BOOLEAN
+    edit_id BIGINT, title STRING, wiki STRING, event_time TIMESTAMP, user_name STRING,
+    is_bot BOOLEAN, is_new_page BOOLEAN
     """,
     dated_by="event_time",
 )

@@ -1,5 +1,6 @@
 """Builders for small inputs, and comparisons of results. All rows built here are made up."""
 
+import inspect
 import json
 import math
 import os
@@ -206,6 +207,11 @@ def values(result, *columns):
     return [tuple(row[column] for column in columns) for row in dicts(result)]
 
 
+def statement_of(query):
+    """The SQL constant that stands beside a named query, if there is one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
 def by_sql(data_dir, statement):
     """Run DuckDB's SQL over a data folder."""
     with duckdb.connect() as connection:

@@ -8,14 +8,29 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from editstream.operators import merges
+from editstream.operators import merges, skew
 from editstream.operators.graphs import connected_components, page_rank
 from editstream.operators.quantiles import exact_percentiles
 from editstream.operators.rollups import minute_stats
 from editstream.operators.sequences import Sequences
 from editstream.operators.spikes import running_spikes
-from editstream.plans import editors, spikes
-from tests.support import assert_same_rows, at, by_sql, dicts, edit, edits_frame, values
+from editstream.plans import editors, spikes, topic
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_sql,
+    dicts,
+    edit,
+    edits_frame,
+    statement_of,
+    values,
+)
+
+
+@pytest.fixture
+def pieces_of(monkeypatch):
+    """Sets how many rows make a key hot, so that small inputs have hot keys too."""
+    return lambda rows: monkeypatch.setattr(skew, "fair_share", lambda *_: rows)
 
 
 def test_conflict_rules(spark):
@@ -63,14 +78,15 @@ def test_the_running_rule_alerts_once_per_arrival_and_starts_over_each_minute(sp
 
 
 @pytest.mark.parametrize("piece_rows", [1, 40, 10_000])
-def test_sequences_do_not_depend_on_how_keys_are_cut(spark, piece_rows):
+def test_sequences_do_not_depend_on_how_keys_are_cut(spark, pieces_of, piece_rows):
+    pieces_of(piece_rows)
     rng = random.Random(1)
     rows = [
         (rng.choice(["hot", "hot", "", f"k{n % 50}"]), rng.randrange(3), n, rng.randrange(-5, 9))
         for n in range(600)
     ]
     frame = spark.createDataFrame(rows, "key STRING, time INT, id INT, amount INT")
-    sequences = Sequences.balanced(frame, ["key"], ["time", "id"], piece_rows)
+    sequences = Sequences.balanced(frame, ["key"], ["time", "id"])
     result = sequences.with_previous("amount").with_running_total("total", "amount").rows
     per_key, expected = defaultdict(list), {}
     for key, time, number, amount in sorted(rows):
@@ -83,29 +99,46 @@ def test_sequences_do_not_depend_on_how_keys_are_cut(spark, piece_rows):
     assert {row["id"]: (row["previous"], row["total"]) for row in found} == expected
 
 
-def test_a_hot_key_is_spread_even_if_all_its_times_are_equal(spark):
+def test_a_hot_key_is_spread_even_if_all_its_times_are_equal(spark, pieces_of):
+    pieces_of(500)
     rows = spark.range(30_000).select(
         F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"),
         F.lit(0).alias("time"),
         "id",
     )
-    pieces = Sequences.balanced(rows, ["key"], ["time", "id"], piece_rows=500).pieces
+    pieces = Sequences.balanced(rows, ["key"], ["time", "id"]).pieces
     assert pieces.groupBy("key", "_piece").count().agg(F.max("count")).first()[0] < 1500
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_uses_lanes_and_equals_the_plain_one(spark, pieces_of, capsys, how):
+    pieces_of(20)
+    number = F.col("id")
+    rows = spark.range(900).select(
+        F.when(number % 3 == 0, 0).when(number % 7 > 0, number).alias("key"), number
+    )
+    other = spark.range(600).select((number % 300).alias("key"), number.alias("other"))
+    joined = skew.salted_join(rows, other, ["key"], how, salt="id")
+    assert_same_rows(joined, rows.join(other, "key", how))
+    joined.explain()
+    assert "_lane" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
-    "query, statement",
+    "query",
     [
-        (editors.edit_wars, editors.EDIT_WARS_SQL),
-        (spikes.running_article_count, spikes.RUNNING_ARTICLE_COUNT_SQL),
+        editors.edit_wars,
+        editors.editor_sessions,
+        editors.new_page_followup,
+        spikes.running_article_count,
+        spikes.spike_episodes,
+        spikes.spike_story_clusters,
+        topic.stream_new_page_responses,
     ],
-    ids=["edit_wars", "running_article_count"],
 )
-def test_queries_stay_exact_when_hot_articles_are_cut(
-    spark, awkward_dir, monkeypatch, query, statement
-):
-    monkeypatch.setattr("editstream.operators.sequences.fair_share", lambda *_: 2)
-    assert_same_rows(query(spark, awkward_dir), by_sql(awkward_dir, statement))
+def test_queries_stay_exact_when_hot_keys_are_split(spark, awkward_dir, pieces_of, query):
+    pieces_of(1)
+    assert_same_rows(query(spark, awkward_dir), by_sql(awkward_dir, statement_of(query)))
 
 
 def test_exact_percentiles(spark):
@@ -153,7 +186,8 @@ def test_page_rank_with_a_hub_in_lanes_a_trap_and_dead_ends(spark):
     assert scores == pytest.approx(exact_scores(weights), rel=0.01)
 
 
-def test_attention_rank(spark, awkward_dir):
+def test_attention_rank(spark, awkward_dir, pieces_of):
+    pieces_of(10)
     statement = "FROM edits WHERE user_name <> '' AND NOT is_bot ORDER BY event_time, edit_id"
     last, moves = {}, defaultdict(int)
     for row in by_sql(awkward_dir, statement).to_pylist():

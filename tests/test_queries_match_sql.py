@@ -1,17 +1,12 @@
 """Every query that has a statement in DuckDB's SQL must return exactly that statement's rows."""
 
-import inspect
-
 import pytest
 
 from editstream.cli import named_queries
-from tests.support import assert_same_rows, by_sql
+from tests.support import assert_same_rows, by_sql, statement_of
 
 QUERIES = named_queries()
-STATEMENTS = {
-    name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
-    for name, query in QUERIES.items()
-}
+STATEMENTS = {name: statement_of(query) for name, query in QUERIES.items()}
 STATED = [name for name, statement in STATEMENTS.items() if statement]
 
 

@@ -189,8 +189,8 @@ def test_a_late_limit_keeps_timely_edits_and_forgets_closed_minutes(topic, store
         query = drain(minutes.start_minute_stats, edits, store)
     stats = values(store.read(MINUTE_STATS), "window_start", "total_edits", "unique_editors")
     assert sorted(stats) == [(at(0), 1, 1), (at(600), 3, 2), (at(1200), 1, 1)]
-    open_minutes, their_editors = 2, 3
-    assert state_rows(query) == open_minutes + their_editors
+    open_minutes, their_editors, their_lanes = 2, 3, 3
+    assert state_rows(query) == open_minutes + their_editors + their_lanes
 
 
 def test_state_catches_up_after_a_crash_between_store_and_checkpoint(topic, store, monkeypatch):
