@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from editstream.jobs import upkeep
@@ -10,10 +12,11 @@ from editstream.reports import ingest
 from editstream.schema.tables import ARTICLE, ARTICLE_COUNTS, MINUTE_STATS, POLL_EDITS, SPIKES
 from editstream.session import work_folder
 from editstream.sources import polls
-from editstream.sources.datasets import read_dataset, read_edits, stream_dataset
+from editstream.sources.datasets import read_dataset, read_edits
 from editstream.store.store import Store
 from editstream.streaming import changes, drill
 from editstream.streaming.poll_ingest import start_poll_ingest
+from editstream.streaming.replay import replay_in_order
 from editstream.streaming.runner import AVAILABLE_NOW
 
 _POLLED_EDIT = (
@@ -36,8 +39,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str) -> Store:
     store = Store.temporary(spark)
-    pages = stream_dataset(spark, data_dir, "poll_pages", in_order=True)
-    start_poll_ingest(pages, store, AVAILABLE_NOW).awaitTermination()
+    job = partial(start_poll_ingest, store=store, trigger=AVAILABLE_NOW)
+    replay_in_order(spark, data_dir, "poll_pages", "polled_at", job)
     return store
 
 
@@ -158,12 +161,15 @@ FROM distinct_polls LEFT JOIN per_poll USING (poll_id) GROUP BY 1, 2
 
 def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each polled change once, remembering changes for a fixed horizon only."""
-    folder = work_folder(spark, "changes")
-    pages = stream_dataset(spark, data_dir, "poll_pages", in_order=True)
-    changes.start_distinct_changes(
-        pages, f"{folder}/emitted", f"{folder}/checkpoint", trigger=AVAILABLE_NOW
-    ).awaitTermination()
-    return spark.read.schema(changes.CHANGE_SCHEMA).parquet(f"{folder}/emitted")
+    emitted, position = work_folder(spark, "changes"), work_folder(spark, "position")
+    job = partial(
+        changes.start_distinct_changes,
+        folder=emitted,
+        checkpoint_path=position,
+        trigger=AVAILABLE_NOW,
+    )
+    replay_in_order(spark, data_dir, "poll_pages", "polled_at", job)
+    return spark.read.schema(changes.CHANGE_SCHEMA).parquet(emitted)
 
 
 STREAM_DEDUP_CHANGES_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from editstream.functions.times import shifted
 from editstream.operators.recency import latest
@@ -25,6 +26,7 @@ from editstream.sources.datasets import read_dataset, read_edits, read_for_parsi
 from editstream.store.snapshot import Snapshot
 from editstream.store.store import Store
 from editstream.streaming import alerts, drill, languages, minutes, responses
+from editstream.streaming.replay import replay_in_order
 from editstream.streaming.runner import AVAILABLE_NOW
 from editstream.streaming.topic_ingest import start_topic_ingest
 
@@ -172,14 +174,22 @@ def replay_edits_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _bounded_minute_stats(spark: SparkSession, data_dir: str, **rule: str) -> DataFrame:
+    store = Store.temporary(spark)
+
+    def job(messages: DataFrame) -> StreamingQuery:
+        edits = topic.decode_edits(messages)
+        return minutes.start_minute_stats(edits, store, trigger=AVAILABLE_NOW, **rule)
+
+    replay_in_order(spark, data_dir, "topic_messages", "appended_at", job)
+    return store.read(MINUTE_STATS).drop("top_language")
+
+
 def stream_stats_with_late_limit(
     spark: SparkSession, data_dir: str, late_limit: str = "10 minutes"
 ) -> DataFrame:
     """The minute table as kept with bounded memory; edits later than the limit may be dropped."""
-    store = Store.temporary(spark)
-    edits = topic.decode_edits(stream_dataset(spark, data_dir, "topic_messages", in_order=True))
-    minutes.start_minute_stats(edits, store, late_limit, trigger=AVAILABLE_NOW).awaitTermination()
-    return store.read(MINUTE_STATS).drop("top_language")
+    return _bounded_minute_stats(spark, data_dir, late_limit=late_limit)
 
 
 def late_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,11 +212,7 @@ FROM judged GROUP BY limit_minutes
 
 def stream_arrival_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute stats by the broker's clock, where a watermark bounds memory and drops nothing."""
-    store = Store.temporary(spark)
-    edits = topic.decode_edits(stream_dataset(spark, data_dir, "topic_messages", in_order=True))
-    job = minutes.start_minute_stats(edits, store, time="appended_at", trigger=AVAILABLE_NOW)
-    job.awaitTermination()
-    return store.read(MINUTE_STATS).drop("top_language")
+    return _bounded_minute_stats(spark, data_dir, time="appended_at")
 
 
 STREAM_ARRIVAL_STATS_SQL = f"""

@@ -29,32 +29,31 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _spread(read_dataset(spark, data_dir, name), f"{data_dir}/{name}.parquet")
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out raw input that is too small on disk to be split, yet unpacks to much JSON."""
-    spark = rows.sparkSession
-    size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
-
-
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edit history of a data folder or, if `data_dir` is a store, that store's edit table."""
     store = Store(spark, data_dir)
     return store.read(EDITS) if store.version() else read_dataset(spark, data_dir, "edits")
 
 
+def size_of(spark: SparkSession, data_dir: str, name: str) -> int:
+    return Location(spark, f"{data_dir}/{name}.parquet").size()
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _spread(read_dataset(spark, data_dir, name), size_of(spark, data_dir, name))
+
+
 def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, in_order: bool = False
+    spark: SparkSession, data_dir: str, name: str, at_once: bool = False
 ) -> DataFrame:
-    """Stream a dataset from its own files, a cluster-sized read at a time.
-
-    Nothing says that a dataset's files follow arrival order. For jobs that depend on it,
-    `in_order` puts all waiting files into one read, within which the job orders the rows itself.
-    """
-    max_bytes = None if in_order else comfortable_read_bytes(spark)
-    path = f"{data_dir}/{name}.parquet"
-    return _spread(stream_folder(spark, path, SCHEMAS[name], max_bytes), path)
+    """Stream a dataset from its own files, `at_once` or a cluster-sized read at a time."""
+    max_bytes = None if at_once else comfortable_read_bytes(spark)
+    rows = stream_folder(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], max_bytes)
+    return _spread(rows, size_of(spark, data_dir, name))
+
+
+def _spread(rows: DataFrame, size: int) -> DataFrame:
+    """Deal out raw input that is too small on disk to be split, yet unpacks to much JSON."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks) if tasks > 2 * splits else rows

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editstream.functions.aggregates import sums
 from editstream.functions.times import minute_of
-from editstream.operators.recency import instants
 from editstream.schema.spec import TableSpec
 from editstream.schema.tables import ARTICLE_COUNTS, SPIKES
 from editstream.session import work_folder
@@ -20,6 +19,7 @@ from editstream.sources.folders import stream_folder
 from editstream.store.snapshot import Snapshot
 from editstream.store.store import Store
 from editstream.store.table import Table
+from editstream.streaming.replay import slices_by_arrival
 from editstream.streaming.runner import AVAILABLE_NOW
 
 StartJob = Callable[..., StreamingQuery]
@@ -66,11 +66,10 @@ def ingest_with_outage(
         arrivals = stream_folder(store.spark, landing, rows.schema.toDDL())
         start_job(arrivals, target, trigger=AVAILABLE_NOW).awaitTermination()
 
-    (middle,) = instants(rows, F.percentile_approx(arrival, 0.5, 100))
-    is_early = F.col(arrival) < F.lit(middle)
-    rows.where(is_early).write.parquet(landing, mode="append")
+    early, late = slices_by_arrival(rows, arrival, 2)
+    early.write.parquet(landing, mode="append")
     run(store)
-    rows.where(~is_early).write.parquet(landing, mode="append")
+    late.write.parquet(landing, mode="append")
     try:
         run(_ImpairedStore(store, unwritable))
     except StreamingQueryException as failure:

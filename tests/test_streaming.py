@@ -14,6 +14,8 @@ from editstream.schema.tables import (
     SPIKES,
     TOPIC_EDITS,
 )
+from editstream.sources import folders
+from editstream.sources.datasets import size_of
 from editstream.sources.topic import FolderTopic, decode_edits, records_of
 from editstream.store.store import Store
 from editstream.store.table import Table
@@ -35,6 +37,7 @@ from tests.support import (
     numbered,
     page,
     record,
+    statement_of,
     values,
 )
 
@@ -114,6 +117,29 @@ def test_poll_ingest_across_reads_with_a_stop(polls, store, awkward_dir):
     assert_tables(store, awkward_dir, POLL_TABLES)
 
 
+@pytest.fixture
+def small_reads(spark, sample_dir, monkeypatch):
+    """Makes the sample's raw datasets too large for one read."""
+    size = size_of(spark, sample_dir, "topic_messages")
+    per_core = size // 2 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(folders, "BYTES_PER_CORE", per_core)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [poll_plans.poll_ingest, poll_plans.stream_dedup_changes, topic_plans.stream_arrival_stats],
+)
+def test_a_large_dataset_is_replayed_in_slices(spark, sample_dir, small_reads, query):
+    assert_same_rows(query(spark, sample_dir), by_sql(sample_dir, statement_of(query)))
+
+
+def test_a_late_limit_costs_no_more_than_the_sweep_says(spark, sample_dir, small_reads):
+    sweep = topic_plans.late_limit_sweep(spark, sample_dir).where("limit_minutes = 10").first()
+    stats = topic_plans.stream_stats_with_late_limit(spark, sample_dir)
+    counted = sum(total for (total,) in values(stats, "total_edits"))
+    assert sweep.edits - sweep.edits_at_risk <= counted < sweep.edits
+
+
 def test_a_logged_alert_is_not_changed_by_another_poll_at_the_same_time(polls, store):
     reads = (
         [page([listed(second) for second in range(size)], polled=30, poll_id=size)]
