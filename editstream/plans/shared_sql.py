@@ -80,7 +80,7 @@ def _copied(field: str) -> str:
 PUBLISHED = f"""{FRAME_OUTCOMES}, published AS (
     SELECT frame_id, received_at,
            CASE WHEN (doc ->> '$.meta.dt') <> '' THEN doc ->> '$.meta.dt'
-                WHEN json_type(doc, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN strftime(
+                WHEN (doc ->> '$.timestamp') SIMILAR TO '-?[0-9]{{1,10}}' THEN strftime(
                     make_timestamp((doc ->> '$.timestamp')::BIGINT * 1000000), '%Y-%m-%dT%H:%M:%SZ')
                 ELSE {_copied("timestamp")} END AS event_time,
            {_copied("title")} AS title, {_copied("wiki")} AS wiki,
@@ -135,7 +135,8 @@ distinct_polls AS (
            item ->> '$.title' AS title, item ->> '$.user' AS user_name,
            {json_int("item", "$.oldlen")} AS oldlen, {json_int("item", "$.newlen")} AS newlen,
            item ->> '$.comment' AS comment, item ->> '$.timestamp' AS change_timestamp,
-           contains(coalesce(item ->> '$.flags', ''), 'bot') AS is_bot
+           if(json_type(item, '$.flags') = 'ARRAY', list_contains(item ->> '$.flags[*]', 'bot'),
+              contains(coalesce(item ->> '$.flags', ''), 'bot')) AS is_bot
     FROM listed
 )"""
 

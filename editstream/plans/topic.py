@@ -102,8 +102,8 @@ def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOPIC_TO_DASHBOARD_SQL = f"""
 WITH {ACCEPTED}, edits AS MATERIALIZED (
-    SELECT *, topic_offset * 4096 + topic_partition AS edit_id, epoch_us(batch_start) AS batch_id,
-           batch_start + INTERVAL 10 SECOND AS ingested_at
+    SELECT *, xor(topic_offset * 4096, topic_partition) AS edit_id,
+           epoch_us(batch_start) AS batch_id, batch_start + INTERVAL 10 SECOND AS ingested_at
     FROM accepted
 )
 {DASHBOARD_SNAPSHOT_SQL}
