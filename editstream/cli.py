@@ -110,14 +110,14 @@ def _catch_up(spark: SparkSession, options: Options) -> DataFrame:
 
 def _read(spark: SparkSession, options: Options) -> DataFrame:
     """Answer one of the dashboard's reads from a store."""
-    store = Store(spark, options.store)
+    store = Store.existing(spark, options.store)
     return dashboard.read(store, options.name, options.as_of, options.minutes, options.limit)
 
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """Run parameterised SQL over the four tables of a store, or else of the set database."""
     if options.store:
-        tables = Snapshot.of_store(Store(spark, options.store))
+        tables = Snapshot.of_store(Store.existing(spark, options.store))
     else:
         tables = Snapshot.of_database(spark, Database.from_settings(spark))
     return tables.sql(options.text, dict(pair.split("=", 1) for pair in options.parameters))
@@ -135,29 +135,30 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
 
 def _expire_alerts(spark: SparkSession, options: Options) -> None:
     """Deactivate the alerts that are older than their time to live."""
-    upkeep.expire_alerts(Store(spark, options.store), options.as_of, options.minutes)
+    upkeep.expire_alerts(Store.existing(spark, options.store), options.as_of, options.minutes)
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Fold the small files of closed dates into large ones."""
-    compact(Store(spark, options.store), options.before or datetime.now(UTC).date())
+    compact(Store.existing(spark, options.store), options.before or datetime.now(UTC).date())
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Store the changes that only the poller saw beside a store's edits."""
-    store = Store(spark, options.store)
+    store = Store.existing(spark, options.store)
     pages = spark.read.schema(polls.PAGE_SCHEMA).parquet(options.landing)
     upkeep.backfill_from_polls(store, store.read(EDITS), pages)
 
 
 def _replay(spark: SparkSession, options: Options) -> None:
     """Publish a store's edits to a topic again."""
-    topic_at(options.topic).publish(edits_to_messages(Store(spark, options.store).read(EDITS)))
+    edits = Store.existing(spark, options.store).read(EDITS)
+    topic_at(options.topic).publish(edits_to_messages(edits))
 
 
 def _export(spark: SparkSession, options: Options) -> None:
     """Append the four tables to the database named by spark.editstream.database.url."""
-    Snapshot.of_store(Store(spark, options.store)).export(Database.from_settings(spark))
+    Snapshot.of_store(Store.existing(spark, options.store)).export(Database.from_settings(spark))
 
 
 def _option(name: str, about: str, **details) -> tuple[str, dict]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +63,41 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(table))
         writer.save(mode="append", numPartitions=self.connections, batchsize=10_000)
 
+    def append_once(self, rows: DataFrame, table: str, key: str, attempts: int = 3) -> None:
+        """Append the rows whose integer `key` the table lacks, creating it with that unique key.
+
+        A task that is lost after its commit runs again. The key then refuses its rows instead of
+        doubling them, and the next attempt sends only what is still missing.
+        """
+        spark = rows.sparkSession
+        is_empty = self._create(rows, table, key)
+        for attempts_left in reversed(range(attempts)):
+            stored = rows.limit(0) if is_empty else self.read(spark, table, split_by=key)
+            try:
+                self.append(rows.join(stored, key, "left_anti"), table)
+                return
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
+                is_empty = False
+
+    def _create(self, rows: DataFrame, table: str, key: str) -> bool:
+        """Create a table for `rows` with a unique `key`; False if it exists."""
+        try:
+            rows.limit(0).write.format("jdbc").options(**self._options(table)).save()
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+            return False
+        manager = rows.sparkSession._jvm.java.sql.DriverManager
+        with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            index = f"{table.rpartition('.')[2]}_{key}"
+            connection.createStatement().execute(
+                f"CREATE UNIQUE INDEX {index} ON {table} ({quote}{key}{quote})"
+            )
+        return True
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows, fetched in parallel ranges of the integer column `split_by` if given."""
         reader = spark.read.format("jdbc").options(**self._options(table), fetchsize=10_000)

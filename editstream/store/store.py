@@ -51,6 +51,14 @@ class Store:
         self.location = Location(spark, path)
         self._loads = self.location / "_loads"
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Store:
+        """The store at `path`. A wrong path is an error rather than an empty store."""
+        store = cls(spark, path)
+        if not store.tables():
+            raise FileNotFoundError(f"there is no store at {path}")
+        return store
+
     @classmethod
     def temporary(cls, spark: SparkSession, *specs: TableSpec) -> Store:
         """A new store in the shared work folder."""

@@ -70,6 +70,11 @@ def test_a_further_consumer_keeps_its_own_store(spark, run, tmp_path):
     assert values(Store(spark, store[1]).read(RUN_ALERTS), "edits", "is_active") == [(5, True)]
 
 
+def test_a_wrong_path_is_not_a_healthy_store(run, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("read", "health", "--store", tmp_path)
+
+
 def test_a_result_can_be_written_as_parquet(spark, run, awkward_dir, tmp_path):
     assert run("query", "live_feed", "--data", awkward_dir, "--output", tmp_path / "feed") == []
     assert spark.read.parquet(str(tmp_path / "feed")).count() == 50

@@ -100,6 +100,21 @@ def test_all_four_tables_survive_a_database(spark, awkward_dir):
         assert_same_rows(copy, spec.shape(original))
 
 
+def test_an_export_survives_a_task_that_had_committed_already(spark, monkeypatch):
+    edits, database = edits_frame(spark, [edit()] * 9), Database.from_settings_or_embedded(spark)
+    append, committed_early = Database.append, [edits.where("edit_id = 4")]
+
+    def append_after_a_lost_task(self, rows, table):
+        if committed_early:
+            append(self, committed_early.pop(), table)
+        append(self, rows, table)
+
+    monkeypatch.setattr(Database, "append", append_after_a_lost_task)
+    for _ in range(2):
+        database.append_once(edits, "copy", key="edit_id")
+        assert_same_rows(database.read(spark, "copy"), edits)
+
+
 def test_database_settings(spark):
     session = spark.newSession()
     with pytest.raises(RuntimeError):
