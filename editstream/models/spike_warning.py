@@ -40,9 +40,8 @@ def with_experience(edits: DataFrame) -> DataFrame:
 
 def spike_cases(edits: DataFrame, min_edits: int = MINUTE_MIN_EDITS) -> DataFrame:
     """Each article-minute below the spike threshold, with its past and whether a spike followed."""
-    case = (*ARTICLE, minute_of("event_time").alias("window_start"))
-    grouped = with_experience(edits).groupBy(*case)
-    minutes = grouped.agg(
+    edits = with_experience(edits)
+    minutes = edits.groupBy(*ARTICLE, minute_of("event_time").alias("window_start")).agg(
         F.count("*").alias("edits"),
         F.count_distinct("user_name").alias("editors"),
         F.count_if("is_bot").alias("bot_edits"),

@@ -114,6 +114,7 @@ def _has_bad_field() -> Column:
 
 
 def _classified(frames: DataFrame, types: Sequence[str], namespaces: Sequence[int]) -> DataFrame:
+    """Frames with their typed `change`, where needed its fields as `sent`, and their `outcome`."""
     change, sent = F.col("change"), F.col("sent")
     wanted_type = change["type"].isin(*types)
     frames = with_computed(frames, "payload", F.array_join(_data_lines(), "\n"))

@@ -105,6 +105,16 @@ def test_forecasts_use_no_edit_of_their_own_window_or_later(awkward_edits):
     assert so_far == pytest.approx(full, abs=1e-6)
 
 
+def test_forecasts_cover_every_ended_window_of_the_wikis_seen_before(spark):
+    rows = [edit(-1), edit(0), edit(299), edit(600), edit(900), edit(1, wiki="newwiki")]
+    windows = forecast.forecast_edit_velocity(edits_frame(spark, rows))
+    assert sorted(values(windows, "wiki", "window_start", "actual")) == [
+        ("enwiki", at(0), 2),
+        ("enwiki", at(300), 0),
+        ("enwiki", at(600), 1),
+    ]
+
+
 def test_editor_kinds_are_tight(history):
     rows = editor_kinds.cluster_editors(history).toArrow().to_pandas()
     points, kinds = rows[list(editor_kinds.FEATURES)].to_numpy(), rows["cluster_id"].to_numpy()

@@ -48,6 +48,18 @@ def test_defaults_and_the_stored_length_of_a_comment(spark):
     ]
 
 
+def test_one_faulty_change_does_not_cost_its_page(spark):
+    faulty = [listed(0, oldlen="large"), listed(1, newlen={"a": [1]}), listed(2, newlen=2**40)]
+    edits = edits_of(spark, page([*faulty, None, listed(4)]))
+    assert values(edits, "delta_bytes") == [(13,), (-10,), (-10,), (0,), (3,)]
+
+
+def test_a_page_whose_changes_are_no_list_has_failed(spark):
+    bodies = [f'{{"query":{{"recentchanges":{value}}}}}' for value in ('"x"', "{}", "null", "7")]
+    coverage = poll_coverage(pages_of(spark, *map(page, bodies), page('{"query":[]}')))
+    assert values(coverage, "polls", "failed_polls") == [(5, 5)]
+
+
 def test_a_full_page_overran_only_if_it_shares_nothing_with_earlier_ones(spark):
     full = [page([listed(start + n) for n in range(50)], polled=start) for start in (0, 49, 200)]
     coverage = poll_coverage(pages_of(spark, *full, page([]), page('{"query":{}}')))
