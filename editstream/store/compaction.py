@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime
 import math
 import uuid
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editstream.functions.times import DAY
@@ -105,9 +106,15 @@ def _files_needed(table: Table, period: Period, after: int | None) -> dict[str,
 
 
 def _into_files(rows: DataFrame, spec: TableSpec, files: dict[str, int]) -> DataFrame:
-    """Deal each date's rows evenly to its files, in time order so that scans can skip."""
-    per_date = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
-    file = F.pmod(F.xxhash64(*spec.schema.names), per_date[F.col(spec.date_column).cast("string")])
-    return rows.repartition(sum(files.values()), spec.date_column, file).sortWithinPartitions(
+    """Deal each date's rows evenly to its files, a task each, in time order so scans can skip."""
+
+    def of_date(numbers: list[int]) -> Column:
+        per_date = F.map_from_arrays(F.lit(list(files)), F.lit(numbers))
+        return per_date[F.col(spec.date_column).cast("string")]
+
+    counts = list(files.values())
+    *firsts, total = accumulate(counts, initial=0)
+    file = of_date(firsts) + F.pmod(F.hash(*spec.schema.names), of_date(counts))
+    return rows.repartitionById(total, file).sortWithinPartitions(
         spec.date_column, VERSION, *([spec.dated_by] if spec.dated_by else spec.keys)
     )
