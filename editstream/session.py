@@ -73,20 +73,33 @@ def apply_required_settings(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor.
 
     Unlike `DataFrame.checkpoint`, this also replaces Spark's size estimate by the true size.
     Estimates that are carried through a loop of joins grow until planning itself stalls.
-    `reader` is the session to read the table back with, if not that of `rows`.
+    `reader` is the session to read the table back with, if not that of `rows`, and `options` are
+    for the Parquet writer.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
     apply_required_settings(spark)
-    rows.write.parquet(folder, mode="append")
+    rows.write.options(**options).parquet(folder, mode="append")
     return (reader or spark).read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write in this block when it ends, not at some later time."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """`rows` as a join side that is broadcast if a count shows it to be small, else shuffled."""
     rows = materialize(rows)
