@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ _TO_THE_MINUTE = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)"
 _SECONDS = r"(:\d\d(?:\.\d+)?)"
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
 
+# Rewrite the basic format, with and without seconds, and a decimal comma into those parts.
+_TO_EXTENDED = (
+    (r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?!:)", "$1-$2-$3T$4:$5"),
+    (",", "."),
+)
+
 
 def micros(length: timedelta) -> int:
     return length // MICROSECOND
@@ -83,11 +91,12 @@ def parse_time(text: Column) -> Column:
     Spark's cast alone would also take a bare year or time of day, so the shape is checked first.
     """
     full, short = rf"{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z", rf"{_TO_THE_MINUTE}{_SECONDS}?{_ZONE}?\z"
+    extended = reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), _TO_EXTENDED, text)
     parts = (
-        F.regexp_replace(F.regexp_extract(text, short, part), r"^$", default)
+        F.regexp_replace(F.regexp_extract(extended, short, part), r"^$", default)
         for part, default in enumerate(("", ":00", "Z"), start=1)
     )
-    spelt_out = F.when(text.rlike(full), text).when(text.rlike(short), F.concat(*parts))
+    spelt_out = F.when(text.rlike(full), text).when(extended.rlike(short), F.concat(*parts))
     return F.try_to_timestamp(spelt_out)
 
 

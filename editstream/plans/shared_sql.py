@@ -31,6 +31,8 @@ def minutes_back(minutes: int) -> str:
 
 def iso_instant(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?"
+    basic = r"'^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)', '\1-\2-\3T\4:\5:\6'"
+    text = f"replace(regexp_replace({text}, {basic}), ',', '.')"
     return f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS TIMESTAMPTZ), NULL)"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,27 @@ _STRICT = {
     "columnNameOfCorruptRecord": "faulty",
 }
 
+# A name that no input can know, and so cannot use to close the wrapper around itself.
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add `text` as a struct of the DDL `fields`; null unless it is one complete JSON object.
 
     A value that its field's type cannot hold is null and sets the column `<name>_has_misfit`.
     `from_json` ignores whatever follows the first value, so the text is parsed as the first of two
-    list items: only a clean end lets the parser reach the second.
+    list items: only a clean end lets the parser reach the seal in the second.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",{}]}"))
-    schema = f"items ARRAY<STRUCT<{fields}>>, faulty STRING"
-    items, faulty = F.col(name)["items"], F.col(name)["faulty"]
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL} BOOLEAN>>, faulty STRING"
+    items, faulty = F.col(name)[_SEAL], F.col(name)["faulty"]
+    sealed = (F.size(items) == 2) & F.get(items, 1)[_SEAL]
     # A fault is a misfit or broken syntax; only those few texts get a second look.
     well_formed = faulty.isNull() | F.json_object_keys(faulty).isNotNull()
     parsed = with_computed(rows, name, F.from_json(wrapped, schema, _STRICT))
     return parsed.withColumns(
         {
-            name: F.when((F.size(items) == 2) & well_formed, F.get(items, 0)),
+            name: F.when(sealed & well_formed, F.get(items, 0).dropFields(_SEAL)),
             f"{name}_has_misfit": faulty.isNotNull(),
         }
     )

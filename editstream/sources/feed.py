@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import and_, or_
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,13 +51,27 @@ def read_capture(spark: SparkSession, folder: str) -> DataFrame:
 def stream_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Capture files as a stream of frames, stamped with the time at which their file landed.
 
-    Text files do not number their frames, so `frame_id` is a hash of the file name and the frame.
+    Text files do not number their frames. They are counted here within each split of a file, from
+    the split's byte offset plus a 51-bit hash of the file's path. No two frames of a file share a
+    `frame_id`; those of two files do only if these hashes happen to lie that close together.
     """
-    return spark.readStream.text(folder, lineSep="\n\n").select(
-        F.xxhash64("_metadata.file_name", "value").alias("frame_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("frame"),
+
+    def count_frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counted = Counter()
+        for batch in batches:
+            splits = batch["frame_id"]
+            earlier = splits.groupby(splits).cumcount() + splits.map(counted)
+            counted.update(splits.value_counts().to_dict())
+            yield batch.assign(frame_id=splits + earlier)
+
+    first_of_file = F.shiftright(F.xxhash64("_metadata.file_path"), 13)
+    frames = spark.readStream.text(folder, lineSep="\n\n").select(
+        (first_of_file + F.col("_metadata.file_block_start")).alias("frame_id"),
+        F.unix_micros("_metadata.file_modification_time").alias("received_at"),
+        F.make_valid_utf8("value").alias("frame"),
     )
+    numbered = frames.mapInPandas(count_frames, frames.schema)
+    return numbered.withColumn("received_at", F.timestamp_micros("received_at"))
 
 
 def _data_lines() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editstream.functions import fields
@@ -16,11 +16,11 @@ from editstream.sources.documents import with_json_object
 PAGE_SCHEMA = "poll_id BIGINT, lang STRING, polled_at TIMESTAMP, status INT, body STRING"
 
 # `flags` is text or a list of texts; a list is read as its JSON text.
-BODY_FIELDS = """
-    query STRUCT<recentchanges ARRAY<STRUCT<
-        type STRING, title STRING, user STRING, flags STRING, oldlen INT, newlen INT,
-        comment STRING, timestamp STRING>>>
+CHANGE_FIELDS = """
+    type STRING, title STRING, user STRING, flags STRING, oldlen INT, newlen INT, comment STRING,
+    timestamp STRING
 """
+BODY_FIELDS = f"query STRUCT<recentchanges ARRAY<STRUCT<{CHANGE_FIELDS}>>>"
 
 # The most changes that a response lists, and how much of a polled comment is stored.
 PAGE_SIZE = 50
@@ -38,11 +38,24 @@ def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per response with the list of its `changes`, null if the poll failed."""
+    """One row per response with the list of its `changes`, null if the poll failed.
+
+    An item that is no object keeps its place as a change without fields. It spoils the typed
+    reading of its list, so only such pages are parsed again, item by item.
+    """
+
+    def as_change(item: Column) -> Column:
+        text = F.to_json(item)
+        return F.from_json(F.when(text.startswith("{"), text), CHANGE_FIELDS)
+
     body = F.when(F.col("status") == 200, F.col("body"))
-    return with_json_object(pages, "response", body, BODY_FIELDS).select(
-        "poll_id", "lang", "polled_at", F.col("response.query.recentchanges").alias("changes")
+    items = F.from_json(body, "query STRUCT<recentchanges ARRAY<VARIANT>>").query.recentchanges
+    is_spoilt = F.col("response").isNotNull() & F.col("response_has_misfit")
+    changes = F.coalesce(
+        "response.query.recentchanges", F.when(is_spoilt, F.transform(items, as_change))
     )
+    parsed = with_json_object(pages, "response", body, BODY_FIELDS)
+    return parsed.select("poll_id", "lang", "polled_at", changes.alias("changes"))
 
 
 def explode_pages(parsed: DataFrame) -> DataFrame:

@@ -64,3 +64,13 @@ def test_a_full_page_overran_only_if_it_shares_nothing_with_earlier_ones(spark):
     full = [page([listed(start + n) for n in range(50)], polled=start) for start in (0, 49, 200)]
     coverage = poll_coverage(pages_of(spark, *full, page([]), page('{"query":{}}')))
     assert values(coverage, *coverage.columns[2:]) == [(5, 1, 150, 149, 2)]
+
+
+def test_an_item_that_is_no_object_keeps_its_place_and_its_page(spark):
+    items = [listed(n, flags=["bot"]) for n in range(46)]
+    items[3:3] = ["x", 7, [listed(90)], '{"title": "quoted"}']
+    pages = pages_of(spark, page(items))
+    sightings = polls.listed_changes(pages).orderBy("list_position")
+    good, blank = ("Alpha", 13, True), (None, None, False)
+    assert values(sightings, "title", "newlen", "is_bot") == [good] * 3 + [blank] * 4 + [good] * 43
+    assert values(poll_coverage(pages), "polls", "failed_polls") == [(1, 0)]

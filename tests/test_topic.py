@@ -85,3 +85,25 @@ def test_broker_rows_become_messages(spark):
     messages = topic.BrokerTopic.as_messages(consumed)
     assert messages.dtypes == messages_of(spark, []).dtypes
     assert dicts(messages) == [message(b"{}", arrived=1, partition=3, topic_offset=17)]
+
+
+def test_the_basic_format_and_a_decimal_comma_are_valid_times(spark):
+    times = {
+        "20240101T000005Z": at(5),
+        "20240101T0101+0100": at(60),
+        "20240101T000005,25": at(5.25),
+        "2024-01-01T00:00:05,5Z": at(5.5),
+        "20240101": None,
+        "20241301T000005Z": None,
+        "2024-01-01T00:00:05,Z": None,
+    }
+    messages = as_frame(spark, "topic_messages", [message(record(event_time=t)) for t in times])
+    assert values(topic.decode_messages(messages), "event_time") == [(t,) for t in times.values()]
+
+
+def test_no_ending_makes_a_record_with_trailing_text_valid(spark):
+    # Made-up attempts to close the parser's own brackets early.
+    whole = message(record())["value"]
+    endings = [b",{}]} junk", b",{}]}", b',{}],"other":[{}', b'],"items":[' + whole]
+    messages = as_frame(spark, "topic_messages", [message(whole + ending) for ending in endings])
+    assert values(topic.decode_messages(messages), "reason") == [("bad_json",)] * 4
