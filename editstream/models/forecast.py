@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editstream.functions.fields import or_zero
-from editstream.functions.times import DAY, EPOCH, FIVE_MINUTES, slot_number, slot_time
+from editstream.functions.times import DAY, EPOCH, FIVE_MINUTES, floor_div, slot_number, slot_time
 from editstream.models.training import fit_blend
 from editstream.operators.recency import latest
 from editstream.session import materialize
@@ -18,45 +18,53 @@ SHORT_SPANS = (1, 3, 12)
 
 
 def _dense_counts(edits: DataFrame, width: timedelta, test_slot: int, end_slot: int) -> DataFrame:
-    """Every window before `end_slot`, empty ones too, of the wikis seen before `test_slot`."""
-    counts = (
+    """The windows of each `day` that matters, and of the day before, for each wiki seen before.
+
+    The test day matters, and so does a day with edits on it or on the day before. On any other day
+    all trailing means and counts are 0, so no blend errs there and the fit is the same without it.
+    """
+    counts = materialize(
         edits.groupBy("wiki", slot_number("event_time", width).alias("slot"))
         .agg(F.count("*").alias("actual"))
         .where(F.col("slot") < end_slot)
     )
-    per_day, last = DAY // width, F.lit(end_slot - 1)
+    per_day, day, slot = DAY // width, F.col("day"), F.col("slot")
     grid = (
-        counts.groupBy("wiki")
-        .agg(F.min("slot").alias("first"))
-        .where(F.col("first") < test_slot)
-        .withColumn("day", F.explode(F.sequence("first", last, F.lit(per_day))))
-        .select(
-            "wiki",
-            F.explode(F.sequence("day", F.least(F.col("day") + per_day - 1, last))).alias("slot"),
-        )
+        counts.where(slot < test_slot)
+        .groupBy("wiki", floor_div(slot, per_day).alias("day"))
+        .agg(F.min(slot).alias("first"))
+        .withColumn("first", F.min("first").over(Window.partitionBy("wiki")))
+        .withColumn("day", F.explode(F.array(day, day + 1, F.lit(test_slot // per_day))))
+        .distinct()
+        .repartition("wiki", "day")
+        .withColumn("slot", F.explode(F.sequence((day - 1) * per_day, (day + 1) * per_day - 1)))
+        .where((slot >= F.col("first")) & (slot < end_slot))
     )
     return grid.join(counts, ["wiki", "slot"], "left").fillna({"actual": 0})
 
 
 def _with_trailing_means(counts: DataFrame, per_day: int) -> DataFrame:
     """Add each wiki's own recent means, and its daily `level` scaled by the pace of all wikis."""
-    timeline, all_wikis = Window.partitionBy("wiki").orderBy("slot"), Window.partitionBy("slot")
+    timeline = Window.partitionBy("wiki", "day").orderBy("slot")
+    all_wikis = Window.partitionBy("slot")
 
     def mean(windows: int) -> Column:
         through = (
             or_zero(F.sum("actual").over(timeline.rowsBetween(Window.unboundedPreceding, -lag)))
             for lag in (1, windows + 1)
         )
-        known = F.least(F.row_number().over(timeline) - 1, F.lit(windows))
+        known = F.least(F.col("slot") - F.col("first"), F.lit(windows))
         return or_zero(F.try_divide(next(through) - next(through), known))
 
     def pooled(own: str) -> Column:
         pace = F.try_divide(F.sum(own).over(all_wikis), F.sum("level").over(all_wikis))
         return F.col("level") * or_zero(pace)
 
-    return counts.withColumns(
-        {"level": mean(per_day), **{f"own_{n}": mean(n) for n in SHORT_SPANS}}
-    ).withColumns({f"pooled_{n}": pooled(f"own_{n}") for n in SHORT_SPANS})
+    return (
+        counts.withColumns({"level": mean(per_day), **{f"own_{n}": mean(n) for n in SHORT_SPANS}})
+        .where(F.col("slot") >= F.col("day") * per_day)
+        .withColumns({f"pooled_{n}": pooled(f"own_{n}") for n in SHORT_SPANS})
+    )
 
 
 def forecast_edit_velocity(

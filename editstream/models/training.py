@@ -8,9 +8,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +47,18 @@ def fit_probability(examples: DataFrame, features: Features, label: str) -> Colu
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients.tolist(), model.intercept)))
 
 
-def fit_blend(examples: DataFrame, features: Features, label: str, weight: Column) -> Column:
-    """The weighted least-squares blend of `features`; their mean if there is too little to fit."""
-    labelled = examples.select(
-        as_vector(features), F.col(label).cast("double").alias("label"), weight.alias("weight")
+def fit_blend(
+    examples: DataFrame, features: Features, label: str, weight: Column, ridge: float = 1.0
+) -> Column:
+    """The weighted least-squares blend of `features`, from one pass for the normal equations.
+
+    `ridge` draws the blend towards the plain mean, which is thus the answer without examples.
+    """
+    values = [value.cast("double") for value in features.values()]
+    products = (F.sum(weight * a * b) for a in values for b in (*values, F.col(label)))
+    sums = np.array([total or 0.0 for total in examples.agg(*products).first()])
+    moments = sums.reshape(len(values), -1)
+    blend = np.linalg.solve(
+        moments[:, :-1] + ridge * np.eye(len(values)), moments[:, -1] + ridge / len(values)
     )
-    with cached(labelled):
-        if labelled.where(F.col("label") > 0).count() <= 10 * len(features):
-            return _weighted_sum(features, [1 / len(features)] * len(features), 0.0)
-        regression = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
-        return _weighted_sum(features, regression.fit(labelled).coefficients.tolist(), 0.0)
+    return _weighted_sum(features, blend.tolist(), 0.0)

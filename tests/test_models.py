@@ -115,6 +115,24 @@ def test_forecasts_cover_every_ended_window_of_the_wikis_seen_before(spark):
     ]
 
 
+def test_one_ancient_edit_adds_days_of_work_not_decades(spark, monkeypatch):
+    def counted(rows, materialize=forecast.materialize):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    sizes, ancient = [], edit(-at(0).timestamp(), arrived=0)
+    monkeypatch.setattr(forecast, "materialize", counted)
+    windows = forecast.forecast_edit_velocity(edits_frame(spark, [ancient, edit(-1), edit(600)]))
+    assert windows.count() == 2
+    assert max(sizes) == 3 * 288 + 2
+
+
+def test_a_short_history_is_still_learned_from(spark):
+    doubling = [edit(300 * step) for step in range(-7, 2) for _ in range(2 ** (step + 7))]
+    (window,) = dicts(forecast.forecast_edit_velocity(edits_frame(spark, doubling)))
+    assert window["forecast"] == pytest.approx(window["actual"], rel=0.1)
+
+
 def test_editor_kinds_are_tight(history):
     rows = editor_kinds.cluster_editors(history).toArrow().to_pandas()
     points, kinds = rows[list(editor_kinds.FEATURES)].to_numpy(), rows["cluster_id"].to_numpy()
