@@ -25,7 +25,8 @@ from editstream.store.store import Load
 DISTINCT_PRECISION = 14
 OVERLAP_PRECISION = 16
 
-BROADCAST_BYTES = 64 * 1024**2
+# Wikis whose sketches, of up to 64 KB each, travel together to the tasks that pair them.
+BLOCK_WIKIS = 128
 
 EDITOR_SKETCHES = TableSpec(
     "editor_sketches",
@@ -133,11 +134,11 @@ def approx_edit_size_quantiles(edits: DataFrame, accuracy: int = 2_000) -> DataF
     )
 
 
-def approx_wiki_editor_overlap(edits: DataFrame) -> DataFrame:
+def approx_wiki_editor_overlap(edits: DataFrame, block_wikis: int = BLOCK_WIKIS) -> DataFrame:
     """For each two wikis, how many editors work on either and how many on both.
 
     The answer is a matrix over wikis. It is filled from one sketch per wiki, so neither edits nor
-    editors are ever paired.
+    editors are ever paired. A task gets two blocks of sketches and fills their tile of the matrix.
     """
     sketches = materialize(
         edits.where(editor_of().isNotNull())
@@ -145,26 +146,28 @@ def approx_wiki_editor_overlap(edits: DataFrame) -> DataFrame:
         .agg(distinct_sketch("user_name", precision=OVERLAP_PRECISION).alias("sketch"))
         .withColumn("editors", F.hll_sketch_estimate("sketch"))
     )
-    sketch_bytes = sketches.agg(F.sum(F.length("sketch"))).first()[0] or 0
-    numbers = sketches.select("wiki", F.row_number().over(Window.orderBy("wiki")).alias("number"))
-    numbered = sketches.join(numbers, "wiki")
-    cells = numbers.where(F.col("number") > 1).select(
-        F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number_a"),
-        F.col("number").alias("number_b"),
+    block = floor_div(F.row_number().over(Window.orderBy("wiki")) - 1, block_wikis)
+    blocks = (
+        sketches.join(sketches.select("wiki", block.alias("block")), "wiki")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct(*sketches.columns)))
     )
-    cells = cells.repartition(edits.sparkSession.sparkContext.defaultParallelism)
-    for side in "ab":
-        wikis = numbered.toDF(*(f"{name}_{side}" for name in numbered.columns))
-        cells = cells.join(
-            F.broadcast(wikis) if sketch_bytes <= BROADCAST_BYTES else wikis, f"number_{side}"
-        )
-    either = F.col("either_estimate")
-    shared = F.col("editors_a") + F.col("editors_b") - either
-    return cells.withColumn(
-        "either_estimate", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
-    ).select(
-        "wiki_a",
-        "wiki_b",
-        either,
-        F.greatest(F.least(shared, either), F.lit(0)).alias("shared_estimate"),
+    tiles = (
+        blocks.select(F.explode(F.sequence(F.lit(0), "block")), "block")
+        .toDF("block_a", "block_b")
+        .join(blocks.toDF("block_a", "wikis_a"), "block_a")
+        .join(blocks.toDF("block_b", "wikis_b"), "block_b")
     )
+
+    def cell(a: Column, b: Column) -> Column:
+        either = F.hll_sketch_estimate(F.hll_union(a.sketch, b.sketch))
+        figures = either.alias("either_estimate"), (a.editors + b.editors).alias("apart")
+        return F.struct(a.wiki.alias("wiki_a"), b.wiki.alias("wiki_b"), *figures)
+
+    def row(a: Column) -> Column:
+        return F.transform(F.filter("wikis_b", lambda b: a.wiki < b.wiki), lambda b: cell(a, b))
+
+    either = F.col("either_estimate")
+    shared = F.greatest(F.least(F.col("apart") - either, either), F.lit(0))
+    cells = tiles.select(F.inline(F.flatten(F.transform("wikis_a", row))))
+    return cells.select("wiki_a", "wiki_b", either, shared.alias("shared_estimate"))

@@ -6,8 +6,9 @@ import pytest
 
 from editstream.plans import estimates
 from editstream.reports import sketches
+from editstream.sources.datasets import read_edits
 from editstream.store.store import Store
-from tests.support import by_sql, dicts, edit, edits_frame, values
+from tests.support import assert_same_rows, by_sql, dicts, edit, edits_frame, values
 
 
 @pytest.fixture(params=["awkward", "large"])
@@ -129,3 +130,8 @@ def test_wiki_editor_overlap(spark, data_dir):
         assert 0 <= row["shared_estimate"] <= row["either_estimate"]
         for name in ("either", "shared"):
             assert abs(row[f"{name}_estimate"] - true[name]) <= max(2, 0.03 * true["either"])
+
+
+def test_the_overlap_matrix_is_the_same_in_small_tiles(spark, sample_dir):
+    edits = read_edits(spark, sample_dir)
+    assert_same_rows(*(sketches.approx_wiki_editor_overlap(edits, size) for size in (3, 1000)))
