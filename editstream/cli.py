@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from editstream import plans
 from editstream.functions.times import iso_time
-from editstream.jobs import rebuild, upkeep
+from editstream.jobs import feeds, rebuild, scheduled, upkeep
 from editstream.operators.spikes import ALERT_LIFE_MINUTES, BATCH_MIN_EDITS, MINUTE_MIN_EDITS
 from editstream.reports import dashboard
 from editstream.schema.tables import EDITS
@@ -25,9 +25,11 @@ from editstream.sources.database import Database
 from editstream.sources.folders import comfortable_read_bytes, stream_folder
 from editstream.sources.topic import decode_edits, edits_to_messages, topic_at
 from editstream.store.compaction import compact
+from editstream.store.relational import DatabaseTables
 from editstream.store.snapshot import Snapshot
 from editstream.store.store import Store
 from editstream.streaming.alerts import start_alert_lifecycle
+from editstream.streaming.changes import start_distinct_changes
 from editstream.streaming.languages import start_rolling_languages
 from editstream.streaming.minutes import start_minute_stats
 from editstream.streaming.poll_ingest import start_poll_ingest
@@ -39,6 +41,8 @@ from editstream.streaming.topic_ingest import start_topic_ingest
 
 Options = argparse.Namespace
 
+MAX_PRINTED_ROWS = 10_000
+
 _CONSUMERS = {
     "minute-stats": start_minute_stats,
     "languages": start_rolling_languages,
@@ -69,6 +73,22 @@ def _frames(spark: SparkSession, options: Options) -> DataFrame:
     return stream_folder(spark, options.frames, feed.FRAME_SCHEMA, comfortable_read_bytes(spark))
 
 
+def _pages(spark: SparkSession, options: Options) -> DataFrame:
+    def landed(folder: str) -> DataFrame:
+        return stream_folder(spark, folder, polls.PAGE_SCHEMA, comfortable_read_bytes(spark))
+
+    apart = {lang: landed(f"{options.landing}/{lang}") for lang in options.languages}
+    return polls.union_feeds(apart) if apart else landed(options.landing)
+
+
+def _database(spark: SparkSession, options: Options) -> DatabaseTables:
+    return DatabaseTables(spark, Database.from_settings(spark, options.database, options.user))
+
+
+def _mirror(spark: SparkSession, options: Options) -> DatabaseTables | None:
+    return _database(spark, options) if options.database else None
+
+
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish the article edits of the change feed to the topic."""
     frames, topic = _frames(spark, options), topic_at(options.topic)
@@ -78,8 +98,9 @@ def _publish(spark: SparkSession, options: Options) -> None:
 def _ingest_topic(spark: SparkSession, options: Options) -> None:
     """Keep the four tables current from the topic."""
     messages = topic_at(options.topic, options.starting_offsets).stream(spark)
-    store = Store(spark, options.store)
-    start_topic_ingest(messages, store, options.trigger, options.min_edits).awaitTermination()
+    store, mirror = Store(spark, options.store), _mirror(spark, options)
+    job = start_topic_ingest(messages, store, options.trigger, options.min_edits, mirror)
+    job.awaitTermination()
 
 
 def _consume(spark: SparkSession, options: Options) -> None:
@@ -92,14 +113,21 @@ def _consume(spark: SparkSession, options: Options) -> None:
 
 def _ingest_polls(spark: SparkSession, options: Options) -> None:
     """Keep the four tables current from landed poll responses."""
+    pages, store = _pages(spark, options), Store(spark, options.store)
+    mirror = _mirror(spark, options)
+    start_poll_ingest(pages, store, options.trigger, options.min_edits, mirror).awaitTermination()
+
+
+def _distinct_changes(spark: SparkSession, options: Options) -> None:
+    """Append each polled change once to a folder, remembering changes for an hour."""
+    folders = options.target, options.checkpoint
+    job = start_distinct_changes(_pages(spark, options), *folders, trigger=options.trigger)
+    job.awaitTermination()
 
-    def landed(folder: str) -> DataFrame:
-        return stream_folder(spark, folder, polls.PAGE_SCHEMA, comfortable_read_bytes(spark))
 
-    feeds = {lang: landed(f"{options.landing}/{lang}") for lang in options.languages}
-    pages = polls.union_feeds(feeds) if feeds else landed(options.landing)
-    store = Store(spark, options.store)
-    start_poll_ingest(pages, store, options.trigger, options.min_edits).awaitTermination()
+def _merge_feeds(spark: SparkSession, options: Options) -> None:
+    """Merge the responses of wikis that landed apart into one log that ingest-polls reads."""
+    feeds.merge_feeds(spark, dict(pair.split("=", 1) for pair in options.feeds), options.target)
 
 
 def _catch_up(spark: SparkSession, options: Options) -> DataFrame:
@@ -109,17 +137,17 @@ def _catch_up(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _read(spark: SparkSession, options: Options) -> DataFrame:
-    """Answer one of the dashboard's reads from a store."""
-    store = Store.existing(spark, options.store)
-    return dashboard.read(store, options.name, options.as_of, options.minutes, options.limit)
+    """Answer one of the dashboard's reads from a store, or else from the database."""
+    source = Store.existing(spark, options.store) if options.store else _database(spark, options)
+    return dashboard.read(source, options.name, options.as_of, options.minutes, options.limit)
 
 
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
-    """Run parameterised SQL over the four tables of a store, or else of the set database."""
+    """Run parameterised SQL over the four tables of a store, or else of the database."""
     if options.store:
         tables = Snapshot.of_store(Store.existing(spark, options.store))
     else:
-        tables = Snapshot.of_database(spark, Database.from_settings(spark))
+        tables = _database(spark, options).snapshot()
     return tables.sql(options.text, dict(pair.split("=", 1) for pair in options.parameters))
 
 
@@ -133,6 +161,12 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
     rebuild.rebuild_store(Store(spark, options.store), spark.read.parquet(options.history))
 
 
+def _load_day(spark: SparkSession, options: Options) -> None:
+    """Bring a store's tables up to date with the edits ingested on one date, and log that."""
+    source = spark.read.parquet(options.history)
+    scheduled.load_day(Store(spark, options.store), source, options.date)
+
+
 def _expire_alerts(spark: SparkSession, options: Options) -> None:
     """Deactivate the alerts that are older than their time to live."""
     upkeep.expire_alerts(Store.existing(spark, options.store), options.as_of, options.minutes)
@@ -144,10 +178,10 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
-    """Store the changes that only the poller saw beside a store's edits."""
+    """Add the changes that only the poller saw to a store's edits and rollups."""
     store = Store.existing(spark, options.store)
     pages = spark.read.schema(polls.PAGE_SCHEMA).parquet(options.landing)
-    upkeep.backfill_from_polls(store, store.read(EDITS), pages)
+    upkeep.backfill_from_polls(store, pages)
 
 
 def _replay(spark: SparkSession, options: Options) -> None:
@@ -157,8 +191,9 @@ def _replay(spark: SparkSession, options: Options) -> None:
 
 
 def _export(spark: SparkSession, options: Options) -> None:
-    """Append the four tables to the database named by spark.editstream.database.url."""
-    Snapshot.of_store(Store.existing(spark, options.store)).export(Database.from_settings(spark))
+    """Insert or update all rows of a store's four tables in the database."""
+    tables = Snapshot.of_store(Store.existing(spark, options.store))
+    _database(spark, options).create().write(tables)
 
 
 def _option(name: str, about: str, **details) -> tuple[str, dict]:
@@ -175,19 +210,23 @@ def _parser() -> argparse.ArgumentParser:
     offsets = _option("--starting-offsets", "where a new job starts on a broker", default="latest")
     as_of = _option("--as-of", "an ISO 8601 time; default now", type=datetime.fromisoformat)
     output = _option("--output", "a new folder for the result as Parquet; default print as JSON")
+    checkpoint = _option("--checkpoint", "where the job keeps its position", required=True)
+    history = _option("--history", "Parquet files of edits", required=True)
+    apart = _option("--languages", "subfolders, if each wiki lands apart", nargs="+", default=[])
+    target = _option("--target", "the folder to write to", required=True)
+    database = [
+        _option("--database", "a JDBC address; set spark.editstream.database.password if needed"),
+        _option("--user", "the database account"),
+    ]
+    source = [_option("--store", "the store's folder, unless a database is read"), *database]
     commands = {
-        _publish: [
-            frames,
-            capture,
-            topic,
-            trigger,
-            _option("--checkpoint", "where the job keeps its position", required=True),
-        ],
+        _publish: [frames, capture, topic, trigger, checkpoint],
         _ingest_topic: [
             topic,
             store,
             trigger,
             offsets,
+            *database,
             _option("--min-edits", "a spike's edits per batch", type=int, default=BATCH_MIN_EDITS),
         ],
         _consume: [_option("job", "the table", choices=_CONSUMERS), topic, store, trigger, offsets],
@@ -195,13 +234,16 @@ def _parser() -> argparse.ArgumentParser:
             landing,
             store,
             trigger,
-            _option("--languages", "subfolders, if each wiki lands apart", nargs="+", default=[]),
+            apart,
+            *database,
             _option("--min-edits", "a spike's edits a minute", type=int, default=MINUTE_MIN_EDITS),
         ],
+        _distinct_changes: [landing, apart, target, checkpoint, trigger],
+        _merge_feeds: [_option("feeds", "language=folder", nargs="+"), target],
         _catch_up: [frames, capture, topic, store, as_of, output],
         _read: [
             _option("name", "what to read", choices=dashboard.READS),
-            store,
+            *source,
             as_of,
             _option("--minutes", "how far to look back", type=float),
             _option("--limit", "how many rows to list", type=int),
@@ -210,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
         _sql: [
             _option("text", "the statement, with :name for each parameter"),
             _option("parameters", "name=value", nargs="*"),
-            _option("--store", "the store's folder"),
+            *source,
             output,
         ],
         _query: [
@@ -218,7 +260,8 @@ def _parser() -> argparse.ArgumentParser:
             _option("--data", "a folder of <dataset>.parquet, or a store", required=True),
             output,
         ],
-        _rebuild: [_option("--history", "Parquet files of edits", required=True), store],
+        _rebuild: [history, store],
+        _load_day: [_option("date", "the UTC date", type=date.fromisoformat), history, store],
         _expire_alerts: [
             store,
             as_of,
@@ -227,7 +270,7 @@ def _parser() -> argparse.ArgumentParser:
         _compact: [store, _option("--before", "a date; default today", type=date.fromisoformat)],
         _backfill: [landing, store],
         _replay: [store, topic],
-        _export: [store],
+        _export: [store, *database],
     }
     parser = argparse.ArgumentParser(prog="editstream", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -241,10 +284,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def print_json_lines(rows: DataFrame) -> None:
-    """Print each row as a JSON object with ISO 8601 times, a partition at a time."""
+    """Print each row as a JSON object with ISO 8601 times. A large result is refused."""
     times = {name: iso_time(name) for name, kind in rows.dtypes if kind == "timestamp"}
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    for (line,) in rows.withColumns(times).select(as_json).toLocalIterator():
+    lines = rows.withColumns(times).select(as_json).take(MAX_PRINTED_ROWS + 1)
+    if len(lines) > MAX_PRINTED_ROWS:
+        raise SystemExit(f"the result has over {MAX_PRINTED_ROWS} rows; write it with --output")
+    for (line,) in lines:
         print(line)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -31,10 +32,18 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return [entry.getPath().toString() for entry in matches or ()]
+
     def count(self, pattern: str) -> int:
         """How many paths below this folder match a glob pattern."""
-        matches = self._system.globStatus((self / pattern)._path)
-        return 0 if matches is None else len(matches)
+        return len(self.glob(pattern))
+
+    def modified_at(self) -> datetime:
+        milliseconds = self._system.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
 
     def size(self) -> int:
         """Bytes held in and below this location."""

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editstream.functions.aggregates import COUNTERS, edit_counters, net_bytes
-from editstream.functions.times import DAY, MINUTE, date_of, minute_of
+from editstream.functions.times import DAY, EPOCH, MINUTE, date_of, minute_of
 from editstream.operators.merges import insert_ignore, upsert_add
 from editstream.operators.rollups import article_counts
 from editstream.operators.spikes import MINUTE_MIN_EDITS, flag_spikes, running_article_count
 from editstream.schema.spec import TableSpec
 from editstream.schema.tables import ARTICLE, EDITS
+from editstream.session import split_into_folders
+from editstream.store.compaction import compact_table
+from editstream.store.period import ALL_TIME
 from editstream.store.store import Load, Store
 
 MINUTE_COUNTERS = TableSpec(
@@ -60,84 +63,104 @@ ARTICLE_TOTALS = TableSpec(
     keys=ARTICLE,
 )
 
+# The partitions that an undated table may gather before they are folded into one.
+MAX_LAYERS = 8
+
+
+class Merge(NamedTuple):
+    """How edits reach one table: `summarise` them per `load_date`, then `write` one date's rows."""
+
+    spec: TableSpec
+    summarise: Callable[[DataFrame], DataFrame]
+    write: Callable[[Load, DataFrame], None]
+
 
 class Day(NamedTuple):
     date: datetime.date
-    edits: DataFrame
+    delta: DataFrame
 
 
-DayWriter = Callable[[Load, Day], None]
+def with_load_date(edits: DataFrame) -> DataFrame:
+    return edits.withColumn("load_date", date_of("ingested_at"))
 
 
-def days_of(edits: DataFrame) -> list[Day]:
-    """A history cut into its daily loads, oldest first. Each is a range that the scan can use."""
-    days = []
-    for (date,) in sorted(edits.select(date_of("ingested_at")).distinct().collect()):
-        start = datetime.datetime.combine(date, datetime.time(), datetime.UTC)
-        arrival = F.col("ingested_at")
-        days.append(Day(date, edits.where((arrival >= start) & (arrival < start + DAY))))
-    return days
+def days_of(history: DataFrame, merge: Merge) -> list[Day]:
+    """What each day of a history has for a table, oldest first, from one pass over it."""
+    deltas = merge.summarise(with_load_date(history))
+    reader = history.sparkSession.read.schema(deltas.schema)
+    return [
+        Day(EPOCH.date() + number * DAY, reader.parquet(folder.path))
+        for number, folder in split_into_folders(deltas, F.unix_date("load_date")).items()
+    ]
 
 
-def deliver(store: Store, day: Day, write: DayWriter) -> bool:
-    """Have `write` apply a day to the store, unless it has done so before. True if it ran."""
-    return store.apply(f"{write.__name__}-{day.date}", lambda load: write(load, day))
+def deliver(store: Store, day: Day, merge: Merge) -> bool:
+    """Merge a day into the store, unless that was done before. True if it ran."""
+    ran = store.apply(f"{merge.spec.name}-{day.date}", lambda load: merge.write(load, day.delta))
+    fold_undated(store)
+    return ran
 
 
-def archive_edits(load: Load, day: Day) -> None:
-    """Append the day's edits; a late edit lands in the partition of its own event date."""
-    load.append(EDITS, day.edits)
+def fold_undated(store: Store) -> None:
+    """Keep a load's cost from growing with the loads before it. Such tables have no closed date."""
+    for table in store.tables():
+        if table.spec.dated_by is None and len(table.parts(str(EPOCH.date()))) > MAX_LAYERS:
+            compact_table(table, ALL_TIME, store.version())
 
 
-def add_minute_counters(load: Load, day: Day) -> None:
+def _minute_counters(edits: DataFrame) -> DataFrame:
+    minute = minute_of("event_time").alias("window_start")
+    return edits.groupBy("load_date", minute).agg(*edit_counters(), F.lit(1).alias("loads"))
+
+
+def _add_minute_counters(load: Load, delta: DataFrame) -> None:
     """Insert the minutes that are new and add to the counters of those already stored."""
-    delta = day.edits.groupBy(minute_of("event_time").alias("window_start")).agg(
-        *edit_counters(),
-        F.lit(1).alias("loads"),
-        F.lit(day.date).alias("first_load"),
-        F.lit(day.date).alias("last_load"),
-    )
     dates = {
-        "first_load": F.least("first_load", "stored.first_load"),
-        "last_load": F.greatest("last_load", "stored.last_load"),
+        "first_load": F.least("load_date", "stored.first_load"),
+        "last_load": F.greatest("load_date", "stored.last_load"),
     }
     load.add(MINUTE_COUNTERS, delta, [*COUNTERS, "loads"], dates)
 
 
-def overwrite_article_minutes(load: Load, day: Day) -> None:
+def _overwrite_article_minutes(load: Load, delta: DataFrame) -> None:
     """Write the count so far for each article-minute of the day, noting the count it replaces."""
-    delta = article_counts(day.edits, MINUTE)
     so_far = upsert_add(
         load.stored_near(ARTICLE_MINUTES, delta),
         delta,
         ARTICLE_MINUTES.keys,
         ["edit_count"],
-        {"last_load": F.lit(day.date), "replaced_count": F.col("stored.edit_count")},
+        {"last_load": F.col("load_date"), "replaced_count": F.col("stored.edit_count")},
     )
     load.upsert(ARTICLE_MINUTES, flag_spikes(so_far, MINUTE_MIN_EDITS))
 
 
-def insert_running_alerts(load: Load, day: Day) -> None:
-    """Log the first alert that the running five-edit rule offers for each article and arrival."""
-    offers = (
-        running_article_count(day.edits)
-        .where("is_spike")
-        .withColumnsRenamed({"ingested_at": "detected_at", "running_count": "edits_in_window"})
+def _running_alerts(edits: DataFrame) -> DataFrame:
+    """Every alert that the running five-edit rule offers."""
+    offers = with_load_date(running_article_count(edits).where("is_spike"))
+    return offers.withColumnsRenamed(
+        {"ingested_at": "detected_at", "running_count": "edits_in_window"}
     )
-    logged = load.stored_near(RUNNING_ALERTS, day.edits, time="ingested_at")
+
+
+def _insert_running_alerts(load: Load, offers: DataFrame) -> None:
+    """Log the first alert that is offered for each article and arrival."""
+    logged = load.stored_near(RUNNING_ALERTS, offers)
     new = insert_ignore(logged, offers, RUNNING_ALERTS.keys, order=["edits_in_window"])
     load.upsert(RUNNING_ALERTS, new)
 
 
-def update_article_totals(load: Load, day: Day) -> None:
-    """Add the day to each article's lifetime totals. The latest edit wins, not the latest load."""
-    delta = day.edits.groupBy(*ARTICLE).agg(
+def _article_totals(edits: DataFrame) -> DataFrame:
+    return edits.groupBy("load_date", *ARTICLE).agg(
         F.count("*").alias("total_edits"),
         F.count_if("is_bot").alias("bot_edits"),
         net_bytes(),
         F.min("event_time").alias("first_edit"),
         F.max(F.struct("event_time", "edit_id", "user_name")).alias("last"),
     )
+
+
+def _update_article_totals(load: Load, delta: DataFrame) -> None:
+    """Add the day to each article's lifetime totals. The latest edit wins, not the latest load."""
     stored_last = F.struct(
         F.col("stored.last_edit").alias("event_time"),
         F.col("stored.last_edit_id").alias("edit_id"),
@@ -149,6 +172,18 @@ def update_article_totals(load: Load, day: Day) -> None:
         "last_edit": last["event_time"],
         "last_edit_id": last["edit_id"],
         "last_user": last["user_name"],
-        "last_load": F.greatest(F.lit(day.date), "stored.last_load"),
+        "last_load": F.greatest("load_date", "stored.last_load"),
     }
     load.add(ARTICLE_TOTALS, delta, ["total_edits", "bot_edits", "net_bytes"], updates)
+
+
+# In the archive, a late edit lands in the partition of its own event date.
+ARCHIVE_EDITS = Merge(EDITS, lambda edits: edits, lambda load, edits: load.append(EDITS, edits))
+ADD_MINUTE_COUNTERS = Merge(MINUTE_COUNTERS, _minute_counters, _add_minute_counters)
+OVERWRITE_ARTICLE_MINUTES = Merge(
+    ARTICLE_MINUTES,
+    lambda edits: article_counts(edits, MINUTE, by=["load_date"]),
+    _overwrite_article_minutes,
+)
+INSERT_RUNNING_ALERTS = Merge(RUNNING_ALERTS, _running_alerts, _insert_running_alerts)
+UPDATE_ARTICLE_TOTALS = Merge(ARTICLE_TOTALS, _article_totals, _update_article_totals)

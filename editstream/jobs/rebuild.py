@@ -17,22 +17,24 @@ from editstream.store.store import Load, Store
 
 
 def rebuild_store(store: Store, history: DataFrame) -> bool:
-    """Create the four tables if absent and bring them up to `history`; False if they were."""
+    """Create the four tables if absent and make them those of `history`; False if they were."""
     store.create(*DASHBOARD_TABLES)
     edits = EDITS.shape(history)
-    census = (F.count("*"), F.max("edit_id"), F.count(EDITS.first_null()).alias("incomplete"))
+    # A hash passes over nulls, so it is told where they are.
+    cells = (cell for name in edits.columns for cell in (F.col(name), F.col(name).isNull()))
+    content = F.sum(F.xxhash64(*cells).cast("decimal(28,0)"))
+    census = (F.count("*"), content, F.count(EDITS.first_null()).alias("incomplete"))
     wanted = edits.agg(*census).first()
     if wanted.incomplete:
-        raise ValueError(f"{wanted.incomplete} edits lack a required column; see TableSpec.conform")
+        raise ValueError(f"{wanted.incomplete} edits lack a required column")
     if store.read(EDITS).agg(*census).first() == wanted:
         return False
 
     def fill(load: Load) -> None:
-        missing = edits.join(load.stored(EDITS), "edit_id", "left_anti")
         with cached(batch_article_counts(edits)) as counts:
             run_together(
                 store.spark,
-                partial(load.append, EDITS, missing),
+                partial(load.replace, EDITS, edits),
                 partial(load.replace, MINUTE_STATS, minute_stats(edits)),
                 partial(load.replace, ARTICLE_COUNTS, counts),
                 partial(load.replace, SPIKES, spike_alerts(counts)),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,18 @@ from editstream.functions.times import (
     parse_time,
     slot_number,
 )
-from editstream.operators.rollups import minute_stats
-from editstream.operators.spikes import ALERT_LIFE_MINUTES, expired
-from editstream.schema.tables import ARTICLE, EDIT_FIELDS, EDITS, MINUTE_STATS, POLL_EDITS, SPIKES
-from editstream.session import broadcast_if_small, cached
+from editstream.operators.rollups import batch_article_counts, minute_stats
+from editstream.operators.spikes import ALERT_LIFE_MINUTES, expired, spike_alerts
+from editstream.schema.tables import (
+    ARTICLE,
+    ARTICLE_COUNTS,
+    EDIT_FIELDS,
+    EDITS,
+    MINUTE_STATS,
+    POLL_EDITS,
+    SPIKES,
+)
+from editstream.session import broadcast_if_small, cached, materialize, run_together
 from editstream.sources import polls
 from editstream.store.period import Period
 from editstream.store.store import Load, Store
@@ -30,23 +39,26 @@ DISTINCT_EDITS = replace(EDITS, name="distinct_edits").with_columns(
     "copies BIGINT NOT NULL, last_ingested_at TIMESTAMP NOT NULL"
 )
 
-BACKFILLED_EDITS = replace(POLL_EDITS, name="backfilled_edits")
-
 
 def is_late(limit: timedelta = MINUTE) -> Column:
     return micros_between("event_time", "ingested_at") > micros(limit)
 
 
+def _recounted_minutes(edits: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stats, from all `edits`, of just the minutes in which the `changed` ones lie."""
+    minute = minute_of("event_time").alias("window_start")
+    touched = broadcast_if_small(changed.select(minute).distinct(), max_rows=2_000_000)
+    return minute_stats(edits.select("*", minute).join(touched, "window_start", "left_semi"))
+
+
 def repair_minutes(store: Store, edits: DataFrame, late: DataFrame) -> DataFrame:
     """Recount from all `edits` the stored minutes that the `late` ones fall in, and no others.
 
     Returns each such minute's edits and distinct editors before and after.
     """
-    minute = minute_of("event_time").alias("window_start")
-    touched = broadcast_if_small(late.select(minute).distinct(), max_rows=2_000_000)
     before = store.read(MINUTE_STATS)
-    nearby = edits.where(Period.covering(late, "event_time", margin=MINUTE).holds("event_time"))
-    recounted = minute_stats(nearby.select("*", minute).join(touched, "window_start", "left_semi"))
+    nearby = edits.where(Period.covering(late, "event_time").holds("event_time"))
+    recounted = _recounted_minutes(nearby, late)
     store.run("repair-minutes", lambda load: load.upsert(MINUTE_STATS, recounted))
     figures = ("window_start", "total_edits", "unique_editors")
     after = store.last_changes(MINUTE_STATS).select(*figures)
@@ -90,11 +102,11 @@ def write_distinct_edits(store: Store, edits: DataFrame) -> None:
     )
 
 
-def backfill_from_polls(store: Store, history: DataFrame, pages: DataFrame) -> None:
-    """Add to `BACKFILLED_EDITS` the polled changes that neither it nor `history` has.
+def backfill_from_polls(store: Store, pages: DataFrame) -> None:
+    """Add the polled changes that the edit table lacks to it, and to the three rollups.
 
-    A change is known if its article has an edit in the same second. Only the stretch of history
-    that the changes cover is read.
+    A change is known if its article has an edit in the same second. Only the minutes that the
+    changes lie in are compared and recounted.
     """
     sighted = polls.first_sightings(polls.listed_changes(pages).dropna(subset=["title"]))
     changes = (
@@ -106,14 +118,26 @@ def backfill_from_polls(store: Store, history: DataFrame, pages: DataFrame) -> N
 
     def add_missing(load: Load) -> None:
         with cached(changes):
-            period = Period.covering(changes, "event_time", margin=SECOND)
-            known = (
-                history.where(period.holds("event_time"))
-                .select(*ARTICLE, second)
-                .union(load.stored(BACKFILLED_EDITS, period).select(*ARTICLE, second))
-                .distinct()
-            )
+            nearby = load.stored(EDITS, Period.covering(changes, "event_time"))
+            known = nearby.select(*ARTICLE, second).distinct()
             missing = changes.select("*", second).join(known, known.columns, "left_anti")
-            load.append(BACKFILLED_EDITS, missing)
-
-    store.create(BACKFILLED_EDITS).run("backfill", add_missing)
+            added = _numbered_below(materialize(missing), load.stored(EDITS))
+        counts = batch_article_counts(added)
+        minutes = _recounted_minutes(nearby.unionByName(EDITS.shape(added)), added)
+        run_together(
+            store.spark,
+            partial(load.append, POLL_EDITS, added),
+            partial(load.upsert, MINUTE_STATS, minutes),
+            partial(load.upsert, ARTICLE_COUNTS, counts),
+            partial(load.upsert, SPIKES, spike_alerts(counts)),
+        )
+
+    store.run("backfill", add_missing)
+
+
+def _numbered_below(edits: DataFrame, stored: DataFrame) -> DataFrame:
+    """Move edit and batch ids below zero and all stored ones, where no ingest job ever puts any."""
+    ids = ("edit_id", "batch_id")
+    highest, lowest = edits.agg(*map(F.max, ids)).first(), stored.agg(*map(F.min, ids)).first()
+    shifts = ((high or 0) + 1 - min(low or 0, 0) for high, low in zip(highest, lowest))
+    return edits.withColumns({name: F.col(name) - shift for name, shift in zip(ids, shifts)})

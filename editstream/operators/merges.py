@@ -1,7 +1,7 @@
 """Set-based equivalents of a database's conflict rules.
 
 `upsert_add` and `insert_ignore` return just the rows that their rule writes, so their cost follows
-the delta. `Load.upsert` applies such rows to a stored table, and `upsert_replace` to a DataFrame.
+the delta. `Load.upsert` applies such rows to a stored table, replacing those with their keys.
 Like primary keys, the keys of a merge hold no nulls.
 """
 
@@ -55,11 +55,3 @@ def insert_ignore(
 ) -> DataFrame:
     """For each key that the target lacks, the first row of `delta` by `order`."""
     return first_per_key(delta, keys, order).join(target, list(keys), "left_anti")
-
-
-def upsert_replace(
-    target: DataFrame, delta: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The whole target after the last row of `delta` by `order` was written for each key."""
-    written = first_per_key(delta, keys, [F.desc(column) for column in order])
-    return target.join(written, list(keys), "left_anti").unionByName(written)

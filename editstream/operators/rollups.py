@@ -59,9 +59,11 @@ def batch_article_counts(edits: DataFrame, min_edits: int = BATCH_MIN_EDITS) ->
     return flag_spikes(counts, min_edits)
 
 
-def article_counts(edits: DataFrame, width: timedelta, time: str = "event_time") -> DataFrame:
-    """Edits per article and tumbling window of `time`."""
-    return edits.groupBy(slot_start(time, width).alias("window_start"), *ARTICLE).agg(
+def article_counts(
+    edits: DataFrame, width: timedelta, time: str = "event_time", by: Sequence[str] = ()
+) -> DataFrame:
+    """Edits per article and tumbling window of `time`, and per `by`."""
+    return edits.groupBy(*by, slot_start(time, width).alias("window_start"), *ARTICLE).agg(
         F.count("*").alias("edit_count")
     )
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from editstream.operators.recency import latest
-from editstream.operators.rollups import batch_article_counts
-from editstream.operators.spikes import spike_alerts
 from editstream.plans.shared_sql import BATCH_GROUPS, MINUTE_ROWS, minutes_back
 from editstream.reports import dashboard
 from editstream.reports.dashboard import ARTICLE_MINUTES, CHART_MINUTES, FEED_SIZE
 from editstream.reports.recent import (
+    newest_alerts,
     newest_edits,
     recent_article_counts,
     recent_history,
@@ -18,6 +17,7 @@ from editstream.reports.recent import (
 )
 from editstream.sources.datasets import read_edits
 from editstream.store.snapshot import Snapshot
+from editstream.store.store import Store
 
 
 def store_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +117,11 @@ FROM totals QUALIFY place <= 20
 
 
 def active_spikes(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The newest active breaking-news alerts."""
-    alerts = spike_alerts(batch_article_counts(read_edits(spark, data_dir)))
-    return dashboard.active_spikes(alerts, limit)
+    """The newest active breaking-news alerts; of a store, those of its own log."""
+    if (store := Store(spark, data_dir)).version():
+        return dashboard.read(store, "spikes", limit=limit)
+    edits = read_edits(spark, data_dir)
+    return dashboard.active_spikes(newest_alerts(edits, latest(edits), limit), limit)
 
 
 ACTIVE_SPIKES_SQL = f"""
@@ -145,16 +147,17 @@ FROM edits WHERE event_time >= {minutes_back(30)} GROUP BY language QUALIFY plac
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six panels at one moment, from one listing of the history's files."""
+    """All six panels at one moment, from one listing of a history's files or a store's rollups."""
     edits = read_edits(spark, data_dir)
     as_of = latest(edits)
-    tables = recent_history(edits, as_of, CHART_MINUTES, FEED_SIZE)
-    return dashboard.dashboard_snapshot(tables, as_of)
+    if (store := Store(spark, data_dir)).version():
+        return dashboard.read(store, "dashboard", as_of)
+    return dashboard.dashboard_snapshot(recent_history(edits, as_of, dashboard.PAGE), as_of)
 
 
-DASHBOARD_SNAPSHOT_SQL = f"""
+ALL_PANELS_SQL = f"""
 SELECT 'feed' AS panel, place, title || '|' || wiki AS label, delta_bytes::BIGINT AS amount
-FROM ({LIVE_FEED_SQL}) WHERE place <= 30
+FROM ({LIVE_FEED_SQL})
 UNION ALL
 SELECT 'velocity', row_number() OVER (ORDER BY window_start)::INT,
        strftime(window_start, '%H:%M:%S'), total_edits
@@ -165,12 +168,18 @@ SELECT 'totals', unnest([1, 2, 3, 4]), unnest(['Total', 'Human', 'Bot', 'New']),
 FROM ({BOT_VS_HUMAN_SQL})
 UNION ALL
 SELECT 'spikes', place, title || '|' || wiki, edits_in_window
-FROM ({ACTIVE_SPIKES_SQL}) WHERE place <= 5
+FROM ({ACTIVE_SPIKES_SQL})
 UNION ALL
 SELECT 'articles', place, title || '|' || wiki, total_edits
-FROM ({TOP_ARTICLES_SQL}) WHERE place <= 15
+FROM ({TOP_ARTICLES_SQL})
 UNION ALL
-SELECT 'languages', place, language, edit_count FROM ({TOP_LANGUAGES_SQL}) WHERE place <= 10
+SELECT 'languages', place, language, edit_count FROM ({TOP_LANGUAGES_SQL})
+"""
+
+DASHBOARD_SNAPSHOT_SQL = f"""
+SELECT * FROM ({ALL_PANELS_SQL})
+WHERE place <= CASE panel WHEN 'feed' THEN 30 WHEN 'spikes' THEN 5 WHEN 'articles' THEN 15
+                          WHEN 'languages' THEN 10 ELSE place END
 """
 
 # A caller's Spark SQL for `Snapshot.sql`, with the parameter `wiki`.

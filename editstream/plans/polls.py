@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editstream.jobs import upkeep
+from editstream.jobs import rebuild, upkeep
 from editstream.plans.shared_sql import POLLED_EDITS, SIGHTINGS, iso_instant
 from editstream.reports import ingest
 from editstream.schema.tables import ARTICLE, ARTICLE_COUNTS, MINUTE_STATS, POLL_EDITS, SPIKES
@@ -16,8 +16,7 @@ from editstream.sources.datasets import read_dataset, read_edits
 from editstream.store.store import Store
 from editstream.streaming import changes, drill
 from editstream.streaming.poll_ingest import start_poll_ingest
-from editstream.streaming.replay import replay_in_order
-from editstream.streaming.runner import AVAILABLE_NOW
+from editstream.streaming.replay import CATCH_UP_SPAN, replay_in_order
 
 _POLLED_EDIT = (
     "poll_id",
@@ -39,8 +38,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str) -> Store:
     store = Store.temporary(spark)
-    job = partial(start_poll_ingest, store=store, trigger=AVAILABLE_NOW)
-    replay_in_order(spark, data_dir, "poll_pages", "polled_at", job)
+    job = partial(start_poll_ingest, store=store)
+    replay_in_order(spark, data_dir, "poll_pages", "polled_at", job, CATCH_UP_SPAN)
     return store
 
 
@@ -162,12 +161,7 @@ FROM distinct_polls LEFT JOIN per_poll USING (poll_id) GROUP BY 1, 2
 def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each polled change once, remembering changes for a fixed horizon only."""
     emitted, position = work_folder(spark, "changes"), work_folder(spark, "position")
-    job = partial(
-        changes.start_distinct_changes,
-        folder=emitted,
-        checkpoint_path=position,
-        trigger=AVAILABLE_NOW,
-    )
+    job = partial(changes.start_distinct_changes, folder=emitted, checkpoint_path=position)
     replay_in_order(spark, data_dir, "poll_pages", "polled_at", job)
     return spark.read.schema(changes.CHANGE_SCHEMA).parquet(emitted)
 
@@ -180,10 +174,11 @@ FROM sightings WHERE abs(epoch_us(change_time) - epoch_us(polled_at)) <= 3600000
 
 
 def backfill_from_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the changes that only the poller saw as additions to the history, and return them."""
+    """Store the history, add the changes that only the poller saw to it, and return those."""
     store = Store.temporary(spark)
-    upkeep.backfill_from_polls(store, read_edits(spark, data_dir), _pages(spark, data_dir))
-    return store.read(upkeep.BACKFILLED_EDITS).select(*_POLLED_EDIT).drop("language", "comment")
+    rebuild.rebuild_store(store, read_edits(spark, data_dir))
+    upkeep.backfill_from_polls(store, _pages(spark, data_dir))
+    return store.last_changes(POLL_EDITS).select(*_POLLED_EDIT).drop("language", "comment")
 
 
 BACKFILL_FROM_POLLS_SQL = f"""

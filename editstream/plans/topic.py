@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from editstream.functions.times import shifted
+from editstream.functions.times import DAY, shifted
 from editstream.operators.recency import latest
 from editstream.plans.dashboard import DASHBOARD_SNAPSHOT_SQL
 from editstream.plans.shared_sql import ACCEPTED, FIVE_MINUTE_START
@@ -174,22 +176,27 @@ def replay_edits_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _bounded_minute_stats(spark: SparkSession, data_dir: str, **rule: str) -> DataFrame:
+def _bounded_minute_stats(
+    spark: SparkSession, data_dir: str, read_span: timedelta = DAY, **rule: str
+) -> DataFrame:
     store = Store.temporary(spark)
 
-    def job(messages: DataFrame) -> StreamingQuery:
+    def job(messages: DataFrame, trigger: str) -> StreamingQuery:
         edits = topic.decode_edits(messages)
-        return minutes.start_minute_stats(edits, store, trigger=AVAILABLE_NOW, **rule)
+        return minutes.start_minute_stats(edits, store, trigger=trigger, **rule)
 
-    replay_in_order(spark, data_dir, "topic_messages", "appended_at", job)
+    replay_in_order(spark, data_dir, "topic_messages", "appended_at", job, read_span)
     return store.read(MINUTE_STATS).drop("top_language")
 
 
 def stream_stats_with_late_limit(
-    spark: SparkSession, data_dir: str, late_limit: str = "10 minutes"
+    spark: SparkSession, data_dir: str, late_limit: str = "10 minutes", read_span: timedelta = DAY
 ) -> DataFrame:
-    """The minute table as kept with bounded memory; edits later than the limit may be dropped."""
-    return _bounded_minute_stats(spark, data_dir, late_limit=late_limit)
+    """The minute table as kept with bounded memory; edits later than the limit may be dropped.
+
+    The messages are read a `read_span` of arrival time at once, and the limit acts between reads.
+    """
+    return _bounded_minute_stats(spark, data_dir, read_span, late_limit=late_limit)
 
 
 def late_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

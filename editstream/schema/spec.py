@@ -19,7 +19,8 @@ class TableSpec:
     `columns` is DDL text in which NOT NULL marks the required columns. Rows are partitioned by the
     UTC date of the timestamp `dated_by`, under the name `date_column`. A table with `keys` takes
     upserts; one without takes appends. `defaults` gives the value, or a function making the
-    column, for columns that a writer omits.
+    column, for columns that a writer omits. `shown_by` is a second timestamp that readers look back
+    by; it may lie on a later date than `dated_by`, but seldom does.
     """
 
     name: str
@@ -28,6 +29,7 @@ class TableSpec:
     date_column: str = "date"
     keys: tuple[str, ...] = ()
     defaults: Mapping[str, object | Callable[[], Column]] = field(default_factory=dict)
+    shown_by: str | None = None
 
     def __post_init__(self):
         if self.keys and self.dated_by not in (None, *self.keys):
@@ -39,7 +41,7 @@ class TableSpec:
 
     def to_json(self) -> str:
         """The definition as it is kept with the table. Defaults concern writers only."""
-        names = ("name", "columns", "dated_by", "date_column", "keys")
+        names = ("name", "columns", "dated_by", "date_column", "keys", "shown_by")
         return json.dumps({name: getattr(self, name) for name in names})
 
     @classmethod
@@ -72,9 +74,3 @@ class TableSpec:
             if not column.nullable and (among is None or column.name in among)
         ]
         return F.coalesce(*(F.when(F.col(name).isNull(), name) for name in required))
-
-    def conform(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Shape `rows` and split them into those the table takes and, with a `reason`, the rest."""
-        checked = self.shape(rows).withColumn("reason", self.first_null())
-        is_valid = F.col("reason").isNull()
-        return checked.where(is_valid).drop("reason"), checked.where(~is_valid)

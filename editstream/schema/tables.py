@@ -68,6 +68,7 @@ ARTICLE_COUNTS = TableSpec(
     dated_by="counted_at",
     keys=("batch_id", "counted_at", *ARTICLE),
     defaults={"window_minutes": 5, "is_spike": False},
+    shown_by="window_start",
 )
 
 SPIKES = TableSpec(
@@ -101,12 +102,16 @@ QUARANTINE = TableSpec(
     dated_by="appended_at",
 )
 
-_LANE_BITS = 12
+LANES = 4096
 
 
 def edit_id_of(serial: str, lane: str) -> Column:
     """An edit id from a source position: offset and partition, or poll and place on its page.
 
-    Ids are distinct for up to 4,096 lanes and 2^51 serial numbers.
+    There is room for 4,096 lanes and serial numbers within 2^51 of zero. A position beyond that is
+    an error, since it would share its id with another.
     """
-    return F.shiftleft(F.col(serial).cast("bigint"), _LANE_BITS).bitwiseXOR(F.col(lane))
+    first_of_serial = F.try_multiply(F.col(serial).cast("bigint"), F.lit(LANES))
+    edit_id = F.when(F.col(lane).between(0, LANES - 1), first_of_serial + F.col(lane))
+    complaint = F.format_string(f"no edit id for {serial} %d and {lane} %d", serial, lane)
+    return F.coalesce(edit_id, F.raise_error(complaint))

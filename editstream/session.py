@@ -88,6 +88,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None, **options:
     return (reader or spark).read.schema(rows.schema).parquet(folder)
 
 
+def split_into_folders(rows: DataFrame, number: Column) -> dict[int, Location]:
+    """Write `rows` in one pass to a shared folder for each value of `number`, lowest first."""
+    root = Location(rows.sparkSession, work_folder(rows.sparkSession, "split"))
+    apply_required_settings(rows.sparkSession)
+    rows.withColumn("split", number).write.parquet(root.path, mode="append", partitionBy="split")
+    numbers = (name.removeprefix("split=") for name in root.names() if name.startswith("split="))
+    return {value: root / f"split={value}" for value in sorted(map(int, numbers))}
+
+
 @contextmanager
 def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each write in this block when it ends, not at some later time."""

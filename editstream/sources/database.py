@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from editstream.session import runs_in_one_process, work_folder
 
@@ -32,15 +32,21 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database in `spark.editstream.database.url`, `.user`, `.password`, `.connections`."""
-        url, user, password, connections = (
-            spark.conf.get(SETTING_PREFIX + name, None)
-            for name in ("url", "user", "password", "connections")
-        )
-        if url is None:
+    def from_settings(
+        cls, spark: SparkSession, url: str | None = None, user: str | None = None
+    ) -> Database:
+        """The database in `spark.editstream.database.url`, `.user`, `.password`, `.connections`.
+
+        An address or account that is given here comes before the setting.
+        """
+
+        def setting(name: str) -> str | None:
+            return spark.conf.get(SETTING_PREFIX + name, None)
+
+        if not (url := url or setting("url")):
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors reach")
-        return cls(url, user, password, int(connections or cls.connections))
+        connections = int(setting("connections") or cls.connections)
+        return cls(url, user or setting("user"), setting("password"), connections)
 
     @classmethod
     def from_settings_or_embedded(cls, spark: SparkSession) -> Database:
@@ -63,50 +69,107 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(table))
         writer.save(mode="append", numPartitions=self.connections, batchsize=10_000)
 
-    def append_once(self, rows: DataFrame, table: str, key: str, attempts: int = 3) -> None:
-        """Append the rows whose integer `key` the table lacks, creating it with that unique key.
+    def create(self, rows: DataFrame, table: str, key: str, indexed: Sequence[str] = ()) -> None:
+        """Create a table for such `rows` if absent, with a unique integer or short text `key`.
+
+        The table appears in one transaction with its indexes. Beside it lies an empty twin in which
+        `merge` stages its rows.
+        """
+        spark, staging = rows.sparkSession, _staging(table)
+        if self._exists(spark, table):
+            return
+        writer = rows.limit(0).write.format("jdbc").options(**self._options(staging))
+        if dict(rows.dtypes)[key] == "string":
+            writer = writer.option("createTableColumnTypes", f"{key} VARCHAR(64)")
+        writer.save(mode="ignore")
+
+        def index(on: str, column: str, kind: str = "INDEX") -> str:
+            return f'CREATE {kind} {on.rpartition(".")[2]}_{column} ON {on} ("{column}")'
+
+        self._execute(
+            spark,
+            f"CREATE TABLE {table} AS SELECT * FROM {staging} WITH NO DATA",
+            *(index(on, key, "UNIQUE INDEX") for on in (table, staging)),
+            *(index(table, column) for column in indexed),
+        )
+
+    def merge(self, rows: DataFrame, table: str, key: str, overwrite: bool = False) -> None:
+        """Insert rows with a new `key` into a table made by `create`; `overwrite` others or not.
 
-        A task that is lost after its commit runs again. The key then refuses its rows instead of
-        doubling them, and the next attempt sends only what is still missing.
+        The tasks fill the staging table, and the database moves its rows in one transaction. The
+        cost follows `rows`, not the table, and doing it again changes nothing.
         """
-        spark = rows.sparkSession
-        is_empty = self._create(rows, table, key)
+        staging = _staging(table)
+        self._stage(rows, staging)
+        make_room = f'DELETE FROM {table} WHERE "{key}" IN (SELECT "{key}" FROM {staging})'
+        self._execute(
+            rows.sparkSession,
+            *([make_room] if overwrite else []),
+            f"INSERT INTO {table} SELECT * FROM {staging} s"
+            f' WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t."{key}" = s."{key}")',
+            f"TRUNCATE TABLE {staging}",
+        )
+
+    def _stage(self, rows: DataFrame, staging: str, attempts: int = 3) -> None:
+        """A task that is lost after its commit runs again and breaks the key; then start over."""
         for attempts_left in reversed(range(attempts)):
-            stored = rows.limit(0) if is_empty else self.read(spark, table, split_by=key)
+            self._execute(rows.sparkSession, f"TRUNCATE TABLE {staging}")
             try:
-                self.append(rows.join(stored, key, "left_anti"), table)
-                return
+                return self.append(rows, staging)
             except Py4JJavaError:
                 if not attempts_left:
                     raise
-                is_empty = False
-
-    def _create(self, rows: DataFrame, table: str, key: str) -> bool:
-        """Create a table for `rows` with a unique `key`; False if it exists."""
-        try:
-            rows.limit(0).write.format("jdbc").options(**self._options(table)).save()
-        except AnalysisException as error:
-            if "already exists" not in str(error):
-                raise
-            return False
-        manager = rows.sparkSession._jvm.java.sql.DriverManager
-        with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            index = f"{table.rpartition('.')[2]}_{key}"
-            connection.createStatement().execute(
-                f"CREATE UNIQUE INDEX {index} ON {table} ({quote}{key}{quote})"
-            )
-        return True
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows, fetched in parallel ranges of the integer column `split_by` if given."""
         reader = spark.read.format("jdbc").options(**self._options(table), fetchsize=10_000)
         if split_by is None:
             return reader.load()
-        lowest, highest = reader.load().agg(F.min(split_by), F.max(split_by)).first()
+        ends = (f'SELECT {end}("{split_by}") FROM {table}' for end in ("MIN", "MAX"))
+        lowest, highest = (self._number(spark, query) for query in ends)
         return reader.load(
             partitionColumn=split_by,
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
+            lowerBound=lowest,
+            upperBound=highest,
             numPartitions=self.connections,
         )
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        return self._number(spark, f"SELECT COUNT(*) FROM {table}")
+
+    def _exists(self, spark: SparkSession, table: str) -> bool:
+        try:
+            self._number(spark, f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            # SQL states of class 42 are about names; a failed connection is another matter.
+            if (error.java_exception.getSQLState() or "").startswith("42"):
+                return False
+            raise
+        return True
+
+    def _number(self, spark: SparkSession, query: str) -> int:
+        """The one integer that the database answers; 0 for null."""
+        with self._transaction(spark) as statement:
+            answer = statement.executeQuery(query)
+            answer.next()
+            return answer.getLong(1)
+
+    def _execute(self, spark: SparkSession, *commands: str) -> None:
+        with self._transaction(spark) as statement:
+            for command in commands:
+                statement.execute(command)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        manager = getattr(spark._jvm, "java.sql.DriverManager")
+        with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+
+def _staging(table: str) -> str:
+    return f"{table}_staged"

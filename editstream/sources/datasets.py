@@ -40,19 +40,17 @@ def size_of(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _spread(read_dataset(spark, data_dir, name), size_of(spark, data_dir, name))
+    return spread(read_dataset(spark, data_dir, name), size_of(spark, data_dir, name))
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, at_once: bool = False
-) -> DataFrame:
-    """Stream a dataset from its own files, `at_once` or a cluster-sized read at a time."""
-    max_bytes = None if at_once else comfortable_read_bytes(spark)
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a dataset from its own files, for a job whose result does not depend on the reads."""
+    max_bytes = comfortable_read_bytes(spark)
     rows = stream_folder(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], max_bytes)
-    return _spread(rows, size_of(spark, data_dir, name))
+    return spread(rows, size_of(spark, data_dir, name))
 
 
-def _spread(rows: DataFrame, size: int) -> DataFrame:
+def spread(rows: DataFrame, size: int) -> DataFrame:
     """Deal out raw input that is too small on disk to be split, yet unpacks to much JSON."""
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
     splits = size // _SMALLEST_SPLIT_BYTES + 1

@@ -1,120 +1,133 @@
 """Fold the many small files that frequent loads leave into a few large ones.
 
-The folded copy is written aside and then swapped in by renames. The files it replaces stay under
-`_replaced` as a backup. If a run is stopped between renames, running it again completes the swap.
+A fold is written beside the partitions that it stands for, and appears in one rename. It changes no
+row, so it needs no turn as the store's writer, and a run that is stopped has nothing to finish. The
+old partitions stay in place for readers that began earlier. After a retention period they are moved
+to `_replaced`, where they remain as a backup.
 """
 
 from __future__ import annotations
 
-import datetime
+import logging
 import math
-import uuid
+from collections.abc import Mapping
+from datetime import UTC, date, datetime, timedelta
 from itertools import accumulate
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editstream.functions.times import DAY
-from editstream.schema.spec import TableSpec
+from editstream.functions.times import DAY, HOUR
 from editstream.store.period import Period
-from editstream.store.store import Load, Store
-from editstream.store.table import REMOVED, VERSION, Table
+from editstream.store.store import Store
+from editstream.store.table import REMOVED, SOURCES_RETIRED, Part, Table
+
+log = logging.getLogger(__name__)
 
 FILE_BYTES = 128 * 1024**2
+RETENTION = HOUR
 
 # A stream's latest 16 loads are folded into one, 16 of those into one, and so on. A date then has a
 # few dozen partitions at most, and a row is rewritten at most once per tier.
 TIERS = (16, 16**2, 16**3)
 RECENT = 2 * DAY
 
-_CLOSED_DATES, _RECENT_LOADS = "compact-dates", "compact-loads"
-
 
-def compact(store: Store, before: datetime.date) -> None:
-    """Compact all tables' dates before `before` as one load, so that no writer interleaves."""
-    _compact_store(store, _CLOSED_DATES, Period.before(before))
+def compact(store: Store, before: date, retention: timedelta = RETENTION) -> None:
+    """Compact all tables' dates before `before`, and retire what was folded `retention` ago."""
+    _compact_store(store, Period.before(before), retention=retention)
 
 
 class StreamCompactor:
-    """Compacts a store between the batches of the stream that is its only writer."""
+    """Compacts a store while a stream goes on writing to it."""
 
     def __init__(self, store: Store):
         self._store = store
-        self._closed_before: datetime.date | None = None
-
-    def was_interrupted(self) -> bool:
-        return self._store.is_open(_CLOSED_DATES) or self._store.is_open(_RECENT_LOADS)
-
-    def run(self, now: datetime.datetime) -> None:
-        """Fold the latest loads if a tier is full, and the closed dates once a day."""
-        store, next_version = self._store, self._store.version() + 1
-        tier = max((loads for loads in TIERS if next_version % loads == 0), default=None)
-        if tier and not store.is_open(_CLOSED_DATES):
-            _compact_store(store, _RECENT_LOADS, Period.since(now - RECENT), next_version - tier)
+        self._version = store.version()
+        self._closed_before: date | None = None
+        self._thread: Thread | None = None
+
+    def start(self) -> None:
+        """Do what is due in the background, unless that is still going on from an earlier call."""
+        if self._thread is None or not self._thread.is_alive():
+            self._thread = Thread(target=self._run_logged, name="compaction")
+            self._thread.start()
+
+    def run(self, now: datetime) -> None:
+        """Fold the latest loads if a tier has filled, and the closed dates once a day."""
+        store, was, version = self._store, self._version, self._store.version()
+        if tier := max((loads for loads in TIERS if version // loads > was // loads), default=0):
+            _compact_store(store, Period.since(now - RECENT), after=was - was % tier)
+        self._version = version
         if self._closed_before != now.date():
             compact(store, before=now.date())
             self._closed_before = now.date()
 
-
-def _compact_store(store: Store, job: str, period: Period, after: int | None = None) -> None:
-    def fold(load: Load) -> None:
-        for table in store.tables():
-            compact_table(table, period, load.version - 1, after)
-
-    store.run(job, fold)
-
-
-def compact_table(table: Table, period: Period, latest: int, after: int | None = None) -> None:
-    """In each fragmented date of `period`, fold the versions above `after` into `latest`."""
-    folded = Table(table.spark, f"{table.location.path}/_folded/{latest}", table.spec)
-    replaced = Table(table.spark, f"{table.location.path}/_replaced/{latest}", table.spec)
-    if not table.swap_marker.exists():
-        files = _files_needed(table, period, after)
-        if not files:
-            return
-        changes = table.changes(list(files), after)
-        folded.write(
-            changes.where(~F.col(REMOVED)),
-            latest,
-            # A deletion has to outlive the fold if the row it deletes may lie in an older version.
-            removed=changes.where(REMOVED) if table.spec.keys and after is not None else None,
-            arrange=lambda rows: _into_files(rows, table.spec, files),
-        )
-        table.swap_marker.touch()
-    for date in folded.dates():
-        if folded.folder(date, latest).exists():
-            replaced.folder(date).make_folder()
-            for version in _versions_above(after, table, date):
-                table.folder(date, version).rename(replaced.folder(date, version))
-            folded.folder(date, latest).rename(table.folder(date, latest))
-    table.swap_marker.rename(replaced.location.make_folder() / f"_swapped-{uuid.uuid4().hex}")
-
-
-def _versions_above(after: int | None, table: Table, date: str) -> list[int]:
-    return [version for version in table.versions(date) if after is None or version > after]
-
-
-def _files_needed(table: Table, period: Period, after: int | None) -> dict[str, int]:
-    """The dates with more files to fold than their size calls for, each with that number."""
-    needed = {}
-    for date in table.dates(period):
-        folders = [table.folder(date, version) for version in _versions_above(after, table, date)]
-        files = math.ceil(sum(folder.size() for folder in folders) / FILE_BYTES)
-        if sum(folder.count("*.parquet") for folder in folders) > files:
-            needed[date] = files
-    return needed
-
-
-def _into_files(rows: DataFrame, spec: TableSpec, files: dict[str, int]) -> DataFrame:
-    """Deal each date's rows evenly to its files, a task each, in time order so scans can skip."""
-
-    def of_date(numbers: list[int]) -> Column:
-        per_date = F.map_from_arrays(F.lit(list(files)), F.lit(numbers))
-        return per_date[F.col(spec.date_column).cast("string")]
-
-    counts = list(files.values())
-    *firsts, total = accumulate(counts, initial=0)
-    file = of_date(firsts) + F.pmod(F.hash(*spec.schema.names), of_date(counts))
-    return rows.repartitionById(total, file).sortWithinPartitions(
-        spec.date_column, VERSION, *([spec.dated_by] if spec.dated_by else spec.keys)
+    def _run_logged(self) -> None:
+        try:
+            self.run(datetime.now(UTC))
+        except Exception:
+            log.exception("compaction failed; it will be tried again after the next batch")
+
+
+def _compact_store(
+    store: Store, period: Period, after: float = -math.inf, retention: timedelta = RETENTION
+) -> None:
+    version = store.version()
+    for table in store.tables():
+        compact_table(table, period, version, after)
+        retire_folded(table, period, version, retention)
+
+
+def compact_table(
+    table: Table, period: Period, up_to: float = math.inf, after: float = -math.inf
+) -> None:
+    """In each fragmented date of `period`, fold the partitions within a range of versions."""
+    parts, files = {}, {}
+    for day in table.dates(period):
+        sources = [part for part in table.parts(day, up_to=up_to) if part.first > after]
+        folders = [table.folder(day, part) for part in sources]
+        needed = math.ceil(sum(folder.size() for folder in folders) / FILE_BYTES)
+        is_folded = sources and sources[0] == Part.spanning(sources[-1].first, sources[0].last)
+        if not is_folded and sum(folder.count("*.parquet") for folder in folders) > needed:
+            parts[day], files[day] = sources, needed
+    if not parts:
+        return
+
+    def of_date(values: Mapping[str, object]) -> Column:
+        per_date = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+        return per_date[F.col(table.spec.date_column).cast("string")]
+
+    def one_task_per_file(rows: DataFrame) -> DataFrame:
+        *firsts, total = accumulate(files.values(), initial=0)
+        within_date = F.pmod(F.hash(*table.spec.schema.names), of_date(files))
+        return rows.repartitionById(total, of_date(dict(zip(files, firsts))) + within_date)
+
+    names = {day: Part.spanning(parts[day][-1].first, parts[day][0].last).name for day in parts}
+    changes = table.net_effect(parts)
+    table.write(
+        changes.where(~F.col(REMOVED)),
+        of_date(names),
+        # A deletion has to outlive the fold if the row it deletes may lie in an older version.
+        removed=changes.where(REMOVED) if table.spec.keys and after > -math.inf else None,
+        distribute=one_task_per_file,
     )
+
+
+def retire_folded(
+    table: Table, period: Period, up_to: float = math.inf, retention: timedelta = RETENTION
+) -> None:
+    """Move aside the partitions that another one has stood for since `retention` ago."""
+    backup = Table(table.spark, f"{table.location.path}/_replaced", table.spec)
+    for day in table.dates(period):
+        in_place = table.all_parts(day)
+        for fold in table.parts(day, up_to=up_to):
+            within = (p for p in in_place if fold.first <= p.first <= p.last <= fold.last)
+            sources, folder = [part for part in within if part != fold], table.folder(day, fold)
+            if sources and folder.modified_at() <= datetime.now(UTC) - retention:
+                if not (folder / SOURCES_RETIRED).exists():
+                    (folder / SOURCES_RETIRED).touch()
+                backup.folder(day).make_folder()
+                for part in sources:
+                    table.folder(day, part).rename(backup.folder(day, part))

@@ -1,65 +1,101 @@
-"""The stretch of time that a read of a stored table is limited to."""
+"""The stretches of time that a read of a stored table is limited to."""
 
 from __future__ import annotations
 
+import bisect
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from math import inf
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editstream.functions.times import DAY, EPOCH, micros, slot_number
+from editstream.functions.times import DAY, EPOCH, HOUR, MINUTE, micros, slot_number
 
-_DAY = micros(DAY)
+# The most spans in a predicate. Beyond that the nearest are joined, which only reads more.
+MAX_SPANS = 128
+
+_DAY, _MINUTE = micros(DAY), micros(MINUTE)
+_NO_TIME = timedelta(0)
+
+Span = tuple[float, float]
 
 
 @dataclass(frozen=True)
 class Period:
-    """Bounds in epoch microseconds, both included, and optionally the only epoch days to read."""
+    """Disjoint, ascending spans of epoch microseconds, both ends included."""
 
-    first: int | None = None
-    last: int | None = None
-    days: frozenset[int] | None = None
+    spans: tuple[Span, ...] = ((-inf, inf),)
 
     @classmethod
     def since(cls, time: datetime) -> Period:
-        return cls(first=micros(time - EPOCH))
+        return cls(((micros(time - EPOCH), inf),))
 
     @classmethod
     def before(cls, day: date) -> Period:
-        return cls(last=micros(day - EPOCH.date()) - 1)
+        return cls(((-inf, micros(day - EPOCH.date()) - 1),))
 
     @classmethod
-    def covering(cls, rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Period:
-        """The days on which `rows` lie, widened by `margin`. Fetches one row per such day."""
-        instant = F.unix_micros(column)
-        per_day = rows.groupBy(slot_number(column, DAY)).agg(F.min(instant), F.max(instant))
-        slack = micros(margin)
-        spans = [(low - slack, high + slack) for _, low, high in per_day.collect()]
-        return cls(
-            min((low for low, _ in spans), default=None),
-            max((high for _, high in spans), default=None),
-            frozenset(day for low, high in spans for day in range(low // _DAY, high // _DAY + 1)),
+    def covering(
+        cls, rows: DataFrame, column: str, back: timedelta = _NO_TIME, ahead: timedelta = _NO_TIME
+    ) -> Period:
+        """The whole minutes in which `rows` lie, each widened by `back` and `ahead`.
+
+        A late row thus adds its own minute, not the time since. Fetches one row per touched hour.
+        """
+        minute = slot_number(column, MINUTE)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(minute, 60).cast("int"))
+        hours = rows.dropna(subset=[column]).groupBy(slot_number(column, HOUR)).agg(F.bit_or(bit))
+        starts = (
+            (hour * 60 + number) * _MINUTE
+            for hour, minutes in sorted(hours.collect())
+            for number in range(60)
+            if minutes >> number & 1
         )
+        reach = micros(ahead) + _MINUTE - 1
+        return cls(_joined((start - micros(back), start + reach) for start in starts))
+
+    def onwards(self) -> Period:
+        """All time from this period's beginning."""
+        return Period(tuple((first, inf) for first, _ in self.spans[:1]))
 
     def has_date(self, text: str) -> bool:
-        # Unlike Python's own, NumPy's calendar covers every year that Spark's does.
-        day = int(np.datetime64(text, "D").astype(np.int64))
-        return (
-            (self.days is None or day in self.days)
-            and (self.first is None or day >= self.first // _DAY)
-            and (self.last is None or day <= self.last // _DAY)
-        )
+        midnight = epoch_day(text) * _DAY
+        later = bisect.bisect_left(self.spans, midnight, key=lambda span: span[1])
+        return later < len(self.spans) and self.spans[later][0] < midnight + _DAY
 
     def holds(self, column: str) -> Column:
-        """The bounds as a predicate that Parquet can skip row groups with."""
-        condition = F.lit(self.days != frozenset())
-        if self.first is not None:
-            condition &= F.col(column) >= F.timestamp_micros(F.lit(self.first))
-        if self.last is not None:
-            condition &= F.col(column) <= F.timestamp_micros(F.lit(self.last))
-        return condition
+        """A predicate with which Parquet skips the pages of a file that is sorted by `column`."""
+        return self.overlaps(column, column)
+
+    def overlaps(self, start: str, end: str) -> Column:
+        """Whether the time from one column to another meets this period."""
+
+        def meets(first: float, last: float) -> str:
+            bounds = [(f"{end} >=", first), (f"{start} <=", last)]
+            tests = [f"{test} timestamp_micros({at}L)" for test, at in bounds if abs(at) < inf]
+            return " AND ".join(tests) or "true"
+
+        return F.expr(" OR ".join(meets(*span) for span in self.spans) or "false")
+
+
+def epoch_day(text: str) -> int:
+    # Unlike Python's own, NumPy's calendar covers every year that Spark's does.
+    return int(np.datetime64(text, "D").astype(np.int64))
+
+
+def _joined(ascending: Iterable[Span]) -> Sequence[Span]:
+    spans = []
+    for first, last in ascending:
+        if spans and first <= spans[-1][1] + 1:
+            first = spans.pop()[0]
+        spans.append((first, last))
+    widest_first = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted(widest_first[: MAX_SPANS - 1])
+    runs = zip([0, *cuts], [*cuts, len(spans)]) if spans else ()
+    return tuple((spans[start][0], spans[end - 1][1]) for start, end in runs)
 
 
 ALL_TIME = Period()

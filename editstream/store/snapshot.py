@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from editstream.operators.rollups import batch_article_counts, minute_stats
 from editstream.operators.spikes import spike_alerts
-from editstream.schema.tables import ARTICLE_COUNTS, DASHBOARD_TABLES, EDITS, MINUTE_STATS, SPIKES
-from editstream.sources.database import Database
+from editstream.schema.tables import ARTICLE, DASHBOARD_TABLES
 from editstream.store.store import Store
 
 
@@ -31,20 +31,20 @@ class Snapshot(NamedTuple):
         counts = batch_article_counts(edits)
         return cls(edits, minute_stats(edits), counts, spike_alerts(counts))
 
-    @classmethod
-    def of_database(cls, spark: SparkSession, database: Database) -> Snapshot:
-        """The tables as `export` wrote them."""
-        return cls(
-            database.read(spark, EDITS.name, split_by="edit_id"),
-            database.read(spark, MINUTE_STATS.name),
-            database.read(spark, ARTICLE_COUNTS.name, split_by="batch_id"),
-            database.read(spark, SPIKES.name, split_by="batch_id"),
+    def as_rows(self) -> DataFrame:
+        """Every row of the four tables in one list, with its time and the edits it stands for."""
+        article = ", ".join(ARTICLE)
+        columns = (
+            f"event_time AS row_time, {article}, 1L AS edit_count",
+            "window_start AS row_time, total_edits AS edit_count, unique_editors",
+            f"window_start AS row_time, {article}, edit_count, is_spike",
+            f"detected_at AS row_time, {article}, edits_in_window AS edit_count",
         )
-
-    def export(self, database: Database) -> None:
-        """Append the four tables to database tables of the same names."""
-        for spec, rows in zip(DASHBOARD_TABLES, self):
-            database.append(spec.shape(rows), spec.name)
+        listed = (
+            rows.selectExpr(f"'{spec.name}' AS table_name", *shown.split(", "))
+            for spec, rows, shown in zip(DASHBOARD_TABLES, self, columns)
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listed)
 
     def sql(self, text: str, parameters: dict | list | None = None) -> DataFrame:
         """Run SQL over `edits`, `edit_stats_1min`, `top_articles` and `spikes`.

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from editstream.files import Location
-from editstream.functions.times import hour_of
 from editstream.operators.merges import upsert_add
 from editstream.schema.spec import TableSpec
 from editstream.session import work_folder
 from editstream.store.period import ALL_TIME, Period
-from editstream.store.table import Table
+from editstream.store.table import Part, Table
 
 
 class UnfinishedLoadError(RuntimeError):
@@ -96,18 +94,15 @@ class Store:
         own = (marker for marker in self._markers() if marker.name.rpartition("-")[0] == job)
         return next(own, None)
 
-    def is_open(self, job: str) -> bool:
-        """Whether `job` has begun a load and not finished it."""
-        marker = self._marker_of(job)
-        return marker is not None and not marker.finished
+    def has_open_load(self) -> bool:
+        return not all(marker.finished for marker in self._markers())
 
     def read(self, spec: TableSpec, period: Period = ALL_TIME) -> DataFrame:
         return self.table(spec).read(period, up_to=self.version())
 
     def last_changes(self, spec: TableSpec) -> DataFrame:
-        """The rows that the last finished load wrote to a table."""
-        table, version = self.table(spec), self.version()
-        return table.changes(table.dates(), after=version - 1, up_to=version)
+        """The rows that the last finished load appended or upserted to a table."""
+        return self.table(spec).written_as(self.version())
 
     def apply(self, name: str, write: Callable[[Load], object], follows: str | None = None) -> bool:
         """Run `write` as the load `name`, unless that load has finished before. True if it ran.
@@ -149,28 +144,29 @@ class Load:
         """The table's rows as they were before this load."""
         return self.store.table(spec).read(period, up_to=self.version - 1)
 
-    def stored_near(
-        self,
-        spec: TableSpec,
-        rows: DataFrame,
-        time: str | None = None,
-        margin: timedelta = timedelta(0),
-    ) -> DataFrame:
-        """The stored rows of just the period in which `rows` lie, give or take `margin`.
+    def stored_near(self, spec: TableSpec, rows: DataFrame, time: str | None = None) -> DataFrame:
+        """The stored rows of just the minutes in which `rows` lie; if undated, of their keys.
 
         `time` is the column of `rows` to go by, if it is not the one that dates the table.
         """
-        if spec.dated_by is None or not self.store.table(spec).dates():
+        table = self.store.table(spec)
+        if not table.dates():
             return self.stored(spec)
-        return self.stored(spec, Period.covering(rows, time or spec.dated_by, margin))
+        if spec.dated_by is None:
+            return table.read(up_to=self.version - 1, keys=rows.select(*spec.keys))
+        return self.stored(spec, Period.covering(rows, time or spec.dated_by))
+
+    def written(self, spec: TableSpec) -> DataFrame:
+        """The rows that this load has appended or upserted to a table, read back."""
+        return self.store.table(spec).written_as(self.version)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add `rows` to a table without keys."""
-        self.store.table(spec).write(rows, self.version)
+        self._write(spec, rows, self.version)
 
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or overwrite `rows`, one per key, and delete the other keys of `removed`."""
-        self.store.table(spec).write(rows, self.version, removed)
+        self._write(spec, rows, self.version, removed)
 
     def add(
         self,
@@ -179,17 +175,24 @@ class Load:
         counters: Sequence[str],
         updates: Mapping[str, Column] | None = None,
     ) -> None:
-        """Insert the new keys of `delta` and add to the `counters` of those already stored."""
+        """Insert the new keys of `delta` and add to the `counters` of those already stored.
+
+        `delta` is read twice, so it should be stored or cached.
+        """
         stored = self.stored_near(spec, delta)
         self.upsert(spec, upsert_add(stored, delta, spec.keys, counters, updates))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Make `rows` the whole content of a keyed, dated table."""
-
-        def by_hour(rows: DataFrame) -> DataFrame:
-            # Otherwise every task would write a small file into every date of the history.
-            hourly = rows.withColumn("_hour", hour_of(spec.dated_by))
-            return hourly.hint("rebalance", "_hour").drop("_hour")
-
-        gone = self.stored(spec).join(rows, list(spec.keys), "left_anti")
-        self.store.table(spec).write(rows, self.version, gone, by_hour)
+        """Make `rows` the whole content of a table."""
+        table, everything = self.store.table(spec), Part.spanning(0, self.version)
+        self._write(spec, rows, everything.name)
+        for date in table.dates():
+            table.folder(date, everything).make_folder()
+
+    def _write(
+        self, spec: TableSpec, rows: DataFrame, version: int | str, removed: DataFrame | None = None
+    ) -> None:
+        table = self.store.table(spec)
+        table.write(rows, version, removed)
+        if spec.shown_by:
+            table.note_rows_ahead(version)

@@ -1,32 +1,61 @@
-"""A Parquet table partitioned as `<date>/version=<n>`.
+"""A Parquet table partitioned as `<date>/version=<n>`, each file in time order.
 
 Every load writes its own version partitions and touches no others. Writing a load again therefore
 replaces only its own files, and readers are never left without theirs. In a keyed table a row
 supersedes the rows with its key in lower versions.
+
+A partition `version=<n>_<m>` stands for all of its date's versions from m to n. Readers of version
+n or later take it instead of those; earlier readers do not see it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editstream.files import Location
-from editstream.functions.times import EPOCH, date_of
+from editstream.functions.times import EPOCH, date_of, hour_of
 from editstream.operators.merges import first_per_key
 from editstream.schema.spec import TableSpec
 from editstream.session import apply_required_settings
-from editstream.store.period import ALL_TIME, Period
+from editstream.store.period import ALL_TIME, Period, epoch_day
 
 VERSION = "version"
 REMOVED = "is_removed"
 
+# A file in a partition, saying that the partitions it stands for are no longer in place.
+SOURCES_RETIRED = "_sources_retired"
+
+# Parquet skips by the page, so this is the least that a probe for one minute reads of a file.
+PAGE_ROWS = 2000
+
 _DEFINITION = "_table.json"
+_AHEAD = "_ahead"
+
+
+class VersionExpiredError(RuntimeError):
+    """The version asked for was compacted away longer ago than the retention period."""
+
+
+class Part(NamedTuple):
+    """A partition of one date, and the versions that it stands for."""
 
+    name: str
+    first: int
+    last: int
 
-class TableBusyError(RuntimeError):
-    """A compaction is swapping the table's files, or was stopped doing so and must run again."""
+    @classmethod
+    def parse(cls, name: str) -> Part:
+        last, _, first = name.partition("_")
+        return cls(name, int(first or last), int(last))
+
+    @classmethod
+    def spanning(cls, first: int, last: int) -> Part:
+        return cls(f"{last}_{first}", first, last)
 
 
 class Table:
@@ -51,75 +80,115 @@ class Table:
         elif set(self.spec.schema.names) - set(existing.spec.schema.names):
             raise ValueError(f"{self.location.path} exists with other columns")
 
-    @property
-    def swap_marker(self) -> Location:
-        """A file that exists while a compaction is swapping partitions."""
-        return self.location / "_swapping"
-
-    def folder(self, date: str, version: int | None = None) -> Location:
+    def folder(self, date: str, part: Part | None = None) -> Location:
         name = f"{self.spec.date_column}={date}"
-        return self.location / (name if version is None else f"{name}/{VERSION}={version}")
+        return self.location / (name if part is None else f"{name}/{VERSION}={part.name}")
 
     def dates(self, period: Period = ALL_TIME) -> list[str]:
-        """The dates within `period` that have a partition."""
-        return list(filter(period.has_date, _partitions(self.location, self.spec.date_column)))
-
-    def versions(self, date: str) -> list[int]:
-        return sorted(map(int, _partitions(self.folder(date), VERSION)))
+        """The dates within `period` that have a partition, oldest first."""
+        dates = _partitions(self.location, self.spec.date_column)
+        return sorted(filter(period.has_date, dates), key=epoch_day)
+
+    def dates_showing(self, period: Period) -> list[str]:
+        """The dates that can hold a row whose `shown_by` time lies in the open-ended `period`."""
+        notes = (name.split("_") for name in (self.location / _AHEAD).names())
+        early = {stored for shown, stored in notes if period.has_date(shown)}
+        return sorted(early.union(self.dates(period)))
+
+    def all_parts(self, date: str) -> list[Part]:
+        return list(map(Part.parse, _partitions(self.folder(date), VERSION)))
+
+    def parts(self, date: str, after: float = -inf, up_to: float = inf) -> list[Part]:
+        """The fewest partitions that hold a range of the date's versions, newest first."""
+        chosen = []
+        for part in sorted(self.all_parts(date), key=lambda p: (-p.last, p.first, -len(p.name))):
+            if part.last <= after or part.first > up_to:
+                continue
+            if part.first > after and part.last <= up_to:
+                chosen.append(part)
+                up_to = part.first - 1
+            elif (self.folder(date, part) / SOURCES_RETIRED).exists():
+                raise VersionExpiredError(self.folder(date, part).path)
+        return chosen
 
     def file_count(self, date: str) -> int:
-        return self.folder(date).count(f"{VERSION}=*/*.parquet")
+        return sum(self.folder(date, part).count("*.parquet") for part in self.parts(date))
+
+    def read(
+        self, period: Period = ALL_TIME, up_to: float = inf, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows within `period` as of version `up_to`; only their dates' files are listed.
 
-    def read(self, period: Period = ALL_TIME, up_to: int | None = None) -> DataFrame:
-        """The rows within `period` as of version `up_to`; only their dates' files are listed."""
-        rows = self.changes(self.dates(period), up_to=up_to).where(~F.col(REMOVED)).drop(REMOVED)
+        `keys`, if given, are distinct values of some of the key columns to restrict the rows to.
+        """
+        rows = self.read_dates(self.dates(period), up_to=up_to, keys=keys)
         return rows.where(period.holds(self.spec.dated_by)) if self.spec.dated_by else rows
 
-    def period_with(self, condition: Column) -> Period:
+    def read_dates(
+        self,
+        dates: Sequence[str],
+        after: float = -inf,
+        up_to: float = inf,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """The rows that a range of versions wrote on these dates and left standing."""
+        parts = {date: self.parts(date, after, up_to) for date in dates}
+        return self.net_effect(parts, keys).where(~F.col(REMOVED)).drop(REMOVED)
+
+    def period_with(self, condition: Column, within: Period, up_to: float = inf) -> Period:
         """The period in which any version of any row meets `condition`, found by a pruned scan."""
-        candidates = self._scan(self.dates(), None, None).where(condition)
-        return Period.covering(candidates, self.spec.dated_by)
+        parts = {date: self.parts(date, up_to=up_to) for date in self.dates(within)}
+        return Period.covering(self._scan(parts).where(condition), self.spec.dated_by)
 
-    def changes(
-        self, dates: Sequence[str], after: int | None = None, up_to: int | None = None
+    def net_effect(
+        self, parts: Mapping[str, Sequence[Part]], keys: DataFrame | None = None
     ) -> DataFrame:
-        """The net effect of a range of versions on these dates; `is_removed` marks deleted keys.
+        """What the given partitions of some dates amount to; `is_removed` marks deleted keys.
 
-        Only dates with several versions pay for picking each key's latest row.
+        Only dates with several partitions pay for picking each key's latest row.
         """
+
+        def scan(dates: Sequence[str]) -> DataFrame:
+            rows = self._scan({date: parts[date] for date in dates})
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
         spec = self.spec
-        layered = [date for date in dates if spec.keys and len(self.versions(date)) > 1]
-        rows = self._scan([date for date in dates if date not in layered], after, up_to)
+        layered = [date for date in parts if spec.keys and len(parts[date]) > 1]
+        rows = scan([date for date in parts if date not in layered])
         if layered:
-            newest_first = (F.desc(VERSION), F.asc(REMOVED))
-            latest = first_per_key(self._scan(layered, after, up_to), spec.keys, newest_first)
-            rows = rows.union(latest)
-        if self.swap_marker.exists():
-            raise TableBusyError(self.location.path)
+            version = F.substring_index(VERSION, "_", 1).cast("bigint")
+            newest_first = (version.desc(), F.asc(REMOVED))
+            rows = rows.union(first_per_key(scan(layered), spec.keys, newest_first))
         removed = F.col(REMOVED) if spec.keys else F.lit(False)
         return rows.select(*spec.schema.names, removed.alias(REMOVED))
 
-    def _scan(self, dates: Sequence[str], after: int | None, up_to: int | None) -> DataFrame:
+    def written_as(self, version: int | str) -> DataFrame:
+        """The rows that one write left, even if its load has not finished."""
+        folders = self.location.glob(f"{self.spec.date_column}=*/{VERSION}={version}")
+        rows = self._scan_folders(folders).where(f"{REMOVED} IS NOT TRUE")
+        return rows.select(self.spec.schema.names)
+
+    def _scan(self, parts: Mapping[str, Sequence[Part]]) -> DataFrame:
+        return self._scan_folders([self.folder(d, part).path for d in parts for part in parts[d]])
+
+    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
         spec = self.spec
-        schema = f"{spec.columns}, {REMOVED} BOOLEAN, {spec.date_column} DATE, {VERSION} BIGINT"
-        if not dates:
+        schema = f"{spec.columns}, {REMOVED} BOOLEAN, {spec.date_column} DATE, {VERSION} STRING"
+        if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        rows = reader.parquet(*(self.folder(date).path for date in dates))
-        if after is not None:
-            rows = rows.where(F.col(VERSION) > after)
-        return rows if up_to is None else rows.where(F.col(VERSION) <= up_to)
+        return reader.parquet(*folders)
 
     def write(
         self,
         rows: DataFrame,
-        version: int | Column,
+        version: int | str | Column,
         removed: DataFrame | None = None,
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        distribute: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Write `rows` as a version. Keys in `removed` disappear, unless `rows` has them too.
 
-        `arrange` may repartition and sort the rows once they carry the partition columns.
+        `distribute` may deal the rows to tasks once they carry the partition columns.
         """
         spec = self.spec
         rows = spec.shape(rows)
@@ -129,14 +198,34 @@ class Table:
             tombstones = spec.shape(removed.select(*spec.keys)).withColumn(REMOVED, F.lit(True))
             rows = rows.unionByName(tombstones)
         date = date_of(spec.dated_by or F.lit(EPOCH))
-        rows = rows.withColumns({spec.date_column: date, VERSION: F.lit(version)})
-        if arrange is not None:
-            rows = arrange(rows)
+        rows = rows.withColumn(spec.date_column, date).withColumn(VERSION, F.lit(version))
+        rows = (distribute or self._by_hour)(rows).sortWithinPartitions(
+            spec.date_column, VERSION, *([spec.dated_by] if spec.dated_by else spec.keys)
+        )
         apply_required_settings(rows.sparkSession)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
+        options = {"partitionOverwriteMode": "dynamic", "parquet.page.row.count.limit": PAGE_ROWS}
+        rows.write.options(**options).parquet(
             self.location.path, mode="overwrite", partitionBy=[spec.date_column, VERSION]
         )
 
+    def note_rows_ahead(self, version: int | str) -> None:
+        """Record for `dates_showing` where a write put rows that are shown on a later date."""
+        shown, stored = date_of(self.spec.shown_by), date_of(self.spec.dated_by)
+        ahead = self.written_as(version).where(shown > stored).groupBy(stored.alias("stored"))
+        for _, name in ahead.agg(F.concat_ws("_", F.max(shown), "stored")).collect():
+            (self.location / _AHEAD / name).make_folder()
+
+    def _by_hour(self, rows: DataFrame) -> DataFrame:
+        """Gather rows by time, or every task would write a small file into every date.
+
+        Adaptive execution joins small hours and splits large ones, so nothing is done without it.
+        """
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        if not (is_adaptive and self.spec.dated_by):
+            return rows
+        hourly = rows.withColumn("_hour", hour_of(self.spec.dated_by))
+        return hourly.hint("rebalance", "_hour").drop("_hour")
+
 
 def _partitions(folder: Location, column: str) -> list[str]:
     prefix = f"{column}="

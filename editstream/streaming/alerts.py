@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editstream.functions.times import MINUTE, cutoff, shifted, slot_number
 from editstream.operators.intervals import with_run_start
-from editstream.operators.recency import instants, latest
+from editstream.operators.recency import latest
 from editstream.operators.spikes import ALERT_LIFE_MINUTES, MINUTE_MIN_EDITS, expired
 from editstream.schema.spec import TableSpec
 from editstream.schema.tables import ARTICLE
@@ -69,13 +69,13 @@ def start_alert_lifecycle(
 
 def _store_read(load: Load, batch: DataFrame, rule: RunRule) -> None:
     with cached(batch):
-        oldest_edit, newest_message = instants(batch, F.min("event_time"), F.max("appended_at"))
+        newest_message = latest(batch, "appended_at")
         if newest_message is None:
             return
-        recent = load.stored(RUNS, Period.since((oldest_edit or newest_message) - rule.gap))
         edits = batch.dropna(subset=["event_time"])
+        nearby = _runs_during(load, Period.covering(edits, "event_time", rule.gap, rule.gap))
         with (
-            cached(_within_reach(recent, edits, rule.gap)) as reopened,
+            cached(_within_reach(nearby, edits, rule.gap)) as reopened,
             cached(_merged(_stretches(edits, rule).unionByName(reopened), rule)) as runs,
         ):
             run_together(
@@ -86,6 +86,13 @@ def _store_read(load: Load, batch: DataFrame, rule: RunRule) -> None:
             load.upsert(RUNS, runs, removed=reopened)
 
 
+def _runs_during(load: Load, period: Period) -> DataFrame:
+    """The stored runs that overlap `period`. Their ends are found first, from page statistics."""
+    overlaps = period.overlaps("started_at", "last_edit_at")
+    ends = load.store.table(RUNS).period_with(overlaps, period.onwards(), load.version - 1)
+    return load.stored(RUNS, ends).where(overlaps)
+
+
 def _update_alerts(
     load: Load, runs: DataFrame, reopened: DataFrame, rule: RunRule, newest_message: datetime
 ) -> None:
@@ -103,7 +110,7 @@ def _clock(load: Load) -> datetime | None:
     """The latest broker time of all earlier loads, which is in the last date that has any."""
     table = load.store.table(CLOCK)
     for date in reversed(table.dates()):
-        if reading := latest(table.changes([date], up_to=load.version - 1), "appended_at"):
+        if reading := latest(table.read_dates([date], up_to=load.version - 1), "appended_at"):
             return reading
     return None
 

@@ -17,9 +17,8 @@ from editstream.schema.tables import ARTICLE_COUNTS, SPIKES
 from editstream.session import work_folder
 from editstream.sources.folders import stream_folder
 from editstream.store.snapshot import Snapshot
-from editstream.store.store import Store
+from editstream.store.store import Load, Store
 from editstream.store.table import Table
-from editstream.streaming.replay import slices_by_arrival
 from editstream.streaming.runner import AVAILABLE_NOW
 
 StartJob = Callable[..., StreamingQuery]
@@ -35,7 +34,7 @@ class _UnwritableTable(Table):
 
 
 class _ImpairedStore(Store):
-    """A store in which some tables cannot be written."""
+    """A store in which some tables cannot be written, and no load can finish."""
 
     def __init__(self, store: Store, unwritable: Collection[str]):
         super().__init__(store.spark, store.location.path)
@@ -47,6 +46,13 @@ class _ImpairedStore(Store):
             return _UnwritableTable(self.spark, table.location.path, spec)
         return table
 
+    def apply(self, name: str, write: Callable[[Load], object], follows: str | None = None) -> bool:
+        def write_and_fail(load: Load) -> None:
+            write(load)
+            raise PlannedOutage(name)
+
+        return super().apply(name, write_and_fail, follows)
+
 
 def ingest_with_outage(
     rows: DataFrame,
@@ -58,7 +64,8 @@ def ingest_with_outage(
     """Feed recorded `rows` to a job in two halves by `arrival`, with a crash during the second.
 
     The job stores the first half and stops. It then fails on the `unwritable` tables while the
-    others take the second half, and is started once more to redo that batch.
+    others take the second half, and is started once more to redo that batch. Unless there are no
+    rows, it is an error if the crash does not leave that batch half done.
     """
     landing = work_folder(store.spark, "landing")
 
@@ -66,15 +73,20 @@ def ingest_with_outage(
         arrivals = stream_folder(store.spark, landing, rows.schema.toDDL())
         start_job(arrivals, target, trigger=AVAILABLE_NOW).awaitTermination()
 
-    early, late = slices_by_arrival(rows, arrival, 2)
-    early.write.parquet(landing, mode="append")
+    middle = rows.agg(F.percentile_approx(F.unix_micros(arrival), 0.5)).first()[0]
+    is_late = F.col(arrival) >= F.timestamp_micros(F.lit(middle or 0))
+    rows.where(~is_late).write.parquet(landing, mode="append")
     run(store)
-    late.write.parquet(landing, mode="append")
+    if middle is None:
+        return
+    rows.where(is_late).write.parquet(landing, mode="append")
     try:
         run(_ImpairedStore(store, unwritable))
     except StreamingQueryException as failure:
         if PlannedOutage.__name__ not in str(failure):
             raise
+    if not store.has_open_load():
+        raise RuntimeError("the planned outage did not interrupt a load")
     run(store)
 
 

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editstream.functions.aggregates import COUNTERS
 from editstream.functions.fields import or_zero
-from editstream.functions.times import MINUTE, minute_of
+from editstream.functions.times import minute_of
+from editstream.operators.merges import upsert_add
 from editstream.operators.rollups import minute_stats
 from editstream.schema.tables import EDITS, LIVE_MINUTE_STATS, MINUTE_STATS
+from editstream.store.period import Period
 from editstream.store.store import Load, Store
 from editstream.streaming.runner import TRIGGER, start_loads
 
@@ -21,15 +23,18 @@ def merge_minute_stats(load: Load, edits: DataFrame, arrival: Column) -> None:
     """Add a batch of edits to the stored minutes it touches, however long ago they were.
 
     Distinct editors do not simply add up. Those whom the edit table already has in the same minute
-    are taken off again, which probes two stored columns and never regroups the stored edits.
+    are taken off again, which probes two stored columns in the touched minutes only.
     """
-    presence = (minute_of("event_time").alias("window_start"), "user_name")
+    touched, pair = Period.covering(edits, "event_time"), ["window_start", "user_name"]
+
+    def presences(rows: DataFrame) -> DataFrame:
+        return rows.select(minute_of("event_time"), "user_name").toDF(*pair).distinct()
+
     returning = (
-        load.stored_near(EDITS, edits, margin=MINUTE)
-        .select(*presence)
-        .join(edits.select(*presence), ["window_start", "user_name"], "left_semi")
+        presences(load.stored(EDITS, touched))
+        .join(presences(edits), pair)
         .groupBy("window_start")
-        .agg(F.count_distinct("user_name").alias("returning"))
+        .agg(F.count("*").alias("returning"))
     )
     delta = (
         minute_stats(edits, arrival=arrival)
@@ -43,7 +48,9 @@ def merge_minute_stats(load: Load, edits: DataFrame, arrival: Column) -> None:
         name: F.when(comes_first, F.col(name)).otherwise(stored[name])
         for name in ("top_language", "first_arrival")
     }
-    load.add(LIVE_MINUTE_STATS, delta, [*COUNTERS, "unique_editors"], first_edit)
+    before, counters = load.stored(LIVE_MINUTE_STATS, touched), [*COUNTERS, "unique_editors"]
+    after = upsert_add(before, delta, LIVE_MINUTE_STATS.keys, counters, first_edit)
+    load.upsert(LIVE_MINUTE_STATS, after)
 
 
 def stream_minute_stats(

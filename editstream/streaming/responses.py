@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from editstream.operators.creations import by_another_editor, creations_of, edit
 from editstream.schema.spec import TableSpec
 from editstream.schema.tables import ARTICLE
 from editstream.session import cached, run_together
+from editstream.store.period import Period
 from editstream.store.store import Load, Store
 from editstream.streaming.runner import TRIGGER, start_loads
 
@@ -24,6 +26,8 @@ PAGE_EVENTS = TableSpec(
     dated_by="event_time",
 )
 
+PAGE_CREATIONS = replace(PAGE_EVENTS, name="page_creations")
+
 PAGE_RESPONSES = TableSpec(
     "page_responses",
     """
@@ -59,20 +63,26 @@ def start_new_page_responses(
     """Append each creation-response pair in the batch that brings the later of its two messages.
 
     A stream-to-stream join would have to drop late partners or hold every edit in memory for good.
-    Earlier edits wait in a stored table instead, of which a batch reads only the nearby dates.
+    Earlier messages wait in two stored tables instead. A batch reads the few creations shortly
+    before its edits, and the edits shortly after its few creations.
     """
 
     def write(load: Load, batch: DataFrame) -> None:
-        with cached(batch) as new:
-            earlier = load.stored_near(PAGE_EVENTS, new, margin=within)
-            pairs = responses(new, new.unionByName(earlier), within).unionByName(
-                responses(earlier, new, within)
-            )
+        with cached(batch):
+            created, edited = batch.where("is_new_page"), batch.where("NOT is_new_page")
+            before = Period.covering(edited, "event_time", back=within)
+            after = Period.covering(created, "event_time", ahead=within)
+            articles = created.select(*ARTICLE).distinct()
+            waiting = load.stored(PAGE_EVENTS, after).join(articles, list(ARTICLE), "left_semi")
+            with cached(waiting):
+                creations = created.unionByName(load.stored(PAGE_CREATIONS, before))
+                pairs = responses(creations, edited, within)
+                load.append(PAGE_RESPONSES, pairs.unionByName(responses(created, waiting, within)))
             run_together(
                 batch.sparkSession,
-                lambda: load.append(PAGE_RESPONSES, pairs),
-                lambda: load.append(PAGE_EVENTS, new),
+                lambda: load.append(PAGE_CREATIONS, created),
+                lambda: load.append(PAGE_EVENTS, edited),
             )
 
-    store.create(PAGE_EVENTS, PAGE_RESPONSES)
+    store.create(PAGE_EVENTS, PAGE_CREATIONS, PAGE_RESPONSES)
     return start_loads(edits.select(PAGE_EVENTS.schema.names), store, "responses", write, trigger)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,9 +11,11 @@ from editstream.session import runs_in_one_process
 from editstream.store.compaction import StreamCompactor
 from editstream.store.store import Load, Store
 
-# A job runs a batch at every trigger interval, or works off what has arrived and then stops.
+# A job runs a batch at every trigger interval, or works off what has arrived and then stops, or
+# takes each read of a replay as soon as it is there.
 TRIGGER = "10 seconds"
 AVAILABLE_NOW = "available-now"
+BACK_TO_BACK = "0 seconds"
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -43,8 +44,7 @@ def start_loads(
 ) -> StreamingQuery:
     """Apply each micro-batch to `store` exactly once, as a load named after `job` and the batch.
 
-    A job on a trigger interval is its store's only writer for as long as it runs, so it also
-    compacts the store.
+    A job on a trigger interval also has its store compacted. No batch waits for that.
     """
     compactor = StreamCompactor(store)
 
@@ -53,8 +53,8 @@ def start_loads(
         if not store.apply(name, lambda load: write(load, batch), follows=previous):
             # The tables have this batch already, but stateful operators must still see its rows.
             batch.write.save(format="noop", mode="append")
-        if trigger != AVAILABLE_NOW or compactor.was_interrupted():
-            compactor.run(datetime.now(UTC))
+        if trigger not in (AVAILABLE_NOW, BACK_TO_BACK):
+            compactor.start()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     return start(stream.sparkSession, writer, store.checkpoint_path(job), trigger)

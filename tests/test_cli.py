@@ -3,6 +3,8 @@ import json
 import pytest
 
 from editstream.cli import main
+from editstream.jobs.scheduled import LOAD_LOG
+from editstream.sources.database import Database
 from editstream.sources.feed import write_capture
 from editstream.store.store import Store
 from editstream.streaming.alerts import RUN_ALERTS
@@ -47,7 +49,7 @@ def test_from_capture_files_to_the_dashboard(spark, run, tmp_path):
     assert run("read", "spikes", *store) == []
     with pytest.raises(ValueError):
         run("replay", *store, "--topic", tmp_path / "topic")
-    statement = "SELECT count(*) AS edits FROM edits WHERE wiki = :wiki"
+    statement = "SELECT count(DISTINCT edit_id) AS edits FROM edits WHERE wiki = :wiki"
     assert run("sql", statement, "wiki=dewiki", *store) == [{"edits": 22}]
 
 
@@ -78,3 +80,35 @@ def test_a_wrong_path_is_not_a_healthy_store(run, tmp_path):
 def test_a_result_can_be_written_as_parquet(spark, run, awkward_dir, tmp_path):
     assert run("query", "live_feed", "--data", awkward_dir, "--output", tmp_path / "feed") == []
     assert spark.read.parquet(str(tmp_path / "feed")).count() == 50
+
+
+def test_a_large_result_is_not_printed(run, awkward_dir, monkeypatch):
+    monkeypatch.setattr("editstream.cli.MAX_PRINTED_ROWS", 49)
+    with pytest.raises(SystemExit, match="--output"):
+        run("query", "live_feed", "--data", awkward_dir)
+
+
+def test_from_separate_feeds_to_a_database(spark, run, tmp_path):
+    polled = {"de": (30, 30, 7200), "fr": (10,)}
+    for lang, times in polled.items():
+        pages = [page([listed(time)], time, lang=None, poll_id=9999 - time) for time in times]
+        Landing(spark, tmp_path / lang, "poll_pages").land(pages)
+    log, once = tmp_path / "log", ("--trigger", "available-now")
+    run("merge-feeds", *(f"{lang}={tmp_path / lang}" for lang in polled), "--target", log)
+    merged = values(spark.read.parquet(str(log)), "turn", "wiki", "copies")
+    assert sorted(merged) == [(1, "frwiki", 1), (2, "dewiki", 2), (3, "dewiki", 1)]
+
+    database = ("--database", Database.from_settings_or_embedded(spark).url)
+    run("ingest-polls", "--landing", log, "--store", tmp_path / "store", *database, *once)
+    run("export", "--store", tmp_path / "store", *database)
+    assert run("read", "health", *database) == [{"status": "ok", "total_edits_stored": 3}]
+    assert [row["wiki"] for row in run("read", "feed", *database)] == ["dewiki", "dewiki", "frwiki"]
+
+    folders = ("--target", tmp_path / "changes", "--checkpoint", tmp_path / "position")
+    run("distinct-changes", "--landing", log, *folders, *once)
+    assert spark.read.parquet(str(tmp_path / "changes")).count() == 3
+
+
+def test_a_day_is_loaded_into_a_lasting_store(spark, run, awkward_dir, tmp_path):
+    run("load-day", "2024-01-01", "--history", f"{awkward_dir}/edits.parquet", "--store", tmp_path)
+    assert Store.existing(spark, tmp_path).read(LOAD_LOG).count() == 5

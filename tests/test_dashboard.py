@@ -4,6 +4,7 @@ from editstream.functions.labels import bot_percent
 from editstream.jobs.rebuild import rebuild_store
 from editstream.operators.recency import latest
 from editstream.plans import dashboard as plans
+from editstream.plans.database import database_to_dashboard
 from editstream.reports import dashboard
 from editstream.reports.recent import recent_article_counts
 from editstream.sources.datasets import read_edits
@@ -94,6 +95,7 @@ def test_a_store_answers_like_its_history(spark, awkward_dir, tmp_path):
         "articles": plans.top_articles,
         "languages": plans.top_languages,
         "dashboard": plans.dashboard_snapshot,
+        "all": database_to_dashboard,
     }
     as_of = latest(history)
     for name in dashboard.READS:

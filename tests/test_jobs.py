@@ -1,13 +1,14 @@
 """Batch jobs are safe to run again."""
 
+from datetime import date
+
 import pytest
 
-from editstream.jobs import daily, rebuild, upkeep
-from editstream.schema.tables import DASHBOARD_TABLES, MINUTE_STATS, SPIKES
-from editstream.sources.database import SETTING_PREFIX, Database
+from editstream.jobs import daily, rebuild, scheduled, upkeep
+from editstream.schema.tables import DASHBOARD_TABLES, EDITS, MINUTE_STATS, SPIKES
 from editstream.sources.datasets import read_edits
 from editstream.store.snapshot import Snapshot
-from editstream.store.store import Store
+from editstream.store.store import Load, Store
 from tests.support import as_frame, assert_same_rows, at, edit, edits_frame, listed, page, values
 
 DAY = 86_400
@@ -18,25 +19,32 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path)
 
 
+def assert_tables_follow(store, history):
+    stored, derived = Snapshot.of_store(store), Snapshot.of_history(history)
+    for spec, found, wanted in zip(DASHBOARD_TABLES, stored, derived):
+        assert_same_rows(found, spec.shape(wanted))
+
+
 def test_a_day_that_is_redone_or_delivered_again_is_added_once(spark, store):
-    first, second = daily.days_of(edits_frame(spark, [edit(0), edit(1, arrived=DAY)]))
+    merge = daily.ADD_MINUTE_COUNTERS
+    first, second = daily.days_of(edits_frame(spark, [edit(0), edit(1, arrived=DAY)]), merge)
 
-    def add_minute_counters(load, day):
-        daily.add_minute_counters(load, day)
+    def write_and_fail(load, delta):
+        merge.write(load, delta)
         raise OSError("made-up failure after the write")
 
-    daily.deliver(store, first, daily.add_minute_counters)
+    daily.deliver(store, first, merge)
     with pytest.raises(OSError):
-        daily.deliver(store, second, add_minute_counters)
-    ran = [daily.deliver(store, day, daily.add_minute_counters) for day in (second, second, first)]
+        daily.deliver(store, second, merge._replace(write=write_and_fail))
+    ran = [daily.deliver(store, day, merge) for day in (second, second, first)]
     assert ran == [True, False, False]
     assert values(store.read(daily.MINUTE_COUNTERS), "total_edits", "loads") == [(2, 2)]
 
 
 def test_an_older_edit_in_a_later_load_is_not_the_latest(spark, store):
     rows = [edit(5, user_name=None), edit(4, arrived=DAY, user_name="late")]
-    for day in daily.days_of(edits_frame(spark, rows)):
-        daily.deliver(store, day, daily.update_article_totals)
+    for day in daily.days_of(edits_frame(spark, rows), daily.UPDATE_ARTICLE_TOTALS):
+        daily.deliver(store, day, daily.UPDATE_ARTICLE_TOTALS)
     totals = store.read(daily.ARTICLE_TOTALS)
     assert values(totals, "total_edits", "first_edit", "last_user") == [(2, at(4), None)]
 
@@ -47,10 +55,17 @@ def test_rebuilding_follows_a_history_that_has_grown(spark, store):
     assert rebuild.rebuild_store(store, edits_frame(spark, small))
     assert rebuild.rebuild_store(store, grown)
     assert not rebuild.rebuild_store(store, grown)
-    for spec, stored, derived in zip(
-        DASHBOARD_TABLES, Snapshot.of_store(store), Snapshot.of_history(grown)
-    ):
-        assert_same_rows(stored, spec.shape(derived))
+    assert_tables_follow(store, grown)
+
+
+def test_rebuilding_follows_corrections_and_removals(spark, store):
+    def history(*later, **changed):
+        return edits_frame(spark, [edit(0, **changed), *later])
+
+    rebuild.rebuild_store(store, history(edit(DAY), comment="x", server_url=None))
+    assert rebuild.rebuild_store(store, history(edit(DAY), comment=None, server_url="x"))
+    assert rebuild.rebuild_store(store, corrected := history(title="Corrected"))
+    assert_tables_follow(store, corrected)
 
 
 def test_rebuilding_refuses_an_incomplete_history(spark, store):
@@ -83,45 +98,35 @@ def test_deduplication_removes_nothing_from_its_own_output(spark, awkward_dir):
     assert values(upkeep.distinct_edits(once), "copies") == [(1,)] * once.count()
 
 
-def test_backfill_adds_nothing_on_a_second_run(spark, store):
-    history = edits_frame(spark, [edit(1.75, user_name="someone else")])
-    pages = as_frame(spark, "poll_pages", [page([listed(2), listed(1), listed(3, title=None)], 9)])
-    for _ in range(2):
-        upkeep.backfill_from_polls(store, history, pages)
-        assert values(store.read(upkeep.BACKFILLED_EDITS), "event_time") == [(at(2),)]
-
-
-def test_all_four_tables_survive_a_database(spark, awkward_dir):
-    tables = Snapshot.of_history(read_edits(spark, awkward_dir))
-    database = Database.from_settings_or_embedded(spark)
-    tables.export(database)
-    copies = Snapshot.of_database(spark, database)
-    for spec, copy, original in zip(DASHBOARD_TABLES, copies, tables):
-        assert_same_rows(copy, spec.shape(original))
-
-
-def test_an_export_survives_a_task_that_had_committed_already(spark, monkeypatch):
-    edits, database = edits_frame(spark, [edit()] * 9), Database.from_settings_or_embedded(spark)
-    append, committed_early = Database.append, [edits.where("edit_id = 4")]
-
-    def append_after_a_lost_task(self, rows, table):
-        if committed_early:
-            append(self, committed_early.pop(), table)
-        append(self, rows, table)
-
-    monkeypatch.setattr(Database, "append", append_after_a_lost_task)
+def test_backfill_reaches_all_four_tables_once(spark, store):
+    stored = [edit(1.75, user_name="someone else"), edit(70, edit_id=-2), edit(DAY)]
+    rebuild.rebuild_store(store, edits_frame(spark, stored))
+    changes = [listed(second) for second in range(1, 13)] + [listed(20, title=None)]
     for _ in range(2):
-        database.append_once(edits, "copy", key="edit_id")
-        assert_same_rows(database.read(spark, "copy"), edits)
-
-
-def test_database_settings(spark):
-    session = spark.newSession()
-    with pytest.raises(RuntimeError):
-        Database.from_settings(session)
-    # A made-up address and made-up credentials.
-    for name, value in {"url": "jdbc:example:db", "user": "ann", "password": "made-up"}.items():
-        session.conf.set(SETTING_PREFIX + name, value)
-    database = Database.from_settings_or_embedded(session)
-    assert database == Database("jdbc:example:db", "ann", "made-up")
-    assert "made-up" not in repr(database)
+        upkeep.backfill_from_polls(store, as_frame(spark, "poll_pages", [page(changes, 99)]))
+        ids = values(store.read(EDITS), "edit_id")
+        assert len(ids) == len(set(ids)) == 3 + 11
+    assert values(store.read(SPIKES), "detected_at", "edits_in_window") == [(at(99), 11)]
+    assert_tables_follow(store, store.read(EDITS))
+
+
+def test_the_scheduled_load_logs_each_day_once_even_after_a_stop(spark, store, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure before the log is written")
+
+    edits = edits_frame(spark, [edit(0)] * 5 + [edit(1, arrived=DAY), edit(DAY, title="Beta")])
+    first, second, empty = (date(2024, 1, day) for day in (1, 2, 3))
+    scheduled.load_day(store, edits, first)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Load, "written", fail)
+        scheduled.load_day(store, edits, second)
+    ran = [scheduled.load_day(store, edits, day) for day in (second, second, first, empty)]
+    assert ran == [True, False, False, False]
+    log = store.read(scheduled.LOAD_LOG)
+    assert sorted(values(log, *log.columns))[5:] == [
+        (second, "article_totals", 1, 1, 2, 7),
+        (second, "edit_stats_1min", 1, 1, 2, 7),
+        (second, "edits", 2, 0, 7, 7),
+        (second, "spikes", 0, 0, 1, None),
+        (second, "top_articles", 1, 1, 2, 7),
+    ]

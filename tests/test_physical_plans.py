@@ -1,6 +1,7 @@
 """The properties of the physical plans that matter on a large cluster."""
 
 import inspect
+from itertools import takewhile
 
 import pytest
 
@@ -32,6 +33,27 @@ def test_no_report_pairs_all_rows_or_calls_python_per_row(plan_of, name):
     assert "server_url" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    """feed_to_topic feed_frame_outcomes topic_ingest topic_offset_gaps stream_new_page_responses
+    poll_ingest poll_coverage backfill_from_polls merge_article_totals dedup_stored_edits
+    approx_wiki_editor_overlap approx_heavy_articles forecast_edit_velocity""".split(),
+)
+def test_no_step_of_a_job_pairs_all_rows_or_calls_python_per_row(spark, awkward_dir, name):
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = spark._jsparkSession.sharedState().statusStore().executionsList().reverse()
+        return (newest_first.apply(n) for n in range(newest_first.size()))
+
+    spark.range(1).collect()
+    before = next(executions()).executionId()
+    named_queries()[name](spark, awkward_dir).collect()
+    steps = takewhile(lambda step: step.executionId() > before, executions())
+    plans = "".join(step.physicalPlanDescription() for step in steps)
+    assert "Scan parquet" in plans
+    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plans]
+
+
 @pytest.mark.parametrize(
     "query, column",
     [

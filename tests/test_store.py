@@ -1,19 +1,18 @@
-import itertools
 from datetime import date, timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from editstream.files import Location
 from editstream.functions.times import parse_time
 from editstream.plans.tables import compact_closed_dates
 from editstream.schema.spec import TableSpec
-from editstream.schema.tables import EDITS, POLL_EDITS, TOPIC_EDITS
+from editstream.schema.tables import EDITS, POLL_EDITS, TOPIC_EDITS, edit_id_of
 from editstream.store.compaction import StreamCompactor, compact
 from editstream.store.period import Period
 from editstream.store.store import Load, Store, UnfinishedLoadError
-from editstream.store.table import TableBusyError
+from editstream.store.table import Table, VersionExpiredError
 from tests.support import assert_same_rows, at, by_sql, dicts, edit, edits_frame, values
 
 DAY = 86_400
@@ -88,7 +87,7 @@ def test_replace_drops_the_keys_that_are_gone(store):
 def test_a_period_lists_only_its_own_dates(store):
     write_both(store, "first", *((day * DAY - 1, f"day {day}", day) for day in range(5)))
     near = Period.covering(rows_of(store, (0, "", 0), (3 * DAY, "", 0)), "time", timedelta(hours=1))
-    assert amounts(store, LOG, near) == [("day 0", 0), ("day 1", 1), ("day 3", 3)]
+    assert amounts(store, LOG, near) == [("day 0", 0), ("day 3", 3)]
     assert len(store.read(LOG, Period.since(at(3 * DAY))).inputFiles()) == 1
 
 
@@ -99,11 +98,24 @@ def test_dates_at_the_ends_of_the_calendar(store):
     assert store.read(LOG, Period.covering(rows, "time")).count() == 3
 
 
-def test_conform_fills_defaults_and_sets_incomplete_rows_aside(spark):
+def test_shaping_fills_defaults_and_names_what_is_missing(spark):
     rows = edits_frame(spark, [edit(), edit(wiki=None)]).drop("is_bot", "namespace", "comment")
-    valid, rejected = EDITS.conform(rows.drop("ingested_at"))
-    assert values(valid, "edit_id", "is_bot", "namespace", "comment") == [(0, False, 0, None)]
-    assert values(rejected, "edit_id", "reason") == [(1, "wiki")]
+    shaped = EDITS.shape(rows.drop("ingested_at")).withColumn("missing", EDITS.first_null())
+    assert values(shaped, "is_bot", "namespace", "comment", "missing") == [
+        (False, 0, None, None),
+        (False, 0, None, "wiki"),
+    ]
+
+
+@pytest.mark.parametrize("serial, lane", [(0, 4096), (0, -1), (2**51, 0)])
+def test_a_position_that_would_share_its_edit_id_is_an_error(spark, serial, lane):
+    def edit_id(*position):
+        rows = spark.sql("SELECT ? AS serial, ? AS lane", list(position))
+        return rows.select(edit_id_of("serial", "lane")).first()[0]
+
+    assert edit_id(2**51 - 1, 4095) == 2**63 - 1
+    with pytest.raises(SparkRuntimeException, match="no edit id"):
+        edit_id(serial, lane)
 
 
 def fragment(store):
@@ -126,36 +138,56 @@ def test_compaction_folds_closed_dates_only_and_later_loads_still_win(store):
     assert amounts(store, LATEST)[0] == ("day 0", 9)
 
 
-def test_compaction_survives_being_stopped_at_every_rename(store, monkeypatch):
-    before, rename, calls = fragment(store), Location.rename, itertools.count()
+def test_a_stopped_compaction_changes_no_row_and_blocks_nobody(store, monkeypatch):
+    def fold_one_date(table, rows, *rest, write=Table.write, **options):
+        write(table, rows.where(F.col("time") < at(DAY)), *rest, **options)
+        crash()
 
-    def fail_every_other(*paths):
-        return crash() if next(calls) % 2 else rename(*paths)
-
-    monkeypatch.setattr(Location, "rename", fail_every_other)
-    # Per table, two dates swap three versions for one and the marker goes; then the load closes.
-    renames = 2 * (2 * (3 + 1) + 1) + 1
-    for stop in range(renames - 1):
-        with pytest.raises(OSError):
-            compact(store, before=date(2024, 1, 3))
-        if stop == 0:
-            with pytest.raises(TableBusyError):
-                store.read(LATEST)
+    before = fragment(store)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "write", fold_one_date)
+        compact(store, before=date(2024, 1, 3))
+    assert file_counts(store) == [[1, 3, 3], [3, 3, 3]]
+    assert (amounts(store, LOG), amounts(store, LATEST)) == before
+    assert not store.has_open_load()
     compact(store, before=date(2024, 1, 3))
     assert (amounts(store, LOG), amounts(store, LATEST)) == before
     assert file_counts(store) == [[1, 1, 3], [1, 1, 3]]
 
 
+@pytest.mark.parametrize("spec", [LOG, LATEST], ids=["appends", "upserts"])
+def test_readers_keep_their_rows_through_loads_and_compaction(store, spec):
+    fragment(store)
+    version, planned, rows = store.version(), store.read(spec), amounts(store, spec)
+    write_both(store, "later", (0, "day 0", 9))
+    compact(store, before=date(2024, 1, 9))
+    for pinned in (planned, store.table(spec).read(up_to=version)):
+        assert sorted(values(pinned, "name", "amount")) == rows
+
+    current = amounts(store, spec)
+    compact(store, before=date(2024, 1, 9), retention=timedelta(0))
+    assert amounts(store, spec) == current
+    assert len(store.table(spec).all_parts("2024-01-01")) == 1
+    with pytest.raises(VersionExpiredError):
+        store.table(spec).read(up_to=version)
+
+
+def test_compaction_can_run_in_the_middle_of_a_load(store):
+    log, _ = fragment(store)
+    write_both(store, "busy", (0, "new", 9), then=partial(compact, store, date(2024, 1, 9)))
+    assert amounts(store, LOG) == [*log, ("new", 9)]
+    assert file_counts(store) == [[2, 1, 1], [2, 1, 1]]
+
+
 def test_a_streams_loads_are_folded_in_tiers_and_deletions_hold(store, monkeypatch):
     monkeypatch.setattr("editstream.store.compaction.TIERS", (3, 9))
     compactor = StreamCompactor(store)
-    for number in range(8):
+    for number in range(13):
         rows, gone = (rows_of(store, (0, f"key {n}", n)) for n in (number, number - 1))
         store.run("batch", partial(Load.upsert, spec=LATEST, rows=rows, removed=gone))
         compactor.run(now=at(0))
         assert amounts(store, LATEST) == [(f"key {number}", number)]
-    # Versions 2, 6, 9 and 12 were compactions; 9 folded all before it and 12 the last two batches.
-    assert store.table(LATEST).versions("2024-01-01") == [8, 11]
+    assert [part.name for part in store.table(LATEST).parts("2024-01-01")] == ["13", "12_10", "9_1"]
 
 
 def test_compacting_hourly_appends_changes_no_row(spark, awkward_dir):

@@ -1,6 +1,8 @@
 """Streaming jobs give their one-pass result however the input is cut, stopped or broken."""
 
 import random
+import threading
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,8 +16,6 @@ from editstream.schema.tables import (
     SPIKES,
     TOPIC_EDITS,
 )
-from editstream.sources import folders
-from editstream.sources.datasets import size_of
 from editstream.sources.topic import FolderTopic, decode_edits, records_of
 from editstream.store.store import Store
 from editstream.store.table import Table
@@ -37,7 +37,6 @@ from tests.support import (
     numbered,
     page,
     record,
-    statement_of,
     values,
 )
 
@@ -117,28 +116,27 @@ def test_poll_ingest_across_reads_with_a_stop(polls, store, awkward_dir):
     assert_tables(store, awkward_dir, POLL_TABLES)
 
 
-@pytest.fixture
-def small_reads(spark, sample_dir, monkeypatch):
-    """Makes the sample's raw datasets too large for one read."""
-    size = size_of(spark, sample_dir, "topic_messages")
-    per_core = size // 2 // spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(folders, "BYTES_PER_CORE", per_core)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [poll_plans.poll_ingest, poll_plans.stream_dedup_changes, topic_plans.stream_arrival_stats],
-)
-def test_a_large_dataset_is_replayed_in_slices(spark, sample_dir, small_reads, query):
-    assert_same_rows(query(spark, sample_dir), by_sql(sample_dir, statement_of(query)))
-
-
-def test_a_late_limit_costs_no_more_than_the_sweep_says(spark, sample_dir, small_reads):
+def test_a_late_limit_drops_the_same_few_edits_at_any_parallelism(spark, sample_dir, monkeypatch):
     sweep = topic_plans.late_limit_sweep(spark, sample_dir).where("limit_minutes = 10").first()
     stats = topic_plans.stream_stats_with_late_limit(spark, sample_dir)
     counted = sum(total for (total,) in values(stats, "total_edits"))
     assert sweep.edits - sweep.edits_at_risk <= counted < sweep.edits
 
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr("editstream.sources.folders.BYTES_PER_CORE", 1000)
+    assert_same_rows(topic_plans.stream_stats_with_late_limit(narrow, sample_dir), stats)
+
+
+def test_the_drill_crashes_even_if_everything_arrived_at_once(spark, store, monkeypatch):
+    rows = as_frame(spark, "topic_messages", [message(record())] * 3)
+    drill.ingest_with_outage(rows, "appended_at", start_topic_ingest, store)
+    assert store.read(TOPIC_EDITS).count() == 3
+    monkeypatch.setattr(drill, "_ImpairedStore", lambda healthy, _: healthy)
+    with pytest.raises(RuntimeError, match="did not interrupt"):
+        drill.ingest_with_outage(rows, "appended_at", start_topic_ingest, Store.temporary(spark))
+
 
 def test_a_logged_alert_is_not_changed_by_another_poll_at_the_same_time(polls, store):
     reads = (
@@ -183,6 +181,9 @@ def test_a_job_on_an_interval_compacts_closed_dates(topic, store):
     query = languages.start_rolling_languages(decode_edits(stream(1)), store, trigger="1 second")
     query.processAllAvailable()
     query.stop()
+    for thread in threading.enumerate():
+        if thread.name == "compaction":
+            thread.join()
     table = store.table(languages.LANGUAGE_WINDOWS)
     assert [table.file_count(date) for date in table.dates()] == [1, 1]
     assert values(store.read(table.spec), "edit_count") == [(2,)] * 6
@@ -204,7 +205,9 @@ def test_minute_stats_from_state_without_a_limit_lose_nothing(topic, store, awkw
     all_edits = topic_plans.TOPIC_INGEST_MINUTE_STATS_SQL
     statement = f"SELECT * EXCLUDE (top_language) FROM ({all_edits})"
     assert_tables(store, awkward_dir, [(MINUTE_STATS, statement)])
-    in_one_read = topic_plans.stream_stats_with_late_limit(store.spark, awkward_dir)
+    in_one_read = topic_plans.stream_stats_with_late_limit(
+        store.spark, awkward_dir, read_span=timedelta(days=36_500)
+    )
     assert_same_rows(in_one_read, by_sql(awkward_dir, statement))
 
 
