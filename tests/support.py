@@ -216,8 +216,8 @@ def by_sql(data_dir, statement):
     """Run DuckDB's SQL over a data folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 
