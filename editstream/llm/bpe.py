@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editstream.llm.batches import as_lists, lengths_of, offsets_of, prepare_python_tasks
+from editstream.llm.batches import (
+    as_lists,
+    as_objects,
+    lengths_of,
+    offsets_of,
+    prepare_python_tasks,
+)
 from editstream.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 
 Ranks = Mapping[bytes, int]
@@ -64,14 +71,14 @@ def decode_tokens(rows: DataFrame, ranks: Ranks) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-def encode_all(ranks: Ranks, texts: list[str]) -> Iterator[list[int]]:
+def encode_all(ranks: Ranks, texts: pa.Array) -> pa.ListArray:
     """The ids of each text, whose pieces are merged separately."""
-    unranked = max(ranks.values()) + 1
-    for text in texts:
-        ids = []
+    unranked, ids, offsets = max(ranks.values()) + 1, [], [0]
+    for text in as_objects(texts):
         for piece in map(str.encode, _PIECES.findall(text)):
             ids += [ranks[piece]] if piece in ranks else _merge(piece, ranks, unranked)
-        yield ids
+        offsets.append(len(ids))
+    return as_lists(offsets, np.array(ids, np.int32))
 
 
 def _merge(piece: bytes, ranks: Ranks, unranked: int) -> list[int]:

@@ -6,27 +6,28 @@ can therefore be cut into chunks wherever a split is certain, and most chunks ha
 
 from __future__ import annotations
 
+import itertools
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from editstream.llm.batches import as_lists, as_objects
+from editstream.llm.batches import as_lists, as_objects, lengths_of, offsets_of, values_of
 
 # How the GPT-2 family of byte-level vocabularies splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MEMO_BYTES = 160 * 1024**2
-_ENTRY_OVERHEAD_BYTES = 120
+_ENTRY_OVERHEAD_BYTES = 110
 
-_BYTES = range(256)
-_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTES])
-_ASCII_OTHER = ~_ASCII_LETTER & (np.array(_BYTES) < 128)
 # The first UTF-8 bytes of all white space characters, of which U+3000 is the last.
-_MAY_BE_SPACE = np.isin(_BYTES, [c.encode()[0] for c in map(chr, range(0x3001)) if c.isspace()])
+_SPACES = filter(str.isspace, map(chr, range(0x3001)))
+_MAY_BE_SPACE = np.isin(range(256), [space.encode()[0] for space in _SPACES])
+
+Encoder = Callable[[pa.Array], pa.ListArray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -40,57 +41,74 @@ class ChunkEncoder:
     When it is broadcast, each Python worker keeps one memo across its tasks.
     """
 
-    def __init__(
-        self,
-        encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]],
-        memo_bytes: int = MEMO_BYTES,
-    ):
+    def __init__(self, encode_chunks: Encoder, memo_bytes: int = MEMO_BYTES):
         self._encode_chunks = encode_chunks
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = memo_bytes
         self._used_bytes = 0
+        self._when_half_full = 0, 0
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; none for a null text."""
-        chunks, first_chunks = _cut(texts)
-        coded = chunks.dictionary_encode()
-        packed = pa.array(self._look_up(as_objects(coded.dictionary)), pa.large_binary())
-        offsets, data = _buffers(packed.take(coded.indices))
-        return as_lists(offsets[first_chunks] // 4, data.view(np.int32))
-
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
+        offsets, data = _buffers(texts.fill_null(""))
+        is_bound = _certain_splits(offsets, data)
+        is_bound[offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        chunks = _slices(bounds, data).dictionary_encode()
+        id_offsets, ids = _buffers(self._look_up(chunks.dictionary).take(chunks.indices))
+        return as_lists(id_offsets[np.searchsorted(bounds, offsets)] // 4, ids.view(np.int32))
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
         """Each chunk's ids, as the bytes of 32-bit integers."""
-        if self._used_bytes > self._memo_bytes:
-            self._memo, self._used_bytes = {}, 0
-        found = list(map(self._memo.get, chunks))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode_chunks([chunks[at].decode() for at in missing])):
-            found[at] = self._memo[chunks[at]] = array("i", ids).tobytes()
-            self._used_bytes += len(chunks[at]) + len(found[at]) + _ENTRY_OVERHEAD_BYTES
-        return found
-
-
-def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        found = pa.array(list(map(self._memo.get, as_objects(chunks))), pa.large_binary())
+        missing = chunks.filter(found.is_null())
+        ids = self._encode_chunks(missing.cast(pa.large_string()))
+        packed = _slices(4 * offsets_of(lengths_of(ids)), values_of(ids))
+        self._remember(missing, packed)
+        return pc.replace_with_mask(found, found.is_null(), packed)
+
+    def _remember(self, chunks: pa.Array, packed: pa.Array) -> None:
+        """Frequent chunks turn up early, so a full memo forgets its later half."""
+        self._memo.update(zip(as_objects(chunks), as_objects(packed)))
+        self._used_bytes += chunks.nbytes + packed.nbytes + len(chunks) * _ENTRY_OVERHEAD_BYTES
+        if self._used_bytes <= self._memo_bytes // 2:
+            self._when_half_full = len(self._memo), self._used_bytes
+        elif self._used_bytes > self._memo_bytes:
+            entries, self._used_bytes = self._when_half_full
+            self._memo = dict(itertools.islice(self._memo.items(), entries))
+
+
+def joined(chunks: pa.Array, most: int = 256) -> pa.Array:
+    """Neighbouring chunks run together, up to `most`, wherever a split is certain between them."""
+    offsets, data = _buffers(chunks)
+    stays = ~_certain_splits(offsets, data)[offsets]
+    stays[::most] = True
+    return _slices(offsets[stays], data).cast(pa.large_string())
+
+
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets, from zero, and the bytes of all values."""
+    values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All texts' chunks in order, and the offset of each text among them.
+def _slices(offsets: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _certain_splits(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each position in the bytes of consecutive texts, whether the pattern must split there.
 
-    A split is certain before a space that no white space follows, and between an ASCII letter and
-    any other ASCII character.
+    It must before a space that no white space follows, and between an ASCII letter and any other
+    ASCII character.
     """
-    offsets, data = _buffers(texts.fill_null("").cast(pa.large_binary()))
-    starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
-    starts[1:-1] |= _ASCII_LETTER[data[:-1]] & _ASCII_OTHER[data[1:]]
+    splits = np.zeros(len(data) + 1, bool)
+    splits[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE.take(data[1:])
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    splits[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     # What follows the last byte of a text belongs to another text.
-    starts[offsets - 1] = False
-    starts[offsets] = True
-    bounds = np.flatnonzero(starts)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-    return chunks, np.searchsorted(bounds, offsets)
+    splits[offsets - 1] = False
+    return splits

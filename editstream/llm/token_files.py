@@ -13,15 +13,18 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from editstream.llm.batches import (
     SMALL_ROW_GROUPS,
@@ -32,7 +35,7 @@ from editstream.llm.batches import (
     prepare_python_tasks,
     values_of,
 )
-from editstream.llm.chunks import ChunkEncoder
+from editstream.llm.chunks import ChunkEncoder, Encoder, joined
 from editstream.session import broadcast_if_small
 
 BLOCK_TOKENS = 65_536
@@ -41,7 +44,6 @@ _BLOCKS = (
     "shard int, shard_offset long, n_tokens long, min_doc_id long, max_doc_id long, "
     "doc_ids array<long>, offsets array<int>, bits int, payload binary"
 )
-_ENCODE_AT_ONCE = 1024
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -147,32 +149,40 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return blocks.mapInArrow(unpack, "start long, token_ids array<int>")
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+def _encoder(tokenizer: Tokenizer) -> Encoder:
     """Encode by remembered chunks where the tokenizer's set-up makes that exact, else by texts."""
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    setup = json.loads(tokenizer.to_str())
+    setup, vocabulary = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
     splits_by_pattern = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if (
+    if not (
         splits_by_pattern.items() <= (setup["pre_tokenizer"] or {}).items()
         and setup["normalizer"] is None
         and all(token["special"] for token in setup["added_tokens"])
+        and not any(map(setup["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
     ):
-        return ChunkEncoder(partial(_encode_all, tokenizer))
-    return partial(_encode_whole, tokenizer)
+        return partial(_encode_texts, tokenizer)
+    # A byte-level token is spelt with one character for each of its bytes.
+    token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
+    return ChunkEncoder(partial(_encode_chunks, tokenizer, token_bytes))
 
 
-def _encode_all(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
-    # This switch does not survive pickling, so it is set where the tokenizer is used.
-    tokenizer.encode_special_tokens = True
-    for start in range(0, len(texts), _ENCODE_AT_ONCE):
-        some = texts[start : start + _ENCODE_AT_ONCE]
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield encoding.ids
+def _encode_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.ListArray:
+    """The library pays for each text, so chunks go in joined and are told apart by their bytes."""
+    ids = values_of(_encode_texts(tokenizer, joined(chunks)))
+    chunk_starts = offsets_of(pc.binary_length(chunks).to_numpy())
+    return as_lists(np.searchsorted(offsets_of(token_bytes[ids]), chunk_starts), ids)
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    return pa.array(_encode_all(tokenizer, as_objects(texts.fill_null(""))), pa.list_(pa.int32()))
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    # A task has one core. The library's own threads would only multiply its memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    # This switch does not survive pickling, so it is set where the tokenizer is used.
+    tokenizer.encode_special_tokens = True
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    ids = [encode([text])[0].ids for text in as_objects(texts.fill_null(""))]
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _block(

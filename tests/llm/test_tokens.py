@@ -58,7 +58,8 @@ def test_chunked_merging_matches_tiktoken(name):
 
 def test_equal_ranks_merge_leftmost_first():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3}
-    assert list(bpe.encode_all(ranks, ["aaa", "aaab", "aab"])) == [[2, 0], [2, 3], [2, 1]]
+    merged = bpe.encode_all(ranks, pa.array(["aaa", "aaab", "aab"]))
+    assert merged.to_pylist() == [[2, 0], [2, 3], [2, 1]]
 
 
 def test_odd_rows_round_trip(odd_docs, no_docs, ranks):
