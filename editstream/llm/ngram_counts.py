@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ class Block:
     @classmethod
     def from_row(cls, row: pa.Table | pa.RecordBatch) -> Block:
         vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), "<u8")
-        tokens = vocabulary[np.frombuffer(row["codes"][0].as_py(), "<i4")]
+        tokens = vocabulary[_unpack_codes(row["codes"][0].as_py())]
         per_document = (values_of(row[name]) for name in ("training", "tuning", "lengths"))
         return cls(row["doc_id"][0].values, *per_document, tokens)
 
@@ -93,7 +94,7 @@ class NgramCounts:
         prepare_python_tasks(docs.sparkSession)
         blocks = docs.mapInArrow(lambda batches: map(_tokenised, batches), _BLOCKS)
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-        self._blocks = materialize(blocks, compression="zstd", **SMALL_ROW_GROUPS)
+        self._blocks = materialize(blocks, compression="none", **SMALL_ROW_GROUPS)
         sums = self._blocks.agg(*map(F.sum, ("n_tokens", "train_tokens", "train_docs"))).first()
         all_tokens, self.tokens, self.documents = (total or 0 for total in sums)
         shards = all_tokens // shard_tokens + 1
@@ -133,13 +134,29 @@ def _scrambled(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> 31
 
 
+def _pack_codes(codes: np.ndarray) -> bytes:
+    """Compress codes that number the words from 1 as they first occur.
+
+    A first occurrence need not be spelt out, and like bytes of the codes compress best together.
+    """
+    is_first = np.diff(np.maximum.accumulate(codes), prepend=0) > 0
+    planes = np.where(is_first, -1, codes).astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpack_codes(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    codes = np.stack(planes, axis=1).view("<i4").ravel()
+    return np.where(codes < 0, np.cumsum(codes < 0), codes)
+
+
 def _tokenised(docs: pa.RecordBatch) -> pa.RecordBatch:
     """One row for a batch of documents; its tokens are `codes` into a `vocabulary` of hashes."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(docs["text"].fill_null("")))
     owners, codes, words = coded_words(pieces)
-    vocabulary = [*map(xxhash.xxh64_intdigest, as_objects(words.cast(pa.binary()))), _END]
+    vocabulary = [_END, *map(xxhash.xxh64_intdigest, as_objects(words.cast(pa.binary())))]
     n_words = np.bincount(owners, minlength=len(docs))
-    codes, lengths = np.insert(codes, np.cumsum(n_words), len(words)), n_words + 1
+    codes, lengths = np.insert(codes + 1, np.cumsum(n_words), 0), n_words + 1
     training = docs["training"].to_numpy(zero_copy_only=False)
     carried = ("doc_id", "training", "tuning")
     return pa.record_batch(
@@ -147,7 +164,7 @@ def _tokenised(docs: pa.RecordBatch) -> pa.RecordBatch:
             **{name: as_lists([0, len(docs)], docs[name]) for name in carried},
             "lengths": [lengths],
             "vocabulary": [np.array(vocabulary, "<u8").tobytes()],
-            "codes": [codes.astype("<i4").tobytes()],
+            "codes": [_pack_codes(codes)],
             "n_tokens": [len(codes)],
             "train_tokens": [lengths[training].sum()],
             "train_docs": [training.sum()],
