@@ -135,10 +135,14 @@ class Store:
 
 @dataclass(frozen=True)
 class Load:
-    """One change to a store. It reads the state before itself and writes each table once."""
+    """One change to a store. It reads the state before itself and writes each table once.
+
+    Rows are gathered by time before they are written, unless the load spans only `few_dates`.
+    """
 
     store: Store
     version: int
+    few_dates: bool = False
 
     def stored(self, spec: TableSpec, period: Period = ALL_TIME) -> DataFrame:
         """The table's rows as they were before this load."""
@@ -193,6 +197,6 @@ class Load:
         self, spec: TableSpec, rows: DataFrame, version: int | str, removed: DataFrame | None = None
     ) -> None:
         table = self.store.table(spec)
-        table.write(rows, version, removed)
+        table.write(rows, version, removed, (lambda as_dealt: as_dealt) if self.few_dates else None)
         if spec.shown_by:
             table.note_rows_ahead(version)

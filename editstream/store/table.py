@@ -198,7 +198,9 @@ class Table:
             tombstones = spec.shape(removed.select(*spec.keys)).withColumn(REMOVED, F.lit(True))
             rows = rows.unionByName(tombstones)
         date = date_of(spec.dated_by or F.lit(EPOCH))
-        rows = rows.withColumn(spec.date_column, date).withColumn(VERSION, F.lit(version))
+        # Spark can drop the sort below if it sees that a partition column is a constant.
+        not_constant = F.when(F.spark_partition_id() >= 0, version)
+        rows = rows.withColumns({spec.date_column: date, VERSION: not_constant})
         rows = (distribute or self._by_hour)(rows).sortWithinPartitions(
             spec.date_column, VERSION, *([spec.dated_by] if spec.dated_by else spec.keys)
         )

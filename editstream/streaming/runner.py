@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,8 +50,10 @@ def start_loads(
     compactor = StreamCompactor(store)
 
     def apply(batch: DataFrame, number: int) -> None:
-        name, previous = f"{job}-{number}", f"{job}-{number - 1}"
-        if not store.apply(name, lambda load: write(load, batch), follows=previous):
+        def write_batch(load: Load) -> None:
+            write(replace(load, few_dates=True), batch)
+
+        if not store.apply(f"{job}-{number}", write_batch, follows=f"{job}-{number - 1}"):
             # The tables have this batch already, but stateful operators must still see its rows.
             batch.write.save(format="noop", mode="append")
         if trigger not in (AVAILABLE_NOW, BACK_TO_BACK):

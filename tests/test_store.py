@@ -1,6 +1,8 @@
 from datetime import date, timedelta
 from functools import partial
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -91,6 +93,15 @@ def test_a_period_lists_only_its_own_dates(store):
     assert len(store.read(LOG, Period.since(at(3 * DAY))).inputFiles()) == 1
 
 
+@pytest.mark.parametrize("few_dates", [True, False])
+def test_every_file_is_in_time_order(store, few_dates):
+    times = store.spark.range(400).selectExpr("timestamp_seconds(hash(id) % 9999) time", "'a' name")
+    Load(store, 1, few_dates).upsert(LATEST, times.distinct(), removed=times)
+    for file in store.table(LATEST).read().inputFiles():
+        stored = pq.ParquetFile(urlsplit(file).path).read()["time"].to_pylist()
+        assert stored == sorted(stored)
+
+
 def test_dates_at_the_ends_of_the_calendar(store):
     texts = F.lit(["0000-01-01T00:00Z", "1500-03-01T00:00", "9999-12-31T23:00-05:00"])
     rows = store.spark.range(1).select(F.explode(F.transform(texts, parse_time)).alias("time"))
