@@ -37,5 +37,7 @@ def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     The columns of `docs` come back untouched, whatever their names. Texts are shuffled once.
     """
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # If the keys differed even in nullability, the join would cast them and shuffle again.
+    key = document_key().cast(chosen.schema["key"].dataType)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["key"]).join(chosen.select("key"), "key").select("row.*")

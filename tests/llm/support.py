@@ -80,6 +80,9 @@ def bag(rows):
     return sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=repr)
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(rows):
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return bool(re.search("EvalPython|InPandas|InArrow", plan))
+    return bool(re.search("EvalPython|InPandas|InArrow", plan_of(rows)))

@@ -7,7 +7,9 @@ import xxhash
 from editstream.llm import simhash
 from editstream.llm.batches import prepare_python_tasks
 from editstream.llm.components import components_of
-from tests.llm.support import ascii_lower, bag, documents, odd_rows, prose, words_in
+from editstream.llm.corpus import document_key, read_table, rows_of
+from editstream.session import materialize
+from tests.llm.support import ascii_lower, bag, documents, odd_rows, plan_of, prose, words_in
 
 
 def plain_simhash(text):
@@ -92,5 +94,14 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert bag(kept) == bag(odd_docs.where("doc_id IS NULL OR doc_id NOT IN (1, 3, 4)"))
 
 
+def test_texts_are_shuffled_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = read_table(session, sample_dir, "documents")
+    kept = rows_of(docs, materialize(docs.select(document_key().alias("key"))))
+    texts, keys = 1, 1
+    assert plan_of(kept).count("Exchange") == texts + keys
+
+
 def test_no_documents(no_docs):
     assert simhash.near_duplicate_groups(no_docs).collect() == []
