@@ -21,7 +21,7 @@ from editstream.llm.corpus import read_documents, read_table
 from editstream.llm.language_model import fit_language_model
 from editstream.llm.mixing import Mix, cyclic_weights, mix_sources
 from editstream.llm.simhash import near_duplicate_groups
-from editstream.llm.token_files import read_token_files, write_token_files
+from editstream.llm.token_files import map_token_files, write_token_files
 from editstream.llm.toxicity import ToxicityModel, fit_toxicity
 from editstream.session import work_folder
 
@@ -129,19 +129,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as packed token files, and describe each as it is read back."""
 
-    @F.arrow_udf("long")
-    def checksum(sequences: pa.Array) -> pa.Array:
-        runs = np.split(values_of(sequences).astype("<u4"), np.cumsum(lengths_of(sequences)))
-        return pa.array(map(zlib.crc32, runs[:-1]), pa.int64())
+    def describe(stored: pa.RecordBatch) -> pa.RecordBatch:
+        lengths = lengths_of(stored["token_ids"]).astype(np.int64)
+        runs = np.split(values_of(stored["token_ids"]).astype("<u4"), np.cumsum(lengths)[:-1])
+        figures = {"n_tokens": lengths, "ids_crc32": list(map(zlib.crc32, runs))}
+        return pa.record_batch({"doc_id": stored["doc_id"], "start": stored["start"], **figures})
 
     path, docs = work_folder(spark, "tokens"), read_table(spark, data_dir, "documents")
     write_token_files(docs, path, tokenizer_file(TOKENIZER_FILE), END_ID)
-    return read_token_files(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        checksum("token_ids").alias("ids_crc32"),
-    )
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return map_token_files(spark, path, describe, schema)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

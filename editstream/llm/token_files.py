@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -114,25 +114,21 @@ def read_token_files(
 
     `doc_ids`, a lowest and a highest id, restricts the read to the blocks that hold them.
     """
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-            offsets = np.array(block["offsets"], np.int64)
-            ids = unpack_ids(block["payload"], block["bits"], 0, offsets[-1])
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(block["doc_ids"], pa.int64()),
-                    "start": block["start"] + offsets[:-1],
-                    "token_ids": as_lists(offsets, ids),
-                }
-            )
-
     blocks, wanted = _placed_blocks(spark, path), F.lit(True)
     if doc_ids:
         lowest, highest = doc_ids
         blocks = blocks.where((F.col("max_doc_id") >= lowest) & (F.col("min_doc_id") <= highest))
         wanted = F.col("doc_id").between(lowest, highest)
-    return blocks.mapInArrow(unpack, "doc_id long, start long, token_ids array<int>").where(wanted)
+    documents = blocks.mapInArrow(_unpacked, "doc_id long, start long, token_ids array<int>")
+    return documents.where(wanted)
+
+
+def map_token_files(
+    spark: SparkSession, path: str, change: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply `change` to batches of the rows of `read_token_files`, in the task that reads them."""
+    blocks = _placed_blocks(spark, path)
+    return blocks.mapInArrow(lambda batches: map(change, _unpacked(batches)), schema)
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -205,6 +201,19 @@ def _block(
     )
 
 
+def _unpacked(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in itertools.chain.from_iterable(batch.to_pylist() for batch in blocks):
+        offsets = np.array(block["offsets"], np.int64)
+        ids = unpack_ids(block["payload"], block["bits"], 0, offsets[-1])
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(block["doc_ids"], pa.int64()),
+                "start": block["start"] + offsets[:-1],
+                "token_ids": as_lists(offsets, ids),
+            }
+        )
+
+
 def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
 
