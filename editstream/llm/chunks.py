@@ -15,7 +15,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from editstream.llm.batches import as_lists, as_objects, lengths_of, offsets_of, values_of
+from editstream.llm.batches import (
+    as_binaries,
+    as_lists,
+    as_objects,
+    bytes_of,
+    lengths_of,
+    offsets_of,
+    values_of,
+)
 
 # How the GPT-2 family of byte-level vocabularies splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,12 +58,12 @@ class ChunkEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; none for a null text."""
-        offsets, data = _buffers(texts.fill_null(""))
+        offsets, data = bytes_of(texts.fill_null(""))
         is_bound = _certain_splits(offsets, data)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-        chunks = _slices(bounds, data).dictionary_encode()
-        id_offsets, ids = _buffers(self._look_up(chunks.dictionary).take(chunks.indices))
+        chunks = as_binaries(bounds, data).dictionary_encode()
+        id_offsets, ids = bytes_of(self._look_up(chunks.dictionary).take(chunks.indices))
         return as_lists(id_offsets[np.searchsorted(bounds, offsets)] // 4, ids.view(np.int32))
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
@@ -63,7 +71,7 @@ class ChunkEncoder:
         found = pa.array(list(map(self._memo.get, as_objects(chunks))), pa.large_binary())
         missing = chunks.filter(found.is_null())
         ids = self._encode_chunks(missing.cast(pa.large_string()))
-        packed = _slices(4 * offsets_of(lengths_of(ids)), values_of(ids))
+        packed = as_binaries(offsets_of(lengths_of(ids)), values_of(ids))
         self._remember(missing, packed)
         return pc.replace_with_mask(found, found.is_null(), packed)
 
@@ -80,23 +88,10 @@ class ChunkEncoder:
 
 def joined(chunks: pa.Array, most: int = 256) -> pa.Array:
     """Neighbouring chunks run together, up to `most`, wherever a split is certain between them."""
-    offsets, data = _buffers(chunks)
+    offsets, data = bytes_of(chunks)
     stays = ~_certain_splits(offsets, data)[offsets]
     stays[::most] = True
-    return _slices(offsets[stays], data).cast(pa.large_string())
-
-
-def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets, from zero, and the bytes of all values."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-
-
-def _slices(offsets: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return as_binaries(offsets[stays], data).cast(pa.large_string())
 
 
 def _certain_splits(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:

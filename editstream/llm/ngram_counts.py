@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from editstream.llm.batches import (
     SMALL_ROW_GROUPS,
+    as_binaries,
     as_lists,
     as_objects,
+    bytes_of,
     coded_words,
-    lengths_of,
     offsets_of,
     prepare_python_tasks,
     values_of,
@@ -42,8 +43,8 @@ _BLOCKS = (
     "doc_id array<long>, training array<boolean>, tuning array<boolean>, lengths array<long>, "
     "vocabulary binary, codes binary, n_tokens long, train_tokens long, train_docs long"
 )
-_REQUESTS = "block long, shard int, ngrams array<long>, counts array<int>"
-_REPLIES = "block long, shard int, totals array<long>, shard_types long"
+_REQUESTS = "block long, shard int, ngrams binary, counts binary"
+_REPLIES = "block long, shard int, totals binary, shard_types long"
 
 
 @dataclass(frozen=True)
@@ -116,8 +117,8 @@ class NgramCounts:
         def with_counts(row: pa.Table, replies: pa.Table) -> pa.Table:
             block, counts = Block.from_row(row), []
             for n, ngrams in zip(orders, block.ngrams()):
-                totals = values_of(replies.filter(pc.field("n") == n).sort_by("shard")["totals"])
-                counts.append(totals[np.unique(ngrams, return_inverse=True)[1]])
+                packets = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")["totals"]
+                counts.append(_unpacked(packets, np.int64)[_distinct(ngrams)[1]])
             return function(block, counts)
 
         orders = range(1, len(self._replies) + 1)
@@ -134,6 +135,34 @@ def _scrambled(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> 31
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `np.unique` with the inverse, but faster for hashes.
+
+    Their high bits nearly decide the order, so positions ride through a plain sort in the low bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_new, codes = _differs_from_previous(ordered), np.empty(len(hashes), np.int32)
+    codes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return np.compress(is_new, ordered), codes
+
+
+def _differs_from_previous(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])
+
+
+def _packets(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    return as_binaries(offsets, values).cast(pa.binary())
+
+
+def _unpacked(packets: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return bytes_of(packets.combine_chunks())[1].view(dtype)
+
+
 def _pack_codes(codes: np.ndarray) -> bytes:
     """Compress codes that number the words from 1 as they first occur.
 
@@ -178,15 +207,17 @@ def _exchange(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     def ask(row: pa.RecordBatch) -> pa.RecordBatch:
         block = Block.from_row(row)
         ngrams = next(itertools.islice(block.ngrams(), n - 1, None))
-        distinct, codes = np.unique(ngrams, return_inverse=True)
+        distinct, codes = _distinct(ngrams)
         counts = np.bincount(codes[block.per_token(block.training)], minlength=len(distinct))
-        owners, sizes = np.unique((distinct >> 32) * shards >> 32, return_counts=True)
+        owners = (distinct >> 32) * shards >> 32
+        starts = np.flatnonzero(_differs_from_previous(owners))
+        offsets = np.append(starts, len(distinct))
         return pa.record_batch(
             {
-                "block": pa.repeat(row["block"][0], len(owners)),
-                "shard": owners.astype(np.int32),
-                "ngrams": as_lists(offsets_of(sizes), distinct.view(np.int64)),
-                "counts": as_lists(offsets_of(sizes), counts.astype(np.int32)),
+                "block": pa.repeat(row["block"][0], len(starts)),
+                "shard": owners[starts].astype(np.int32),
+                "ngrams": _packets(offsets, distinct),
+                "counts": _packets(offsets, counts.astype(np.int32)),
             }
         )
 
@@ -194,13 +225,14 @@ def _exchange(blocks: DataFrame, n: int, shards: int) -> DataFrame:
         return (ask(batch.slice(at, 1)) for batch in batches for at in range(len(batch)))
 
     def answer(requests: pa.Table) -> pa.Table:
-        codes = np.unique(values_of(requests["ngrams"]), return_inverse=True)[1]
-        totals = np.bincount(codes, values_of(requests["counts"])).astype(np.int64)
+        codes = _distinct(_unpacked(requests["ngrams"], np.uint64))[1]
+        totals = np.bincount(codes, _unpacked(requests["counts"], np.int32)).astype(np.int64)
+        offsets = offsets_of(pc.binary_length(requests["ngrams"]).to_numpy() // 8)
         return pa.table(
             {
                 "block": requests["block"],
                 "shard": requests["shard"],
-                "totals": as_lists(offsets_of(lengths_of(requests["ngrams"])), totals[codes]),
+                "totals": _packets(offsets, totals[codes]),
                 "shard_types": np.full(len(requests), np.count_nonzero(totals)),
             }
         )

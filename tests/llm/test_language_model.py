@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from editstream.llm.language_model import fit_language_model
-from editstream.llm.ngram_counts import NgramCounts
+from editstream.llm.ngram_counts import NgramCounts, _distinct
 from editstream.llm.queries import language_model_scores
 from tests.llm.support import ascii_lower, bag, documents, odd_rows, prose, words_in
 
@@ -70,6 +70,12 @@ def test_counts_are_whole_across_blocks_and_shards(spark):
     assert counts.types == sum(len(ngram) == 1 for ngram in ngrams)
 
 
+def test_hashes_that_differ_only_in_their_low_bits_stay_distinct():
+    hashes = np.array([2**63 + 1, 5, 2**63, 4, 5, 2**63 + 1, 0], np.uint64)
+    for found, expected in zip(_distinct(hashes), np.unique(hashes, return_inverse=True)):
+        assert found.tolist() == expected.tolist()
+
+
 def test_base_figures_of_odd_rows(odd_docs):
     rows = [(doc_id, [run[2] for run in trigrams(text)]) for doc_id, text, _ in odd_rows()]
     counts = Counter(token for doc_id, tokens in rows if (doc_id or 9) < 7 for token in tokens)
