@@ -52,20 +52,6 @@ def values_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
-def as_binaries(offsets: np.ndarray, values: np.ndarray) -> pa.LargeBinaryArray:
-    """Like `as_lists`, with each run as its bytes. Spark moves those without looking inside."""
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets, from zero, and the bytes of all strings or binary values."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-
-
 def as_objects(values: pa.Array) -> list:
     """Strings or bytes as Python objects; several times faster than `to_pylist`."""
     return values.to_numpy(zero_copy_only=False).tolist()
