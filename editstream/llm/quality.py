@@ -69,10 +69,11 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
         return F.exists(F.lit(list(rules.boilerplate)), lambda phrase: lowered.contains(phrase))
 
     noisy = exceeds(PUNCTUATION_RUN, rules.max_punctuation_runs_percent)
+    complete = line.endswith(".") | line.rlike(SENTENCE_END)
     notice = (F.length(line) <= rules.max_notice_chars) & bind(F.lower(line), has_phrase)
     return (
         F.when(exceeds(MENU_SEPARATOR, rules.max_separators_percent), "navigation")
-        .when(noisy | ~line.rlike(SENTENCE_END), "punctuation")
+        .when(noisy | ~complete, "punctuation")
         .when(notice, "boilerplate")
     )
 
@@ -116,7 +117,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def _word_measures(words: Column, rules: QualityRules) -> Column:
     width = rules.repeat_window
     windows = sliding(words, width, lambda *run: F.concat_ws(" ", *run))
-    repeated = bind(windows, lambda bound: _repeated_words(bound, width))
+    # Equal windows agree in every other word too. That cheap test spares most texts the exact one.
+    sketches = sliding(words, width, lambda *run: F.xxhash64(*run[::2]))
+    may_repeat = bind(sketches, lambda bound: F.size(F.array_distinct(bound)) < F.size(bound))
+    repeated = F.when(may_repeat, _repeated_words(windows, width)).otherwise(0)
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
@@ -132,13 +136,12 @@ def _repeated_words(windows: Column, width: int) -> Column:
 
     def covered(starts: Column) -> Column:
         gains = sliding(starts, 2, lambda start, later: F.least(later - start, F.lit(width)))
-        return F.aggregate(gains, F.lit(width), lambda total, gain: total + gain)
+        last_window = F.least(F.size(starts), F.lit(1)) * width
+        return F.aggregate(gains, last_window, lambda total, gain: total + gain)
 
     placed = F.transform(windows, lambda run, at: F.struct(run.alias("words"), at.alias("start")))
     twins = bind(F.sort_array(placed), lambda ordered: sliding(ordered, 2, starts_if_equal))
-    starts = F.sort_array(F.flatten(F.array_compact(twins)))
-    repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(repeats, bind(starts, covered)).otherwise(0)
+    return bind(F.sort_array(F.flatten(F.array_compact(twins))), covered)
 
 
 def _line_measures(lines: Column, rules: QualityRules) -> Column:
