@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
-from functools import partial
+import sys
+from collections.abc import Iterator, Mapping
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -74,13 +75,35 @@ def decode_tokens(rows: DataFrame, ranks: Ranks) -> DataFrame:
 def encode_all(ranks: Ranks, texts: pa.Array) -> pa.ListArray:
     """The ids of each text, whose pieces are merged separately."""
     unranked, ids, offsets = max(ranks.values()) + 1, [], [0]
-    for text in as_objects(texts):
-        for piece in map(str.encode, _PIECES.findall(text)):
+    for pieces in _split(texts):
+        for piece in map(str.encode, pieces):
             ids += [ranks[piece]] if piece in ranks else _merge(piece, ranks, unranked)
         offsets.append(len(ids))
     return as_lists(offsets, np.array(ids, np.int32))
 
 
+def _split(texts: pa.Array) -> Iterator[list[str]]:
+    """Each text's matches of the split pattern, with the newest letters taken for symbols."""
+    masked = pc.replace_substring_regex(texts, _newest_letters(), "#")
+    for text, mask in zip(as_objects(texts), as_objects(masked)):
+        if text == mask:
+            yield _PIECES.findall(text)
+        else:
+            yield [text[slice(*piece.span())] for piece in _PIECES.finditer(mask)]
+
+
+@cache
+def _newest_letters() -> str:
+    """An RE2 class of "#" and of the letters and digits that `regex` knows but Arrow does not yet.
+
+    `regex` adopts new Unicode versions early. Arrow keeps pace with the tokenizers that serve
+    models, to which such characters are unassigned, and ids must agree with theirs.
+    """
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", points.tobytes().decode("utf-32-le")))
+    return f"[#{''.join(as_objects(known.filter(pc.invert(pc.utf8_is_alnum(known)))))}]"
+
+
 def _merge(piece: bytes, ranks: Ranks, unranked: int) -> list[int]:
     """Merge the neighbours with the lowest rank, leftmost first, until none has a rank.
 

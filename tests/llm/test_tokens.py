@@ -56,6 +56,18 @@ def test_chunked_merging_matches_tiktoken(name):
     assert found == list(map(library_encoder(ranks).encode_ordinary, texts))
 
 
+def test_every_character_is_split_as_tiktoken_splits_it():
+    # With these ranks the ids show whether a character ends a piece before "a", "1" and "'s".
+    pairs = [bytes([byte]) + after for byte in range(256) for after in (b"a", b"1", b"'")]
+    tokens = [bytes([byte]) for byte in range(256)] + pairs
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    runs = np.r_[:0xD800, 0xE000:0x40000].reshape(-1, 64)
+    texts = ["".join(f"{c}a{c}1{c}'s" for c in map(chr, run)) for run in runs]
+    expected = list(map(library_encoder(ranks).encode_ordinary, texts))
+    found = bpe.encode_all(ranks, pa.array(texts)).to_pylist()
+    assert [text[0] for text, ids, right in zip(texts, found, expected) if ids != right] == []
+
+
 def test_equal_ranks_merge_leftmost_first():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3}
     merged = bpe.encode_all(ranks, pa.array(["aaa", "aaab", "aab"]))
