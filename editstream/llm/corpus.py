@@ -32,12 +32,14 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+def rows_of(docs: DataFrame, chosen: DataFrame, order: str = "key") -> DataFrame:
     """For each row of `chosen`, the row of `docs` that its `key` (see `document_key`) stands for.
 
-    The columns of `docs` come back untouched, whatever their names. Texts are shuffled once.
+    The columns of `docs` come back untouched, whatever their names. Texts are shuffled once, and
+    each partition is sorted by the column `order` of `chosen`.
     """
     # If the keys differed even in nullability, the join would cast them and shuffle again.
     key = document_key().cast(chosen.schema["key"].dataType)
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(chosen.select("key"), "key").select("row.*")
+    joined = keyed.dropDuplicates(["key"]).join(chosen, "key")
+    return joined.sortWithinPartitions(order).select("row.*")

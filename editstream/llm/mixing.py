@@ -43,8 +43,12 @@ class Mix:
         )
 
     def take_from(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: each row of `docs`, with all its columns, as often as it is taken."""
-        return rows_of(docs, self.schedule)
+        """The mixed corpus: each row of `docs`, with all its columns, as often as it is taken.
+
+        A partition holds a random share of the documents in the order of the schedule. Every file
+        written from it thus interleaves the sources, and a document's copies lie an epoch apart.
+        """
+        return rows_of(docs, self.schedule, order="start")
 
 
 def mix_sources(

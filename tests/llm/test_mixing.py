@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,17 @@ def test_a_budget_beyond_capacity_takes_every_weighted_copy(spark, rows):
     assert dict(mixed.groupBy("source").count().collect()) == {"rare": 10, "small": 70}
 
 
+def test_every_file_of_the_mix_follows_the_schedule(spark, rows, tmp_path):
+    docs = documents(spark, rows)
+    mix = standard_mix(docs)
+    mix.take_from(docs).write.parquet(str(tmp_path / "mixed"))
+    scheduled = [copy.key.doc_id for copy in mix.schedule.orderBy("start").collect()]
+    files = [pq.read_table(file)["doc_id"].to_pylist() for file in tmp_path.glob("mixed/*.parquet")]
+    assert sum(map(len, files)) == len(scheduled)
+    for written in files:
+        assert written == [doc_id for doc_id in scheduled if doc_id in written]
+
+
 def test_odd_rows(odd_docs):
     weights = dict(cyclic_weights(odd_docs, (1, 2, 3)).collect())
     assert weights == {"": 1, "Web": 2, "books": 3, "web": 1, None: 2}
