@@ -16,22 +16,25 @@ def exact_percentiles(
     value: str,
     percents: Mapping[str, int],
     band_bits: int = 20,
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group and named percent, the lowest integer `value` that so many rows do not exceed.
 
     A histogram over bands of 2^`band_bits` values finds the band of each percentile, and only the
-    distinct values of those bands are put in order.
+    distinct values of those bands are put in order. `copies` names a column that says how many rows
+    each one stands for.
     """
+    counted = F.sum(copies or F.lit(1)).alias("count")
 
     def reaches(count: Column, percent: int) -> Column:
         return count * 100 >= F.col("_total") * percent
 
-    banded = rows.select(*keys, value, F.shiftright(value, band_bits).alias("_band"))
+    banded = rows.withColumn("_band", F.shiftright(value, band_bits))
     group = Window.partitionBy(*keys)
     through, before = F.col("_through"), F.col("_through") - F.col("count")
     bands = (
         banded.groupBy(*keys, "_band")
-        .count()
+        .agg(counted)
         .withColumns(
             {
                 "_total": F.sum("count").over(group),
@@ -44,7 +47,7 @@ def exact_percentiles(
     within_band = F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy(value))
     return (
         banded.groupBy(*keys, "_band", value)
-        .count()
+        .agg(counted)
         .join(bands, [*keys, "_band"])
         .withColumn("_through", F.col("_before") + within_band)
         .groupBy(*keys)

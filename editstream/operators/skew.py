@@ -53,14 +53,32 @@ def salted_join(
     Only those keys' rows of `other` are copied, once to each lane. If `rows` are costly to compute,
     `sampled` can name cheaper rows with the same keys to look for hot ones in.
     """
-    keys = list(keys)
 
     def lane_counts(sample: DataFrame, per_piece: int) -> DataFrame:
         lanes = F.ceil(F.count("*") / per_piece).alias("_lanes")
         return sample.groupBy(*keys).agg(lanes).where(F.col("_lanes") > 1)
 
     hot = describe_hot_keys((rows if sampled is None else sampled).select(*keys), lane_counts)
-    if hot is None:
+    return _join_in_lanes(rows, other, list(keys), how, salt, hot)
+
+
+def counted_join(
+    rows: DataFrame, counts: DataFrame, keys: Sequence[str], salt: str = "edit_id"
+) -> DataFrame:
+    """An inner `salted_join` with a stored table that has each key once, with its `count` of rows.
+
+    The counts name the hot keys, of which there are fewer than pieces, so `rows` are read once.
+    """
+    piece_rows = fair_share(rows.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)
+    lanes = counts.select(*keys, F.ceil(F.col("count") / piece_rows).alias("_lanes"))
+    hot = lanes.where(F.col("_lanes") > 1).toArrow()
+    return _join_in_lanes(rows, counts.drop("count"), list(keys), "inner", salt, hot)
+
+
+def _join_in_lanes(
+    rows: DataFrame, other: DataFrame, keys: list[str], how: str, salt: str, hot: pa.Table | None
+) -> DataFrame:
+    if not hot:
         return rows.join(other, keys, how)
     hot = F.broadcast(rows.sparkSession.createDataFrame(hot))
     lanes = F.coalesce("_lanes", F.lit(1))

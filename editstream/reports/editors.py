@@ -16,8 +16,9 @@ from editstream.operators.intervals import with_run_start
 from editstream.operators.merges import first_per_key
 from editstream.operators.ranking import top_per_group
 from editstream.operators.sequences import Sequences
-from editstream.operators.skew import salted_join
+from editstream.operators.skew import counted_join
 from editstream.schema.tables import ARTICLE
+from editstream.session import materialize
 
 HALF_HOUR = timedelta(minutes=30)
 EDIT_ORDER = ("event_time", "edit_id")
@@ -52,13 +53,15 @@ def editor_sessions(edits: DataFrame, gap: timedelta = HALF_HOUR) -> DataFrame:
     named = edits.where(editor_of().isNotNull())
     slotted = named.withColumn("slot", slot_number("event_time", gap))
     slots = slotted.groupBy("user_name", "slot").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count("*").alias("count"),
     )
     sessions = with_run_start(slots, ["user_name"], "first", "last", gap).select(
-        "user_name", "slot", F.col("run_start").alias("session_start")
+        "user_name", "slot", "count", F.col("run_start").alias("session_start")
     )
     per_wiki = (
-        salted_join(slotted, sessions, ["user_name", "slot"])
+        counted_join(slotted, materialize(sessions), ["user_name", "slot"])
         .groupBy("user_name", "session_start", "wiki")
         .agg(
             F.max("event_time").alias("session_end"),

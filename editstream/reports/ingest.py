@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editstream.functions.aggregates import sums
@@ -70,19 +70,25 @@ def ingest_lateness(edits: DataFrame) -> DataFrame:
     """How long edits took to reach the store, per wiki and day, with exact percentiles."""
     group = ["wiki", "ingest_date"]
     delay = F.col("delay")
-    delays = edits.select(
+
+    def edits_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    by_delay = edits.groupBy(
         "wiki",
         date_of("ingested_at").alias("ingest_date"),
         micros_between("event_time", "ingested_at").alias("delay"),
     )
+    delays = materialize(by_delay.count())
     counts = delays.groupBy(*group).agg(
-        F.count("*").alias("edits"),
-        F.count_if(delay < 0).alias("future_edits"),
-        F.count_if(delay > micros(MINUTE)).alias("over_1_minute"),
-        F.count_if(delay > micros(HOUR)).alias("over_1_hour"),
+        F.sum("count").alias("edits"),
+        edits_if(delay < 0).alias("future_edits"),
+        edits_if(delay > micros(MINUTE)).alias("over_1_minute"),
+        edits_if(delay > micros(HOUR)).alias("over_1_hour"),
         F.max(delay).alias("max_us"),
     )
-    percentiles = exact_percentiles(delays, group, "delay", {"p50_us": 50, "p99_us": 99})
+    percents = {"p50_us": 50, "p99_us": 99}
+    percentiles = exact_percentiles(delays, group, "delay", percents, copies="count")
     return counts.join(percentiles, group).select(
         *counts.drop("max_us").columns, "p50_us", "p99_us", "max_us"
     )

@@ -112,35 +112,29 @@ def spike_context(
     edits: DataFrame, around: timedelta = timedelta(minutes=15), min_edits: int = BATCH_MIN_EDITS
 ) -> DataFrame:
     """For each batch alert, who made its edits and how busy the article was `around` it."""
+    per_editor = edits.groupBy(*_BATCH_GROUP, editor_of().alias("editor")).agg(
+        F.max("ingested_at").alias("detected_at"),
+        F.count("*").alias("edits"),
+        F.count_if("is_bot").alias("bot_edits"),
+        net_bytes(),
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+    )
+    busiest_first = F.when(F.col("editor").isNotNull(), F.struct(-F.col("edits"), "editor"))
     alerts = materialize(
-        edits.groupBy(*_BATCH_GROUP)
+        per_editor.groupBy(*_BATCH_GROUP)
         .agg(
-            F.max("ingested_at").alias("detected_at"),
-            F.count("*").alias("edits_in_window"),
-            F.count_if("is_bot").alias("bot_edits"),
-            net_bytes(),
-            F.min("event_time").alias("first"),
-            F.max("event_time").alias("last"),
+            F.max("detected_at").alias("detected_at"),
+            F.sum("edits").alias("edits_in_window"),
+            *sums("bot_edits", "net_bytes"),
+            F.count("editor").alias("editors"),
+            F.min_by("editor", busiest_first).alias("top_editor"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
         )
         .where(F.col("edits_in_window") >= min_edits)
     )
-    people = (
-        edits.where(editor_of().isNotNull())
-        .groupBy(*_BATCH_GROUP, "user_name")
-        .count()
-        .join(alerts, _BATCH_GROUP, "left_semi")
-        .groupBy(*_BATCH_GROUP)
-        .agg(
-            F.count("*").alias("editors"),
-            F.min_by("user_name", F.struct(-F.col("count"), "user_name")).alias("top_editor"),
-        )
-    )
-    return (
-        alerts.drop("first", "last")
-        .join(people, _BATCH_GROUP, "left")
-        .withColumn("editors", or_zero("editors"))
-        .join(_edits_around(alerts, edits, around), _BATCH_GROUP)
-    )
+    return alerts.drop("first", "last").join(_edits_around(alerts, edits, around), _BATCH_GROUP)
 
 
 def _edits_around(alerts: DataFrame, edits: DataFrame, around: timedelta) -> DataFrame:
@@ -153,7 +147,7 @@ def _edits_around(alerts: DataFrame, edits: DataFrame, around: timedelta) -> Dat
     nearby = alerts.select(
         *ARTICLE, F.explode(slots_between(far_before, far_after, around)).alias("slot")
     ).distinct()
-    instants = (
+    instants = materialize(
         edits.groupBy(*ARTICLE, "event_time", slot_number("event_time", around).alias("slot"))
         .count()
         .join(nearby, [*ARTICLE, "slot"], "left_semi")

@@ -5,7 +5,11 @@ from datetime import timedelta
 import pytest
 
 from editstream.jobs import daily, rebuild, upkeep
+from editstream.operators import skew
+from editstream.reports.editors import editor_sessions
+from editstream.reports.ingest import ingest_lateness
 from editstream.reports.recent import RecentTables, View, newest_alerts
+from editstream.reports.spikes import spike_context
 from editstream.schema.tables import ARTICLE_COUNTS, EDITS
 from editstream.sources.topic import FolderTopic, decode_edits, edits_to_messages
 from editstream.store.period import MAX_SPANS, Period
@@ -81,6 +85,25 @@ def test_daily_merges_scan_the_history_once(spark, tmp_path):
     assert EDITS_STORED <= rows_read(spark, deliver_all) < 1.1 * EDITS_STORED
 
 
+@pytest.mark.parametrize(
+    "report, scans", [(ingest_lateness, 1), (spike_context, 2), (editor_sessions, 2)]
+)
+def test_reports_do_not_rescan_the_history(spark, tmp_path, report, scans):
+    burst = EDITS.shape(edits_frame(spark, [edit()] * 11))
+    traffic(spark, EDITS_STORED, HOUR).union(burst).write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    read = rows_read(spark, lambda: report(history).collect())
+    assert scans * EDITS_STORED <= read < (scans + 0.1) * EDITS_STORED
+
+
+def test_counts_spread_a_hot_key_over_lanes_and_lose_no_row(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 10)
+    rows = spark.range(300).selectExpr("id AS edit_id", "if(id < 100, 0, id) AS key")
+    joined = skew.counted_join(rows, rows.groupBy("key").count(), ["key"])
+    assert "_lane" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(values(joined, "edit_id", "key")) == values(rows, "edit_id", "key")
+
+
 def test_lifetime_totals_are_folded_as_loads_go(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(daily, "MAX_LAYERS", 2)
     store, merge = Store(spark, tmp_path), daily.UPDATE_ARTICLE_TOTALS
