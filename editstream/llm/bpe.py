@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editstream.llm.batches import (
@@ -40,10 +41,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     There are no special tokens. A null text has no ids, like an empty one.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a rank for every byte")
-    prepare_python_tasks(docs.sparkSession)
-    encoder = docs.sparkSession.sparkContext.broadcast(ChunkEncoder(partial(encode_all, ranks)))
+    encoder = _encoder(docs.sparkSession, ranks)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
@@ -58,20 +56,50 @@ def decode_tokens(rows: DataFrame, ranks: Ranks) -> DataFrame:
     A cut sequence may end inside a character, so they are not made a string. They are null if the
     ids are null or hold an id that the vocabulary lacks.
     """
-    prepare_python_tasks(rows.sparkSession)
-    table = pa.array(ranks.values(), pa.int64()), pa.array(ranks.keys(), pa.binary())
-    vocabulary = rows.sparkSession.sparkContext.broadcast(table)
+    decoder = _decoder(rows.sparkSession, ranks)
 
     @F.arrow_udf("binary")
     def decode(sequences: pa.Array) -> pa.Array:
-        ids, tokens = vocabulary.value
-        pieces = tokens.take(pc.index_in(sequences.flatten().cast(pa.int64()), ids))
-        joined = pc.binary_join(as_lists(offsets_of(lengths_of(sequences)), pieces), b"")
-        return pc.if_else(sequences.is_valid(), joined, None)
+        return decoder.value(sequences)
 
     return rows.withColumn("decoded", decode("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """The result of `encode_texts` followed by `decode_tokens`, in one pass.
+
+    If those two are chained, Spark encodes each text once for its ids and again for the decoder.
+    """
+    encoder, decoder = _encoder(docs.sparkSession, ranks), _decoder(docs.sparkSession, ranks)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encoder.value(texts)
+        return pa.StructArray.from_arrays([ids, decoder.value(ids)], ["token_ids", "decoded"])
+
+    both = round_trip("text")
+    return docs.withColumns({"token_ids": both.token_ids, "decoded": both.decoded})
+
+
+def _encoder(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a rank for every byte")
+    prepare_python_tasks(spark)
+    return spark.sparkContext.broadcast(ChunkEncoder(partial(encode_all, ranks)))
+
+
+def _decoder(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    prepare_python_tasks(spark)
+    ids, tokens = pa.array(ranks.values(), pa.int64()), pa.array(ranks.keys(), pa.binary())
+    return spark.sparkContext.broadcast(partial(_decode_all, ids, tokens))
+
+
+def _decode_all(ids: pa.Array, tokens: pa.Array, sequences: pa.Array) -> pa.Array:
+    pieces = tokens.take(pc.index_in(sequences.flatten().cast(pa.int64()), ids))
+    joined = pc.binary_join(as_lists(offsets_of(lengths_of(sequences)), pieces), b"")
+    return pc.if_else(sequences.is_valid(), joined, None)
+
+
 def encode_all(ranks: Ranks, texts: pa.Array) -> pa.ListArray:
     """The ids of each text, whose pieces are merged separately."""
     unranked, ids, offsets = max(ranks.values()) + 1, [], [0]

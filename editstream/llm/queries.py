@@ -116,9 +116,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     ranks = bpe.read_ranks(tokenizer_file(RANKS_FILE))
-    encoded = bpe.encode_texts(read_documents(spark, data_dir), ranks)
     decimal_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return bpe.decode_tokens(encoded, ranks).select(
+    return bpe.encode_and_decode(read_documents(spark, data_dir), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),

@@ -18,7 +18,7 @@ from editstream.llm.token_files import (
     unpack_ids,
     write_token_files,
 )
-from tests.llm.support import bag, documents, odd_rows, prose
+from tests.llm.support import bag, documents, odd_rows, plan_of, prose
 
 TOKENIZER = tokenizer_file(queries.TOKENIZER_FILE)
 
@@ -82,6 +82,13 @@ def test_odd_rows_round_trip(odd_docs, no_docs, ranks):
     assert bpe.decode_tokens(bpe.encode_texts(no_docs, ranks), ranks).collect() == []
 
 
+def test_one_pass_equals_the_two_steps_and_encodes_once(odd_docs, no_docs, ranks):
+    together = bpe.encode_and_decode(odd_docs, ranks)
+    assert plan_of(together).count("round_trip(") == 1
+    assert bag(together) == bag(bpe.decode_tokens(bpe.encode_texts(odd_docs, ranks), ranks))
+    assert bpe.encode_and_decode(no_docs, ranks).collect() == []
+
+
 def test_unknown_ids_decode_to_null(spark, ranks):
     sequences = [([64],), ([64, 60_000],), ([-1],), (None,), ([None],), ([],)]
     decoded = bpe.decode_tokens(spark.createDataFrame(sequences, "token_ids array<int>"), ranks)
