@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editstream.llm.bpe import decode_tokens, encode_texts, read_ranks
+from editstream.llm.bpe import encode_and_decode, read_ranks
 from editstream.llm.chunks import tokenizer_file
 from editstream.llm.corpus import read_documents
 from editstream.llm.expressions import or_empty
@@ -48,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids (none for a null text), and whether they decode to its text."""
     ranks = read_ranks(tokenizer_file(RANKS_FILE))
-    return decode_tokens(encode_texts(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
